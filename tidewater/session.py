@@ -45,7 +45,7 @@ def state_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``; the library never falls back
     to a machine-local folder, so a session without one is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; tidewater writes its tables under it")
