@@ -249,3 +249,51 @@ def team_usd_flow_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
             .agg(F.sum("transaction_amount_usd").cast("decimal(38,8)").alias("weighted_amount_usd"),
                  F.sum("transaction_amount_usd").cast("decimal(38,4)").alias("total_exposure_usd"),
                  F.count_distinct("position_fact_key").alias("position_count")))
+
+
+# ------------------------------------------------------------ resumable load
+class LoadInterrupted(RuntimeError):
+    """Raised when a full load is stopped on purpose after a given step."""
+
+
+def full_load_steps() -> list[tuple[str, str]]:
+    """The 22 steps of a full load: 11 silver conform steps, then 11 gold loads."""
+    return [("silver", s) for s in specs.SPECS] + [("gold", s) for s in g.GOLD_STEPS]
+
+
+def run_full_load_steps(spark: SparkSession, raw_dir: str, label: str,
+                        stop_after: int | None = None) -> dict[str, DataFrame]:
+    """Run the full load under ``label``; completed steps are skipped on a rerun.
+
+    Each step writes its table and then a completion marker, so a step that
+    was stopped mid-write is redone. ``stop_after`` stops after that many
+    steps of this call (for restart drills).
+    """
+    from tidewater.plans.gold import GoldRun
+    from tidewater.plans.silver import SilverRun
+    silver = SilverRun(spark, raw_dir, label=f"{label}-silver")
+    gold = GoldRun(silver, label=f"{label}-gold")
+    done_here = 0
+    for layer, step in full_load_steps():
+        run = silver if layer == "silver" else gold
+        if run.wh.step_done(step) is not None:
+            continue
+        if stop_after is not None and done_here >= stop_after:
+            raise LoadInterrupted(f"stopped before {layer} step {step}")
+        run.ensure(step)
+        done_here += 1
+    tables = {f"silver.{s}": silver.table(s) for s in REPORTED_SILVER}
+    tables["silver.quarantine"] = silver.quarantine()
+    tables.update({g.GOLD_TABLES[s]: gold.table(s) for s in g.GOLD_STEPS})
+    return tables
+
+
+def resume_full_load(spark: SparkSession, raw_dir: str, stop_after: int = 11) -> DataFrame:
+    """A full load stopped after ``stop_after`` steps, then restarted; its count report."""
+    import uuid
+    label = f"resume-{uuid.uuid4().hex[:8]}"
+    try:
+        run_full_load_steps(spark, raw_dir, label, stop_after)
+    except LoadInterrupted:
+        pass
+    return table_counts(run_full_load_steps(spark, raw_dir, label))
