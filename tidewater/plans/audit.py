@@ -58,3 +58,53 @@ def log_execution_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     _, rejects = runlog.execution_log(run_log(spark, raw_dir),
                                       read_table(spark, raw_dir, "pipelines"))
     return rejects
+
+
+# Reference SQL (DuckDB dialect) for the run-audit jobs, used to test them.
+RUN_LOG_SQL = """
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time, event_id) AS rn
+  FROM run_events WHERE event_type = 'START'),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time DESC, event_id DESC) AS rn
+  FROM run_events WHERE event_type = 'FINISH')
+SELECT s.run_id, s.pipeline_code, s.target_layer, s.target_table, s.operation,
+       f.rows_read, f.rows_inserted, f.rows_updated, f.rows_deleted, f.rows_quarantined,
+       s.event_time AS start_time, f.event_time AS end_time,
+       coalesce(f.status, 'RUNNING') AS status, f.error_message, s.executed_by
+FROM s LEFT JOIN f ON f.run_id = s.run_id AND f.rn = 1
+WHERE s.rn = 1
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT *, datediff('second', date_trunc('second', start_time),
+                   date_trunc('second', coalesce(end_time, TIMESTAMP '{DEFAULT_NOW}')))
+          AS duration_seconds
+FROM ({RUN_LOG_SQL})
+"""
+
+STALE_RUNS_SQL = f"""
+SELECT run_id, pipeline_code, target_layer, target_table, operation, rows_read, rows_inserted,
+       rows_updated, rows_deleted, rows_quarantined, start_time,
+       CASE WHEN stale THEN TIMESTAMP '{DEFAULT_NOW}' ELSE end_time END AS end_time,
+       CASE WHEN stale THEN 'FAILED' ELSE status END AS status,
+       CASE WHEN stale THEN 'Marked as failed by stale run cleanup after 120 minutes'
+            ELSE error_message END AS error_message,
+       executed_by
+FROM (SELECT *, status = 'RUNNING' AND datediff('minute', start_time,
+                                                 TIMESTAMP '{DEFAULT_NOW}') > 120 AS stale
+      FROM ({RUN_LOG_SQL}))
+"""
+
+RUN_DURATION_STATS_SQL = f"""
+SELECT pipeline_code, target_table, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FAILED') AS failed,
+       count(*) FILTER (WHERE status = 'RUNNING') AS open_runs,
+       min(secs) AS min_seconds, max(secs) AS max_seconds, avg(secs)::DOUBLE AS avg_seconds,
+       sum(rows_read)::BIGINT AS rows_read
+FROM (SELECT *, CASE WHEN end_time IS NOT NULL THEN
+                  datediff('second', date_trunc('second', start_time),
+                           date_trunc('second', end_time)) END AS secs
+      FROM ({RUN_LOG_SQL}))
+GROUP BY pipeline_code, target_table
+"""

@@ -230,3 +230,82 @@ def crosswalk_translate(spark: SparkSession, raw_dir: str) -> DataFrame:
         else:
             out.append(F.lit(None).cast("string").alias(out_col))
     return txn.select(*out)
+
+
+# Reference SQL (DuckDB dialect) for the catalog lookups, used to test them.
+RESOLVE_KEY_NAMES_SQL = """
+SELECT key_name, key_id, source_system_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY key_name ORDER BY source_system_id, key_id) AS rn
+  FROM key_registry WHERE is_active)
+WHERE rn = 1
+"""
+
+FEEDS_FOR_SOURCES_SQL = """
+SELECT pipeline_id, source_system_id, pipeline_code, pipeline_name, ingestion_pattern,
+       schedule_expression, sla_minutes, is_active
+FROM pipelines WHERE source_system_id IN (5, 6) AND is_active
+ORDER BY pipeline_code
+"""
+
+RULES_FOR_TABLES_SQL = """
+SELECT t.requested_table, r.rule_id, r.rule_code, r.target_column, r.rule_expression,
+       r.severity, r.is_active
+FROM (VALUES ('silver.security'), ('silver.position_transaction'), ('silver.asset'))
+     AS t(requested_table)
+JOIN quality_rules r ON r.target_table = t.requested_table AND r.is_active
+ORDER BY t.requested_table, r.severity DESC, r.rule_code
+"""
+
+ACTIVE_CONTRACTS_SQL = """
+SELECT p.pipeline_code, c.contract_id, c.contract_version, c.schema_definition,
+       c.delivery_sla_minutes, c.freshness_sla_minutes, c.volume_expectation,
+       c.breaking_change_policy, c.effective_date, c.expiration_date
+FROM data_contracts c JOIN pipelines p ON p.pipeline_id = c.pipeline_id
+WHERE c.contract_status = 'ACTIVE'
+ORDER BY p.pipeline_code, c.contract_version DESC
+"""
+
+KEY_PATHS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT c.from_key_id, c.to_key_id, t.key_name AS to_name
+  FROM key_crosswalk c
+  JOIN key_registry f ON f.key_id = c.from_key_id
+  JOIN key_registry t ON t.key_id = c.to_key_id
+  WHERE c.is_active),
+w(source_key_name, path, last, hop) AS (
+  SELECT f.key_name, f.key_name || ' → ' || e.to_name, e.to_key_id, 1
+  FROM e JOIN key_registry f ON f.key_id = e.from_key_id
+  UNION ALL
+  SELECT w.source_key_name, w.path || ' → ' || e.to_name, e.to_key_id, w.hop + 1
+  FROM w JOIN e ON e.from_key_id = w.last
+  WHERE w.hop < 5)
+SELECT source_key_name, path, hop FROM w
+"""
+
+CROSSWALK_TRANSLATE_SQL = """
+WITH rules AS (
+  SELECT k.key_name,
+         arg_min(regexp_extract(c.transformation_rule,
+                 '^REPLACE\\(from_value,\\s*''([^'']*)'',\\s*''([^'']*)''\\)$', 1), c.crosswalk_id) AS strip,
+         arg_min(regexp_extract(c.transformation_rule,
+                 '^REPLACE\\(from_value,\\s*''([^'']*)'',\\s*''([^'']*)''\\)$', 2), c.crosswalk_id) AS add
+  FROM key_crosswalk c JOIN key_registry k ON k.key_id = c.from_key_id
+  WHERE c.is_active
+    AND regexp_full_match(c.transformation_rule,
+                          'REPLACE\\(from_value,\\s*''([^'']*)'',\\s*''([^'']*)''\\)')
+  GROUP BY k.key_name),
+p AS (SELECT * FROM rules WHERE key_name = 'src_stm_portfolio_id'),
+e AS (SELECT * FROM rules WHERE key_name = 'src_stm_entity_id'),
+s AS (SELECT * FROM rules WHERE key_name = 'src_stm_security_id')
+SELECT t._record_id,
+       CASE WHEN starts_with(trim(t.portfolio_id), p.strip)
+            THEN p.add || substr(trim(t.portfolio_id), length(p.strip) + 1) END
+         AS portfolio_enterprise_key,
+       CASE WHEN starts_with(trim(t.entity_id), e.strip)
+            THEN e.add || substr(trim(t.entity_id), length(e.strip) + 1) END
+         AS entity_enterprise_key,
+       CASE WHEN starts_with(trim(t.security_id), s.strip)
+            THEN s.add || substr(trim(t.security_id), length(s.strip) + 1) END
+         AS security_enterprise_key
+FROM txn_raw t LEFT JOIN p ON TRUE LEFT JOIN e ON TRUE LEFT JOIN s ON TRUE
+"""

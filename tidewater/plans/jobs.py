@@ -297,3 +297,66 @@ def resume_full_load(spark: SparkSession, raw_dir: str, stop_after: int = 11) ->
     except LoadInterrupted:
         pass
     return table_counts(run_full_load_steps(spark, raw_dir, label))
+
+
+# Reference SQL (DuckDB dialect) for two conform steps, used to test them. The
+# row hash is SHA-256 over length-prefixed values joined by '|', NULL as '~'.
+CONFORM_TEAM_SQL = """
+WITH c AS (
+  SELECT CASE WHEN starts_with(trim(investment_team_id), 'ENT-IT-')
+              THEN 'IT-' || substr(trim(investment_team_id), 8) END AS ek,
+         trim(team_name) AS name, nullif(trim(team_short_name), '') AS short_name,
+         CASE WHEN regexp_full_match(trim(start_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(trim(start_date), '%Y-%m-%d')::DATE END AS sd,
+         CASE WHEN regexp_full_match(trim(stop_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(trim(stop_date), '%Y-%m-%d')::DATE END AS ed,
+         trim(investment_team_id) AS src, _record_id, _ingested_at
+  FROM enterprise_raw WHERE _record_type = 'investment_team'),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) AS rn
+  FROM c WHERE ek IS NOT NULL)
+SELECT ek AS investment_team_enterprise_key, name AS investment_team_name,
+       short_name AS investment_team_short_name, sd AS start_date, ed AS stop_date,
+       src AS src_investment_team_id, 1 AS _source_system_id, _record_id AS _bronze_record_id,
+       _ingested_at AS _source_modified_at, TIMESTAMP '2026-01-01 00:00:00' AS _conformed_at,
+       sha256(concat_ws('|',
+         coalesce(length(ek)::VARCHAR || ':' || ek, '~'),
+         coalesce(length(name)::VARCHAR || ':' || name, '~'),
+         coalesce(length(short_name)::VARCHAR || ':' || short_name, '~'),
+         coalesce(length(sd::VARCHAR)::VARCHAR || ':' || sd::VARCHAR, '~'),
+         coalesce(length(ed::VARCHAR)::VARCHAR || ':' || ed::VARCHAR, '~'))) AS _row_hash
+FROM d
+WHERE rn = 1 AND sd IS NOT NULL AND name IS NOT NULL AND name <> ''
+"""
+
+CONFORM_ENTITY_SQL = """
+WITH c AS (
+  SELECT CASE WHEN starts_with(trim(entity_id), 'SEM-E-')
+              THEN 'E-' || substr(trim(entity_id), 7) END AS ek,
+         trim(entity_name) AS name, nullif(trim(entity_short_name), '') AS short_name,
+         nullif(trim(entity_legal_name), '') AS legal_name, upper(trim(entity_type)) AS etype,
+         upper(trim(entity_status)) AS estatus, trim(incorporation_jurisdiction) AS juris,
+         CASE WHEN regexp_full_match(trim(incorporation_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(trim(incorporation_date), '%Y-%m-%d')::DATE END AS inc,
+         trim(entity_id) AS src, _record_id, _ingested_at
+  FROM entity_raw WHERE _record_type = 'entity'),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) AS rn
+  FROM c WHERE ek IS NOT NULL)
+SELECT ek AS entity_enterprise_key, name AS entity_name, short_name AS entity_short_name,
+       legal_name AS entity_legal_name, etype AS entity_type, estatus AS entity_status,
+       juris AS incorporation_jurisdiction, inc AS incorporation_date, src AS src_entity_id,
+       2 AS _source_system_id, _record_id AS _bronze_record_id,
+       _ingested_at AS _source_modified_at, TIMESTAMP '2026-01-01 00:00:00' AS _conformed_at,
+       sha256(concat_ws('|',
+         coalesce(length(ek)::VARCHAR || ':' || ek, '~'),
+         coalesce(length(name)::VARCHAR || ':' || name, '~'),
+         coalesce(length(short_name)::VARCHAR || ':' || short_name, '~'),
+         coalesce(length(legal_name)::VARCHAR || ':' || legal_name, '~'),
+         coalesce(length(etype)::VARCHAR || ':' || etype, '~'),
+         coalesce(length(estatus)::VARCHAR || ':' || estatus, '~'),
+         coalesce(length(juris)::VARCHAR || ':' || juris, '~'),
+         coalesce(length(inc::VARCHAR)::VARCHAR || ':' || inc::VARCHAR, '~'))) AS _row_hash
+FROM d
+WHERE rn = 1 AND name IS NOT NULL AND name <> ''
+"""

@@ -388,3 +388,28 @@ def usd_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return (fact.join(pos, "as_of_date", "left").join(team, "as_of_date", "left")
             .withColumn("balanced", F.col("fact_usd").eqNullSafe(F.col("position_usd"))
                         & F.col("fact_usd").eqNullSafe(F.col("team_usd"))))
+
+
+# Reference SQL (DuckDB dialect) for reports over the raw feeds, used to test them.
+LATE_TRANSACTION_REPORT_SQL = """
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(trim(as_of_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(trim(as_of_date), '%Y-%m-%d')::DATE END AS d,
+         CAST(_ingested_at AS DATE) AS landed
+  FROM txn_raw)
+SELECT date_trunc('month', d)::DATE AS month, count(*) AS records,
+       count(*) FILTER (WHERE landed - d > 7) AS late_records,
+       max(landed - d)::INTEGER AS max_lag_days,
+       count(*) FILTER (WHERE landed - d < 0) AS future_records,
+       (count(*) FILTER (WHERE landed - d > 7) / count(*))::DOUBLE AS late_share
+FROM t WHERE d IS NOT NULL
+GROUP BY 1
+"""
+
+RETENTION_CLASSIFY_SQL = """
+SELECT _record_id, age_days,
+       CASE WHEN age_days > 540 THEN 'PURGE' WHEN age_days > 365 THEN 'ARCHIVE' ELSE 'KEEP' END
+         AS label
+FROM (SELECT _record_id, (DATE '2025-12-31' - CAST(_ingested_at AS DATE))::INTEGER AS age_days
+      FROM txn_raw)
+"""

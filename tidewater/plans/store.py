@@ -14,7 +14,7 @@ import hashlib
 import json
 import threading
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,7 +123,7 @@ class Warehouse:
         counters = counters or {}
         event = {
             "event_id": None, "run_id": run_id, "event_type": event_type,
-            "event_time": datetime.utcnow().strftime("%Y-%m-%d %H:%M:%S.%f"),
+            "event_time": datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"),
             "pipeline_code": step.get("pipeline_code"), "target_layer": step.get("layer"),
             "target_table": step.get("table"), "operation": step.get("operation"),
             "status": status,
