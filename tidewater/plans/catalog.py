@@ -309,3 +309,41 @@ SELECT t._record_id,
          AS security_enterprise_key
 FROM txn_raw t LEFT JOIN p ON TRUE LEFT JOIN e ON TRUE LEFT JOIN s ON TRUE
 """
+
+
+# ------------------------------------------------------- catalog edits, lookups
+def catalog_delete(target: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
+    """Hard delete of the rows whose natural key is requested (pipeline steps)."""
+    return target.join(keys.select(*key).distinct(), key, "left_anti")
+
+
+def log_filter_decisions(log: DataFrame | None, decisions: DataFrame,
+                         filters: DataFrame, filter_key: list[str]) -> DataFrame:
+    """Append before/after states of filter decisions whose filter exists.
+
+    Returns the decision log after the append; decisions for unknown filters
+    are not logged.
+    """
+    known = decisions.join(filters.select(*filter_key).distinct(), filter_key, "left_semi")
+    return known if log is None else log.unionByName(known.select(*log.columns))
+
+
+def consumers_for_tables(consumers: DataFrame, tables: DataFrame,
+                         include_inactive: bool = False) -> DataFrame:
+    """Consumers whose consumed-table list (a JSON array) contains a requested table.
+
+    Membership is exact; ordered by criticality text descending, then name.
+    """
+    if not include_inactive:
+        consumers = consumers.filter("is_active")
+    listed = consumers.withColumn(
+        "requested_table", F.explode(F.from_json("consumed_tables", "array<string>")))
+    return (listed.join(tables.select(F.col("table_name").alias("requested_table")).distinct(),
+                        "requested_table")
+            .orderBy(F.col("criticality").desc(), "consumer_name"))
+
+
+def retention_for_tables(policies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Active retention policy per requested (table, layer)."""
+    return (policies.filter("is_active")
+            .join(requests.select("table_name", "layer").distinct(), ["table_name", "layer"]))

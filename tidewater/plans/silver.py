@@ -219,9 +219,21 @@ class SilverRun:
         return self.previous.wh.read(name)
 
     # ---------------------------------------------------------------- reports
-    def run_all(self, only: str | None = None) -> list[dict]:
+    def run_all(self, only: str | None = None,
+                blocked_feeds: set[str] | None = None) -> list[dict]:
+        """Run every step (or one feed group) in dependency order.
+
+        Steps reading a feed in ``blocked_feeds`` (for example feeds whose data
+        contract verdict is BLOCK) are not run, nor are steps that need them.
+        """
         steps = specs.GROUPS[only] if only else list(specs.SPECS)
-        return [self.ensure(step) for step in steps]
+        blocked = {s for s in specs.SPECS if specs.SPECS[s]().feed in (blocked_feeds or set())}
+        changed = True
+        while changed:
+            extra = {s for s, deps in specs.DEPENDS.items() if set(deps) & blocked} - blocked
+            changed = bool(extra)
+            blocked |= extra
+        return [self.ensure(step) for step in steps if step not in blocked]
 
     def quarantine(self, steps: list[str] | None = None) -> DataFrame:
         """The quarantine table: all steps' quarantine rows."""
