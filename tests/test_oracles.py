@@ -21,6 +21,8 @@ CASES = [
     ("retention_classify", reports.retention_classify, reports.RETENTION_CLASSIFY_SQL),
     ("conform_team", jobs.conform_team, jobs.CONFORM_TEAM_SQL),
     ("conform_entity", jobs.conform_entity, jobs.CONFORM_ENTITY_SQL),
+    ("conform_market_security", jobs.conform_market_security, jobs.CONFORM_MARKET_SECURITY_SQL),
+    ("identifier_ambiguity", reports.identifier_ambiguity, reports.IDENTIFIER_AMBIGUITY_SQL),
 ]
 
 

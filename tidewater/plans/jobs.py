@@ -360,3 +360,40 @@ SELECT ek AS entity_enterprise_key, name AS entity_name, short_name AS entity_sh
 FROM d
 WHERE rn = 1 AND name IS NOT NULL AND name <> ''
 """
+
+CONFORM_MARKET_SECURITY_SQL = """
+WITH c AS (
+  SELECT nullif(trim(wso_security_id), '') AS k, upper(trim(security_type)) AS st,
+         trim(security_name) AS nm, nullif(trim(bank_loan_id), '') AS loan,
+         nullif(trim(cusip), '') AS cu, nullif(trim(isin), '') AS isn,
+         nullif(trim(ticker), '') AS tk, trim(exchange) AS ex, upper(trim(currency)) AS ccy,
+         upper(trim(wso_status)) AS status,
+         CASE WHEN regexp_full_match(trim(last_updated),
+                                     '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(trim(last_updated), '%Y-%m-%d %H:%M:%S') END AS lu,
+         _record_id, _ingested_at
+  FROM market_raw WHERE _record_type = 'security'),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY _ingested_at DESC, _record_id DESC) AS rn
+  FROM c WHERE k IS NOT NULL)
+SELECT k AS wso_security_id, st AS security_type, nm AS security_name, loan AS bank_loan_id,
+       cu AS cusip, isn AS isin, tk AS ticker, ex AS exchange, ccy AS currency,
+       status, lu AS last_updated, 6 AS _source_system_id, _record_id AS _bronze_record_id,
+       _ingested_at AS _source_modified_at, TIMESTAMP '2026-01-01 00:00:00' AS _conformed_at,
+       sha256(concat_ws('|',
+         coalesce(length(k)::VARCHAR || ':' || k, '~'),
+         coalesce(length(st)::VARCHAR || ':' || st, '~'),
+         coalesce(length(nm)::VARCHAR || ':' || nm, '~'),
+         coalesce(length(loan)::VARCHAR || ':' || loan, '~'),
+         coalesce(length(cu)::VARCHAR || ':' || cu, '~'),
+         coalesce(length(isn)::VARCHAR || ':' || isn, '~'),
+         coalesce(length(tk)::VARCHAR || ':' || tk, '~'),
+         coalesce(length(ex)::VARCHAR || ':' || ex, '~'),
+         coalesce(length(ccy)::VARCHAR || ':' || ccy, '~'),
+         coalesce(length(status)::VARCHAR || ':' || status, '~'),
+         coalesce(length(strftime(lu, '%Y-%m-%d %H:%M:%S'))::VARCHAR || ':'
+                  || strftime(lu, '%Y-%m-%d %H:%M:%S'), '~'))) AS _row_hash
+FROM d
+WHERE rn = 1 AND coalesce(length(cu), 0) <= 9 AND coalesce(length(isn), 0) <= 12
+  AND coalesce(length(tk), 0) <= 20 AND coalesce(length(ccy), 0) <= 3
+"""

@@ -13,6 +13,7 @@ from tidewater.operators import match
 from tidewater.plans import silver_specs as specs
 from tidewater.plans import views
 from tidewater.plans.runs import gold_run, silver_run
+from tidewater.plans.jobs import CONFORM_MARKET_SECURITY_SQL
 from tidewater.plans.silver import clean
 from tidewater.sources.raw import RAW_FEEDS, read_table
 
@@ -413,3 +414,16 @@ SELECT _record_id, age_days,
 FROM (SELECT _record_id, (DATE '2025-12-31' - CAST(_ingested_at AS DATE))::INTEGER AS age_days
       FROM txn_raw)
 """
+
+IDENTIFIER_AMBIGUITY_SQL = """
+WITH m AS (""" + CONFORM_MARKET_SECURITY_SQL + """),
+kinds AS (
+  SELECT 'bank_loan_id' AS identifier_kind, bank_loan_id AS v, wso_security_id FROM m
+  UNION ALL SELECT 'cusip', cusip, wso_security_id FROM m
+  UNION ALL SELECT 'isin', isin, wso_security_id FROM m
+  UNION ALL SELECT 'ticker', ticker, wso_security_id FROM m)
+SELECT identifier_kind, v AS identifier_value, count(*) AS record_count,
+       min(wso_security_id) AS min_wso_security_id
+FROM kinds WHERE v IS NOT NULL
+GROUP BY identifier_kind, v HAVING count(*) > 1
+"""
