@@ -111,3 +111,12 @@ def test_gold_loads_resolve_or_report(spark, raw):
     counts = {r.tbl: r.cnt for r in jobs.run_full_load(spark, raw).collect()}
     for r in gold:
         assert r.rows_inserted == counts[r.target_table]
+
+
+def test_unresolved_rows_match_load_counts(spark, raw):
+    counts = {}
+    for r in jobs.gold_unresolved_rows(spark, raw).groupBy("target_table") \
+            .agg(F.countDistinct("record_key")).collect():
+        counts[r[0]] = r[1]
+    for r in jobs.run_all_gold(spark, raw).collect():
+        assert counts.get(r.target_table, 0) == r.rows_unresolved, r.target_table

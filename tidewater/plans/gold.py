@@ -115,8 +115,8 @@ POSITION_GRAIN = ["portfolio_key", "entity_key", "security_key", "as_of_date", "
 AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transaction_amount_usd"]
 
 
-def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame], observation_name: str):
-    """Attach parent surrogate keys by left joins; count and split off unresolved rows."""
+def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame]):
+    """Attach parent surrogate keys by left joins; split off and count unresolved rows."""
     flagged = df
     for col, dim_step, ek, sk in lookups:
         dim = dims[dim_step].select(F.col(ek).alias("_lk"), F.col(sk))
@@ -124,10 +124,9 @@ def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame], observation_name
     ok = F.lit(True)
     for *_, sk in lookups:
         ok = ok & F.col(sk).isNotNull()
-    obs = Observation(observation_name)
-    flagged = flagged.withColumn("_resolved", ok).observe(
-        obs, F.count_if(~F.col("_resolved")).alias("unresolved"))
-    return flagged.filter("_resolved").drop("_resolved"), obs
+    flagged = flagged.withColumn("_resolved", ok)
+    unresolved = flagged.agg(F.count_if(~F.col("_resolved"))).first()[0]
+    return flagged.filter("_resolved").drop("_resolved"), unresolved
 
 
 class GoldRun:
@@ -200,7 +199,7 @@ class GoldRun:
     def _dimension(self, spec: DimensionSpec) -> dict:
         silver = self.silver.table(spec.silver)
         dims = {p[1]: self.table(p[1]) for p in spec.parents}
-        resolved, obs = resolve(silver, spec.parents, dims, f"dim_{spec.step}_{uuid.uuid4().hex[:6]}")
+        resolved, unresolved = resolve(silver, spec.parents, dims)
         incoming = resolved.select(F.lit(None).cast("bigint").alias(spec.sk), spec.ek,
                                    *spec.attributes, "_row_hash", *self._audit())
         existing = self._previous(spec.step)
@@ -216,14 +215,14 @@ class GoldRun:
             int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         out = known.unionByName(numbered.select(*known.columns))
         metrics = self._write_merge(out, spec.step)
-        metrics["rows_unresolved"] = obs.get["unresolved"]
+        metrics["rows_unresolved"] = unresolved
         return metrics
 
     # ---------------------------------------------------------------- bridges
     def _bridge(self, step: str, table: str, silver_step: str, owner, owned) -> dict:
         stakes = self.silver.table(silver_step)
         dims = {owner[1]: self.table(owner[1]), owned[1]: self.table(owned[1])}
-        resolved, obs = resolve(stakes, [owner, owned], dims, f"br_{step}_{uuid.uuid4().hex[:6]}")
+        resolved, unresolved = resolve(stakes, [owner, owned], dims)
         keys = [owner[3], owned[3], "effective_date"]
         incoming = resolved.select(*keys[:2], "ownership_pct", "effective_date", "end_date",
                                    F.lit(2).cast("int").alias("source_system_key"),
@@ -232,7 +231,7 @@ class GoldRun:
         merged = merge_on_columns(self._previous(step), incoming, keys,
                                   ["ownership_pct", "end_date"], on_update=keep_created)
         metrics = self._write_merge(merged, step)
-        metrics["rows_unresolved"] = obs.get["unresolved"]
+        metrics["rows_unresolved"] = unresolved
         return metrics
 
     # ------------------------------------------------------------------ facts
@@ -245,7 +244,7 @@ class GoldRun:
                    ("security_enterprise_key", "security_dimension", "security_enterprise_key",
                     "security_key")]
         dims = {d: self.table(d) for _, d, _, _ in lookups}
-        resolved, obs = resolve(txns, lookups, dims, f"fact_{uuid.uuid4().hex[:6]}")
+        resolved, unresolved = resolve(txns, lookups, dims)
         incoming = resolved.select(
             F.col("stm_transaction_id").alias("position_transaction_fact_key"),
             "portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type",
@@ -258,7 +257,7 @@ class GoldRun:
         merged = append_new(self._previous("position_transactions_fact"), incoming,
                             ["position_transaction_fact_key"])
         metrics = self._write_merge(merged, "position_transactions_fact")
-        metrics["rows_unresolved"] = obs.get["unresolved"]
+        metrics["rows_unresolved"] = unresolved
         return metrics
 
     def _position_fact(self) -> dict:
@@ -306,3 +305,44 @@ def allocation_check(bridge: DataFrame, group_keys: list[str], weight: str,
     return (bridge.groupBy(*group_keys)
             .agg(F.sum(weight).alias("weight_sum"), F.count(F.lit(1)).alias(count_col))
             .filter(F.abs(F.col("weight_sum") - F.lit(1)) > F.lit(tolerance)))
+
+
+def unresolved_rows(gold: GoldRun) -> DataFrame:
+    """Silver rows a gold load leaves out, with the parents that did not resolve.
+
+    One row per (target table, record key, missing parent); the record key is
+    the silver key, parts joined by '|'.
+    """
+    loads = []
+    for spec in DIMENSIONS.values():
+        if spec.parents:
+            loads.append((spec.table, spec.silver, [spec.ek], spec.parents))
+    for step, (table, silver_step, owner, owned) in BRIDGES.items():
+        loads.append((table, silver_step, [owner[0], owned[0], "effective_date"], [owner, owned]))
+    loads.append(("gold.position_transactions_fact", "position_transaction",
+                  ["stm_transaction_id"],
+                  [("portfolio_enterprise_key", "portfolio_dimension",
+                    "portfolio_enterprise_key", "portfolio_key"),
+                   ("entity_enterprise_key", "entity_dimension", "entity_enterprise_key",
+                    "entity_key"),
+                   ("security_enterprise_key", "security_dimension", "security_enterprise_key",
+                    "security_key")]))
+    parts = []
+    for table, silver_step, keys, lookups in loads:
+        df = gold.silver.table(silver_step)
+        missing = []
+        for col, dim_step, ek, sk in lookups:
+            dim = gold.table(dim_step).select(F.col(ek).alias(f"_lk_{col}"),
+                                              F.lit(True).alias(f"_ok_{col}"))
+            df = df.join(dim, F.col(col) == F.col(f"_lk_{col}"), "left")
+            missing.append(F.when(F.col(f"_ok_{col}").isNull(), F.lit(dim_step.replace(
+                "_dimension", ""))))
+        parts.append(df.select(F.lit(table).alias("target_table"),
+                               F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+                               .alias("record_key"),
+                               F.explode(F.array_compact(F.array(*missing)))
+                               .alias("missing_parent")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

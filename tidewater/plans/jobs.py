@@ -397,3 +397,8 @@ FROM d
 WHERE rn = 1 AND coalesce(length(cu), 0) <= 9 AND coalesce(length(isn), 0) <= 12
   AND coalesce(length(tk), 0) <= 20 AND coalesce(length(ccy), 0) <= 3
 """
+
+
+def gold_unresolved_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Silver rows left out of gold because a parent key did not resolve, per missing parent."""
+    return g.unresolved_rows(gold_run(spark, raw_dir))
