@@ -139,3 +139,11 @@ def test_stale_runs_are_closed_once(spark):
     assert a["r5"][0] == "FAILED" and "120 minutes" in a["r5"][1]
     assert a["r2"][0] == "RUNNING"                   # only 60 minutes old
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_parent_key_joins(spark):
+    from tidewater.operators.joins import fk_orphans, fk_valid
+    child = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, p string")
+    parent = spark.createDataFrame([("a",), ("a",)], "k string")
+    assert [r.id for r in fk_valid(child, [("p", parent, "k")]).collect()] == [1]
+    assert sorted(r.id for r in fk_orphans(child, parent, "p", "k").collect()) == [2, 3]

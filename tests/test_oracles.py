@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, data_dir, scale, name, job, sql):
+def test_matches_independent_sql(spark, data_dir, scale, name, job, sql):
     sf_dir = os.path.join(data_dir, scale)
     compare(job(spark, sf_dir), duck(sf_dir), sql)

@@ -1,6 +1,6 @@
 """Matching securities to market-data records by identifier tiers.
 
-Every tier's reference side is first reduced to one row per identifier value
+Every tier's market side is first reduced to one row per identifier value
 (candidate count and lowest candidate), so a popular identifier never fans
 out into one row per candidate: each security joins at most one row per tier.
 """
@@ -93,7 +93,7 @@ def cascade_match_strict(left: DataFrame, ref: DataFrame, key: str,
 
     The number of distinct candidates over all tiers is computed exactly by
     inclusion and exclusion over the tiers: for every set of tiers, the
-    reference rows agreeing on all of them are counted per combined value.
+    market rows agreeing on all of them are counted per combined value.
     No security is ever paired with its individual candidates.
     """
     out = left
@@ -141,7 +141,7 @@ def cascade_match_strict(left: DataFrame, ref: DataFrame, key: str,
 
 def identifier_ambiguity(ref: DataFrame, ref_id: str = "wso_security_id",
                          identifiers=tuple(IDENTIFIERS)) -> DataFrame:
-    """Identifier values held by more than one reference record."""
+    """Identifier values held by more than one market record."""
     parts = []
     for kind in identifiers:
         parts.append(ref.filter(F.col(kind).isNotNull())

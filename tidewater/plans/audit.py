@@ -60,7 +60,7 @@ def log_execution_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     return rejects
 
 
-# Reference SQL (DuckDB dialect) for the run-audit jobs, used to test them.
+# Independent SQL (DuckDB dialect) stating what the run-audit jobs return, used to test them.
 RUN_LOG_SQL = """
 WITH s AS (
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_time, event_id) AS rn

@@ -232,7 +232,7 @@ def crosswalk_translate(spark: SparkSession, raw_dir: str) -> DataFrame:
     return txn.select(*out)
 
 
-# Reference SQL (DuckDB dialect) for the catalog lookups, used to test them.
+# Independent SQL (DuckDB dialect) stating what the catalog lookups return, used to test them.
 RESOLVE_KEY_NAMES_SQL = """
 SELECT key_name, key_id, source_system_id FROM (
   SELECT *, row_number() OVER (PARTITION BY key_name ORDER BY source_system_id, key_id) AS rn

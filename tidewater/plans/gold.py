@@ -20,7 +20,8 @@ from tidewater.functions.hashing import row_hash
 from tidewater.operators.keys import number_new_keys
 from tidewater.operators.merge import INSERT, UPDATE, append_new, merge_on_columns, merge_on_hash
 from tidewater.plans.silver import DEFAULT_NOW, SilverRun, ts
-from tidewater.plans.store import Warehouse, locked
+from tidewater.plans.store import Warehouse, run_in_waves, step_lock
+from tidewater.session import broadcast_if_small
 
 AUDIT_COLUMNS = ["created_date", "created_by", "modified_date", "modified_by"]
 ALLOCATION_TOLERANCE = 0.001
@@ -115,11 +116,18 @@ POSITION_GRAIN = ["portfolio_key", "entity_key", "security_key", "as_of_date", "
 AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transaction_amount_usd"]
 
 
-def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame]):
-    """Attach parent surrogate keys by left joins; split off and count unresolved rows."""
+def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame],
+            dim_rows: dict[str, int] | None = None):
+    """Attach parent surrogate keys by left joins; split off and count unresolved rows.
+
+    Dimensions whose row count is known and within the broadcast bound are
+    broadcast; larger ones are joined with a shuffle.
+    """
     flagged = df
     for col, dim_step, ek, sk in lookups:
-        dim = dims[dim_step].select(F.col(ek).alias("_lk"), F.col(sk))
+        dim = broadcast_if_small(df.sparkSession,
+                                 dims[dim_step].select(F.col(ek).alias("_lk"), F.col(sk)),
+                                 (dim_rows or {}).get(dim_step))
         flagged = flagged.join(dim, F.col(col) == F.col("_lk"), "left").drop("_lk")
     ok = F.lit(True)
     for *_, sk in lookups:
@@ -147,7 +155,7 @@ class GoldRun:
         return self.wh.read(f"gold/{step}")
 
     def ensure(self, step: str) -> dict:
-        with locked():
+        with step_lock(self.wh, step):
             done = self.wh.step_done(step)
             if done is not None:
                 return done
@@ -169,7 +177,7 @@ class GoldRun:
             return metrics
 
     def run_all(self) -> list[dict]:
-        return [self.ensure(step) for step in GOLD_STEPS]
+        return run_in_waves(GOLD_STEPS, DEPENDS, self.ensure)
 
     def _previous(self, step: str) -> DataFrame | None:
         if self.previous is None:
@@ -181,12 +189,17 @@ class GoldRun:
         return [now.alias("created_date"), actor.alias("created_by"),
                 now.alias("modified_date"), actor.alias("modified_by")]
 
+    def _rows(self, dims: dict[str, DataFrame]) -> dict[str, int]:
+        return {step: self.ensure(step).get("rows_total") for step in dims}
+
     def _write_merge(self, merged: DataFrame, step: str) -> dict:
         obs = Observation(f"gold_{step}_{uuid.uuid4().hex[:6]}")
         merged = merged.observe(obs, F.count_if(F.col("_action") == INSERT).alias("ins"),
-                                F.count_if(F.col("_action") == UPDATE).alias("upd"))
+                                F.count_if(F.col("_action") == UPDATE).alias("upd"),
+                                F.count(F.lit(1)).alias("total"))
         self.wh.write(merged.drop("_action"), f"gold/{step}")
-        return {"rows_inserted": obs.get["ins"], "rows_updated": obs.get["upd"]}
+        return {"rows_inserted": obs.get["ins"], "rows_updated": obs.get["upd"],
+                "rows_total": obs.get["total"]}
 
     def _load(self, step: str) -> dict:
         if step in DIMENSIONS:
@@ -199,7 +212,7 @@ class GoldRun:
     def _dimension(self, spec: DimensionSpec) -> dict:
         silver = self.silver.table(spec.silver)
         dims = {p[1]: self.table(p[1]) for p in spec.parents}
-        resolved, unresolved = resolve(silver, spec.parents, dims)
+        resolved, unresolved = resolve(silver, spec.parents, dims, self._rows(dims))
         incoming = resolved.select(F.lit(None).cast("bigint").alias(spec.sk), spec.ek,
                                    *spec.attributes, "_row_hash", *self._audit())
         existing = self._previous(spec.step)
@@ -222,7 +235,7 @@ class GoldRun:
     def _bridge(self, step: str, table: str, silver_step: str, owner, owned) -> dict:
         stakes = self.silver.table(silver_step)
         dims = {owner[1]: self.table(owner[1]), owned[1]: self.table(owned[1])}
-        resolved, unresolved = resolve(stakes, [owner, owned], dims)
+        resolved, unresolved = resolve(stakes, [owner, owned], dims, self._rows(dims))
         keys = [owner[3], owned[3], "effective_date"]
         incoming = resolved.select(*keys[:2], "ownership_pct", "effective_date", "end_date",
                                    F.lit(2).cast("int").alias("source_system_key"),
@@ -244,7 +257,7 @@ class GoldRun:
                    ("security_enterprise_key", "security_dimension", "security_enterprise_key",
                     "security_key")]
         dims = {d: self.table(d) for _, d, _, _ in lookups}
-        resolved, unresolved = resolve(txns, lookups, dims)
+        resolved, unresolved = resolve(txns, lookups, dims, self._rows(dims))
         incoming = resolved.select(
             F.col("stm_transaction_id").alias("position_transaction_fact_key"),
             "portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type",
@@ -265,17 +278,19 @@ class GoldRun:
         rebuilt = position_rows(fact)
         obs = Observation(f"pos_{uuid.uuid4().hex[:6]}")
         self.wh.write(rebuilt.observe(obs, F.count(F.lit(1)).alias("n")), "gold/position_fact")
-        return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0}
+        return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
+                "rows_total": obs.get["n"]}
 
     def _position_team_bridge(self) -> dict:
-        bridge = team_bridge_rows(self.table("position_fact"), self.table("security_dimension"))
+        bridge = team_bridge_rows(self.table("position_fact"), self.table("security_dimension"),
+                                  self.ensure("security_dimension").get("rows_total"))
         obs = Observation(f"ptb_{uuid.uuid4().hex[:6]}")
         written = self.wh.write(bridge.observe(obs, F.count(F.lit(1)).alias("n")),
                                 "gold/position_team_bridge")
         off = allocation_check(written, ["position_fact_key"], "allocation_pct",
                                ALLOCATION_TOLERANCE).count()
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
-                "allocation_warnings": off}
+                "rows_total": obs.get["n"], "allocation_warnings": off}
 
 
 def position_key(*cols) -> F.Column:
@@ -291,9 +306,12 @@ def position_rows(fact: DataFrame) -> DataFrame:
                     F.lit("DAILY_SUMMARY").alias("position_type"), *AMOUNTS))
 
 
-def team_bridge_rows(positions: DataFrame, securities: DataFrame) -> DataFrame:
+def team_bridge_rows(positions: DataFrame, securities: DataFrame,
+                     security_rows: int | None = None) -> DataFrame:
     """Each position allocated wholly to its security's team."""
-    teams = securities.select("security_key", "investment_team_key")
+    teams = broadcast_if_small(positions.sparkSession,
+                               securities.select("security_key", "investment_team_key"),
+                               security_rows)
     return (positions.join(teams, "security_key")
             .select(*POSITION_GRAIN, "position_fact_key", "investment_team_key",
                     F.lit(1).cast("decimal(5,4)").alias("allocation_pct")))

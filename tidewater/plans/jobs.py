@@ -299,8 +299,9 @@ def resume_full_load(spark: SparkSession, raw_dir: str, stop_after: int = 11) ->
     return table_counts(run_full_load_steps(spark, raw_dir, label))
 
 
-# Reference SQL (DuckDB dialect) for two conform steps, used to test them. The
-# row hash is SHA-256 over length-prefixed values joined by '|', NULL as '~'.
+# Independent SQL (DuckDB dialect) stating what two conform steps return, used to
+# test them. The row hash is SHA-256 over length-prefixed values joined by '|',
+# NULL as '~'.
 CONFORM_TEAM_SQL = """
 WITH c AS (
   SELECT CASE WHEN starts_with(trim(investment_team_id), 'ENT-IT-')
@@ -402,3 +403,18 @@ WHERE rn = 1 AND coalesce(length(cu), 0) <= 9 AND coalesce(length(isn), 0) <= 12
 def gold_unresolved_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Silver rows left out of gold because a parent key did not resolve, per missing parent."""
     return g.unresolved_rows(gold_run(spark, raw_dir))
+
+
+def contract_gated_silver(spark: SparkSession, raw_dir: str,
+                          now: str = "2025-12-31 12:00:00") -> DataFrame:
+    """A silver run that skips feeds whose data-contract verdict is BLOCK.
+
+    The contract check runs first; steps reading a blocked feed, and steps
+    that need their tables, are not run. Returns the counts of the steps run.
+    """
+    from tidewater.plans import quality
+    from tidewater.plans.silver import SilverRun
+    check = quality.contract_check(spark, raw_dir, now)
+    blocked = quality.blocked_feeds(check, spark, raw_dir)
+    run = SilverRun(spark, raw_dir, label=f"gated-{'-'.join(sorted(blocked)) or 'open'}")
+    return metrics_frame(spark, run.run_all(blocked_feeds=blocked))

@@ -391,7 +391,7 @@ def usd_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
                         & F.col("fact_usd").eqNullSafe(F.col("team_usd"))))
 
 
-# Reference SQL (DuckDB dialect) for reports over the raw feeds, used to test them.
+# Independent SQL (DuckDB dialect) stating what the raw-feed reports return, used to test them.
 LATE_TRANSACTION_REPORT_SQL = """
 WITH t AS (
   SELECT CASE WHEN regexp_full_match(trim(as_of_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -25,7 +25,8 @@ from tidewater.operators.rules import (
     QUARANTINE_COLUMNS, Rule, failed_rules, merge_quarantine, quarantine_rows,
 )
 from tidewater.plans import silver_specs as specs
-from tidewater.plans.store import Warehouse, locked
+from tidewater.plans.store import Warehouse, run_in_waves, step_lock
+from tidewater.session import broadcast_if_small
 from tidewater.sources.raw import read_table
 
 DEFAULT_NOW = "2026-01-01 00:00:00"
@@ -56,20 +57,27 @@ def clean(spec: specs.ConformSpec, raw: DataFrame) -> DataFrame:
                       F.struct(*spec.raw_columns).alias("_raw"))
 
 
-def check(spec: specs.ConformSpec, cleaned: DataFrame,
-          parents: dict[str, DataFrame]) -> DataFrame:
-    """Add parent-existence flags and the array of failed rule codes."""
+def check(spec: specs.ConformSpec, cleaned: DataFrame, parents: dict[str, DataFrame],
+          parent_rows: dict[str, int] | None = None) -> DataFrame:
+    """Add parent-existence flags and the array of failed rule codes.
+
+    A parent key set whose row count is known and within the broadcast bound
+    is broadcast, so the (possibly skewed) child rows are not shuffled.
+    """
     df = cleaned
     for p in spec.parents:
         known = parents[p.step].select(F.col(p.parent_key).alias("_parent_key"),
                                        F.lit(True).alias(p.flag))
+        known = broadcast_if_small(cleaned.sparkSession, known,
+                                   (parent_rows or {}).get(p.step))
         df = df.join(known, df[p.column] == known["_parent_key"], "left").drop("_parent_key")
     return df.withColumn("_failed", failed_rules(all_rules(spec)))
 
 
-def stage(spec: specs.ConformSpec, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+def stage(spec: specs.ConformSpec, raw: DataFrame, parents: dict[str, DataFrame],
+          parent_rows: dict[str, int] | None = None) -> DataFrame:
     """Clean, keep the newest version per key, then validate (dedup comes first)."""
-    return check(spec, dedup_latest(clean(spec, raw), spec.keys), parents)
+    return check(spec, dedup_latest(clean(spec, raw), spec.keys), parents, parent_rows)
 
 
 def enrich_security(valid: DataFrame, market: DataFrame) -> DataFrame:
@@ -150,8 +158,12 @@ class SilverRun:
             return self.parents_from.table(step)
         return self.table(step)
 
+    def parent_rows(self, step: str) -> int | None:
+        run = self.parents_from or self
+        return run.ensure(step).get("rows_total")
+
     def ensure(self, step: str) -> dict:
-        with locked():
+        with step_lock(self.wh, step):
             done = self.wh.step_done(step)
             if done is not None:
                 return done
@@ -182,7 +194,9 @@ class SilverRun:
         parents = {p.step: self.parent_table(p.step) for p in spec.parents}
         if spec.step == "security":
             parents["ws_online_security"] = self.parent_table("ws_online_security")
-        staged = stage(spec, self.raw(spec.feed), parents).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = {p.step: self.parent_rows(p.step) for p in spec.parents}
+        staged = stage(spec, self.raw(spec.feed), parents, rows).persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             new_rows = silver_rows(spec, staged, parents, self.now)
             target = self._previous(f"silver/{spec.step}")
@@ -190,7 +204,8 @@ class SilverRun:
             merge_obs = Observation(f"merge_{spec.step}_{uuid.uuid4().hex[:6]}")
             merged = merged.observe(
                 merge_obs, *[F.count_if(F.col("_action") == a).alias(a)
-                             for a in (INSERT, UPDATE, UNCHANGED, IGNORED)])
+                             for a in (INSERT, UPDATE, UNCHANGED, IGNORED)],
+                F.count(F.lit(1)).alias("rows_total"))
             self.wh.write(merged.drop("_action"), f"silver/{spec.step}")
 
             stage_obs = Observation(f"stage_{spec.step}_{uuid.uuid4().hex[:6]}")
@@ -209,7 +224,7 @@ class SilverRun:
                 "rows_inserted": m[INSERT], "rows_updated": m[UPDATE],
                 "rows_unchanged": m[UNCHANGED], "rows_ignored": m[IGNORED],
                 "records_quarantined": s["records_quarantined"],
-                "rule_failures": s["rule_failures"]}
+                "rule_failures": s["rule_failures"], "rows_total": m["rows_total"]}
 
     def _previous(self, name: str) -> DataFrame | None:
         if self.previous is None:
@@ -233,7 +248,7 @@ class SilverRun:
             extra = {s for s, deps in specs.DEPENDS.items() if set(deps) & blocked} - blocked
             changed = bool(extra)
             blocked |= extra
-        return [self.ensure(step) for step in steps if step not in blocked]
+        return run_in_waves([s for s in steps if s not in blocked], specs.DEPENDS, self.ensure)
 
     def quarantine(self, steps: list[str] | None = None) -> DataFrame:
         """The quarantine table: all steps' quarantine rows."""

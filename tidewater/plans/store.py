@@ -137,5 +137,37 @@ class Warehouse:
 
 
 def locked():
-    """Serialise step execution within one Python process."""
+    """Serialise a multi-step job within one Python process."""
     return _LOCK
+
+
+_STEP_LOCKS: dict[tuple[str, str], threading.RLock] = {}
+_STEP_GUARD = threading.Lock()
+
+
+def step_lock(wh: Warehouse, step: str) -> threading.RLock:
+    """The lock that makes one step of one warehouse run at most once at a time."""
+    with _STEP_GUARD:
+        return _STEP_LOCKS.setdefault((wh.root, step), threading.RLock())
+
+
+def run_in_waves(steps: list[str], depends: dict[str, list[str]], ensure,
+                 workers: int = 4) -> list:
+    """Run ``ensure(step)`` for every step, concurrently where dependencies allow.
+
+    Each wave holds the steps whose dependencies have finished; the steps of a
+    wave are submitted together, so Spark runs their jobs side by side.
+    Dependencies outside ``steps`` are left to ``ensure`` itself.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    done: dict[str, object] = {}
+    remaining = list(steps)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        while remaining:
+            ready = [s for s in remaining
+                     if all(d in done or d not in steps for d in depends.get(s, []))]
+            futures = {s: pool.submit(ensure, s) for s in ready}
+            for s, future in futures.items():
+                done[s] = future.result()
+            remaining = [s for s in remaining if s not in done]
+    return [done[s] for s in steps]

@@ -66,3 +66,17 @@ def _code_fingerprint() -> str:
 
 
 CODE_FINGERPRINT = _code_fingerprint()
+
+
+# Largest table (in rows) the jobs broadcast to every executor. Key-only
+# parent tables of this many rows stay well under a gigabyte; larger ones are
+# joined with a shuffle instead.
+BROADCAST_MAX_ROWS_SETTING = "tidewater.broadcast.maxRows"
+DEFAULT_BROADCAST_MAX_ROWS = 20_000_000
+
+
+def broadcast_if_small(spark: SparkSession, df, rows: int | None):
+    """``broadcast(df)`` when its known row count is within the bound, else ``df``."""
+    from pyspark.sql import functions as F
+    bound = int(spark.conf.get(BROADCAST_MAX_ROWS_SETTING, str(DEFAULT_BROADCAST_MAX_ROWS)))
+    return F.broadcast(df) if rows is not None and rows <= bound else df

@@ -105,3 +105,18 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw, log or catalog table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def bronze_scan(df: DataFrame, record_type: str | None = None,
+                batch_id: str | None = None) -> DataFrame:
+    """One record kind of a raw feed, optionally one batch; no batch means all history.
+
+    Both are plain filters, so they reach the Parquet scan (and prune
+    partitions when the raw table is partitioned by batch).
+    """
+    from pyspark.sql import functions as F
+    if record_type is not None:
+        df = df.filter(F.col("_record_type") == record_type)
+    if batch_id is not None:
+        df = df.filter(F.col("_batch_id") == batch_id)
+    return df
