@@ -49,7 +49,7 @@ def log_executions(spark: SparkSession, raw_dir: str) -> DataFrame:
                                      read_table(spark, raw_dir, "pipelines"))
     wh = Warehouse.for_run(spark, "execution_log", raw_dir)
     if not wh.has_table("meta/pipeline_execution_log"):
-        return wh.write(logged, "meta/pipeline_execution_log", mode="append")
+        return wh.write(logged, "meta/pipeline_execution_log", append=True)
     return wh.read("meta/pipeline_execution_log")
 
 

@@ -1,11 +1,13 @@
 """A folder of tables that jobs write once and read back.
 
 Every step of a run writes its output table under the run's folder and reads
-it back, which cuts the lineage between steps. A step counts as complete only
-when its marker file exists; the marker is written after the table, so a
-table that was being written when a run stopped is never read and the step is
-simply redone on restart. Markers and run events are small JSON files written
-through the Hadoop file system of the cluster's shared folder.
+it back, which cuts the lineage between steps. Each write goes to a new
+version folder and becomes visible only when its commit file is written
+afterwards, so a table that was being written when a run stopped is never
+read, concurrent writers never clash, and nothing is ever deleted. A step
+counts as complete only when its marker file exists, so an interrupted step
+is simply redone on restart. Commit files, markers and run events are small
+JSON files written through the Hadoop file system of the shared folder.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -60,19 +63,28 @@ class Warehouse:
         hpath, fs = self._fs(self.path(relpath))
         return bool(fs.exists(hpath))
 
-    def put_json(self, relpath: str, payload: object) -> None:
-        """Write a small JSON document; it appears whole or not at all."""
+    def put_json(self, relpath: str, payload: object) -> bool:
+        """Write a small JSON document once; it appears whole or not at all.
+
+        Returns False (and leaves the existing document) when it already exists.
+        """
         jvm = self.spark.sparkContext._jvm
         final, fs = self._fs(self.path(relpath))
+        if fs.exists(final):
+            return False
         tmp = jvm.org.apache.hadoop.fs.Path(self.path(relpath) + f".{uuid.uuid4().hex}.tmp")
         stream = fs.create(tmp, True)
         try:
             stream.write(bytearray(json.dumps(payload, default=str).encode("utf-8")))
         finally:
             stream.close()
-        if fs.exists(final):
-            fs.delete(final, False)
-        fs.rename(tmp, final)
+        return bool(fs.rename(tmp, final))
+
+    def _children(self, relpath: str) -> list[str]:
+        hpath, fs = self._fs(self.path(relpath))
+        if not fs.exists(hpath):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
     def get_json(self, relpath: str):
         hpath, fs = self._fs(self.path(relpath))
@@ -87,25 +99,44 @@ class Warehouse:
         return json.loads(text)
 
     # ----------------------------------------------------------------- tables
+    def _commits(self, name: str, prefix: str) -> list[str]:
+        return sorted(c for c in self._children(name)
+                      if c.startswith(prefix) and c.endswith(".json"))
+
+    def current_path(self, name: str) -> str | None:
+        """Folder of the latest committed version of a table, or None."""
+        commits = self._commits(name, "_commit-")
+        if not commits:
+            return None
+        return self.get_json(f"{name}/{commits[-1]}")["path"]
+
     def has_table(self, name: str) -> bool:
-        return self.exists(f"{name}/_SUCCESS")
+        return bool(self._commits(name, "_commit-") or self._commits(name, "_part-"))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              mode: str = "overwrite") -> DataFrame:
-        """Write a table and return it read back from storage."""
-        writer = df.write.mode(mode)
+              append: bool = False) -> DataFrame:
+        """Write a new version of a table (or, with ``append``, a new part) and read it back."""
+        vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = self.path(f"{name}/{'p' if append else 'v'}-{vid}")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(path)
+        self.put_json(f"{name}/{'_part' if append else '_commit'}-{vid}.json", {"path": path})
         self._frames.pop(name, None)
         return self.read(name, schema=df.schema if not partition_by else None)
 
     def read(self, name: str, schema=None) -> DataFrame:
         if name not in self._frames:
+            parts = [self.get_json(f"{name}/{c}")["path"] for c in self._commits(name, "_part-")]
+            current = self.current_path(name)
+            paths = ([current] if current else []) + parts
+            if not paths:
+                raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
-            self._frames[name] = reader.parquet(self.path(name))
+            self._frames[name] = reader.parquet(*paths)
         return self._frames[name]
 
     # ------------------------------------------------------------------ steps

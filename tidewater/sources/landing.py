@@ -39,8 +39,8 @@ def land_feed(spark: SparkSession, source_dir: str, feed: str, now: str, wh: War
     table = table or f"raw/{feed}"
     files = read_feed_files(spark, source_dir, feed).cache()
     try:
-        if wh.has_table(table):
-            landed = wh.read(table).select("_batch_id").distinct()
+        if wh.exists(f"{table}/_SUCCESS"):
+            landed = spark.read.parquet(wh.path(table)).select("_batch_id").distinct()
             files = files.join(landed, "_batch_id", "left_anti")
         good = files.filter(F.col(CORRUPT).isNull())
         record_id = F.sha2(F.concat_ws("|", F.lit(feed), "_batch_id", "_source_file",
