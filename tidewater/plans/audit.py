@@ -18,7 +18,7 @@ def run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def recent_runs(spark: SparkSession, raw_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
     """All runs with duration in seconds; open runs measured up to ``now``."""
-    return runlog.with_duration(run_log(spark, raw_dir), now)
+    return runlog.with_duration(run_log(spark, raw_dir).drop("executed_by"), now)
 
 
 def stale_runs(spark: SparkSession, raw_dir: str, now: str = DEFAULT_NOW,
@@ -77,9 +77,10 @@ WHERE s.rn = 1
 """
 
 RECENT_RUNS_SQL = f"""
-SELECT *, datediff('second', date_trunc('second', start_time),
-                   date_trunc('second', coalesce(end_time, TIMESTAMP '{DEFAULT_NOW}')))
-          AS duration_seconds
+SELECT * EXCLUDE (executed_by),
+       datediff('second', date_trunc('second', start_time),
+                date_trunc('second', coalesce(end_time, TIMESTAMP '{DEFAULT_NOW}')))
+         AS duration_seconds
 FROM ({RUN_LOG_SQL})
 """
 

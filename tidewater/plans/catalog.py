@@ -120,8 +120,8 @@ def catalog_upsert(target: DataFrame, changes: DataFrame, key: list[str], id_col
     numbered = numbered.select(id_col, *attrs, now_ts.alias("created_at"),
                                now_ts.alias("updated_at"))
     untouched = target.join(filled.select(*key), key, "left_anti")
-    result = untouched.unionByName(matched.select(*target.columns)).unionByName(
-        numbered.select(*target.columns))
+    result = untouched.select(*target.columns).unionByName(
+        matched.select(*target.columns)).unionByName(numbered.select(*target.columns))
     return result, rejects
 
 
