@@ -23,6 +23,11 @@ CASES = [
     ("conform_entity", jobs.conform_entity, jobs.CONFORM_ENTITY_SQL),
     ("conform_market_security", jobs.conform_market_security, jobs.CONFORM_MARKET_SECURITY_SQL),
     ("identifier_ambiguity", reports.identifier_ambiguity, reports.IDENTIFIER_AMBIGUITY_SQL),
+    ("cast_profile", reports.cast_profile, reports.CAST_PROFILE_SQL),
+    ("monthly_portfolio_flows", reports.monthly_portfolio_flows,
+     reports.MONTHLY_PORTFOLIO_FLOWS_SQL),
+    ("committed_capital_by_team", reports.committed_capital_by_team,
+     reports.COMMITTED_CAPITAL_BY_TEAM_SQL),
 ]
 
 

@@ -427,3 +427,125 @@ SELECT identifier_kind, v AS identifier_value, count(*) AS record_count,
 FROM kinds WHERE v IS NOT NULL
 GROUP BY identifier_kind, v HAVING count(*) > 1
 """
+
+# Building blocks of the SQL below: strict text-to-value conversions.
+_SQL_DATE = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+             "THEN try_strptime(trim({c}), '%Y-%m-%d')::DATE END")
+_SQL_DEC = ("CASE WHEN regexp_full_match(trim({c}), "
+            "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            "THEN TRY_CAST(trim({c}) AS DECIMAL({p},{s})) END")
+
+
+def _d(c):
+    return _SQL_DATE.format(c=c)
+
+
+def _n(c, p, s):
+    return _SQL_DEC.format(c=c, p=p, s=s)
+
+
+CAST_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"'{'date' if k == 'date' else 'decimal(18,4)'}' AS target_type, "
+    f"count(*) FILTER (WHERE ({_d(c) if k == 'date' else _n(c, 18, 4)}) IS NOT NULL) AS valid_count, "
+    f"count(*) FILTER (WHERE ({_d(c) if k == 'date' else _n(c, 18, 4)}) IS NULL) AS invalid_count "
+    f"FROM {t}"
+    for t, cols in CAST_PROFILE.items() for c, k in cols)
+
+# Keys loaded by the conform steps the transaction step depends on, and the
+# transactions it loads.
+_LOADED_TXN_SQL = f"""
+WITH team AS (
+  SELECT ek FROM (
+    SELECT CASE WHEN starts_with(trim(investment_team_id), 'ENT-IT-')
+                THEN 'IT-' || substr(trim(investment_team_id), 8) END AS ek,
+           trim(team_name) AS nm, {_d('start_date')} AS sd,
+           row_number() OVER (PARTITION BY CASE WHEN starts_with(trim(investment_team_id), 'ENT-IT-')
+                THEN 'IT-' || substr(trim(investment_team_id), 8) END
+                ORDER BY _ingested_at DESC, _record_id DESC) AS rn
+    FROM enterprise_raw WHERE _record_type = 'investment_team')
+  WHERE ek IS NOT NULL AND rn = 1 AND sd IS NOT NULL AND nm IS NOT NULL AND nm <> ''),
+fund_raw AS (
+  SELECT CASE WHEN starts_with(trim(portfolio_group_id), 'ENT-PG-')
+              THEN 'PG-' || substr(trim(portfolio_group_id), 8) END AS ek,
+         CASE WHEN starts_with(trim(pg_team_ref), 'ENT-IT-')
+              THEN 'IT-' || substr(trim(pg_team_ref), 8) END AS team_ek,
+         trim(pg_name) AS nm, upper(trim(committed_capital_ccy)) AS ccy,
+         {_n('committed_capital', 18, 2)} AS capital, _record_id, _ingested_at
+  FROM enterprise_raw WHERE _record_type = 'portfolio_group'),
+fund AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC,
+                                                _record_id DESC) AS rn FROM fund_raw)
+  WHERE ek IS NOT NULL AND rn = 1 AND team_ek IN (SELECT ek FROM team)
+    AND nm IS NOT NULL AND nm <> '' AND coalesce(length(ccy), 0) <= 3),
+portfolio AS (
+  SELECT ek FROM (
+    SELECT CASE WHEN starts_with(trim(portfolio_id), 'ENT-P-')
+                THEN 'P-' || substr(trim(portfolio_id), 7) END AS ek,
+           CASE WHEN starts_with(trim(port_pg_ref), 'ENT-PG-')
+                THEN 'PG-' || substr(trim(port_pg_ref), 8) END AS fund_ek,
+           trim(port_name) AS nm, _record_id, _ingested_at
+    FROM enterprise_raw WHERE _record_type = 'portfolio')
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL AND fund_ek IN (SELECT ek FROM fund) AND nm IS NOT NULL AND nm <> ''),
+entity AS (
+  SELECT ek FROM (
+    SELECT CASE WHEN starts_with(trim(entity_id), 'SEM-E-')
+                THEN 'E-' || substr(trim(entity_id), 7) END AS ek,
+           trim(entity_name) AS nm, _record_id, _ingested_at
+    FROM entity_raw WHERE _record_type = 'entity')
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL AND nm IS NOT NULL AND nm <> ''),
+security AS (
+  SELECT ek FROM (
+    SELECT CASE WHEN starts_with(trim(security_id), 'SSM-SEC-')
+                THEN 'SEC-' || substr(trim(security_id), 9) END AS ek,
+           upper(trim(security_type)) AS st,
+           CASE WHEN starts_with(trim(team_ref), 'SSM-IT-') THEN 1 END AS has_team,
+           CASE WHEN starts_with(trim(entity_ref), 'SSM-E-') THEN 1 END AS has_entity,
+           CASE WHEN starts_with(trim(asset_ref), 'SSM-A-') THEN 1 END AS has_asset,
+           nullif(trim(cusip), '') AS cu, nullif(trim(isin), '') AS isn,
+           nullif(trim(ticker), '') AS tk, _record_id, _ingested_at
+    FROM security_raw)
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL
+      AND st IN ('EQUITY', 'SENIOR_DEBT', 'MEZZANINE', 'SUBORDINATED_DEBT', 'CONVERTIBLE',
+                 'PREFERRED', 'DERIVATIVE', 'WARRANT', 'OPTION')
+      AND has_team = 1 AND has_entity = 1 AND has_asset = 1
+      AND coalesce(length(cu), 0) <= 9 AND coalesce(length(isn), 0) <= 12
+      AND coalesce(length(tk), 0) <= 20),
+txn AS (
+  SELECT * FROM (
+    SELECT nullif(trim(transaction_id), '') AS id,
+           CASE WHEN starts_with(trim(portfolio_id), 'STM-P-')
+                THEN 'P-' || substr(trim(portfolio_id), 7) END AS p,
+           CASE WHEN starts_with(trim(entity_id), 'STM-E-')
+                THEN 'E-' || substr(trim(entity_id), 7) END AS e,
+           CASE WHEN starts_with(trim(security_id), 'STM-SEC-')
+                THEN 'SEC-' || substr(trim(security_id), 9) END AS s,
+           {_d('as_of_date')} AS as_of_date, upper(trim(transaction_type)) AS transaction_type,
+           upper(trim(transaction_status)) AS st,
+           {_n('amount_portfolio', 18, 4)} AS a_p, {_n('amount_local', 18, 4)} AS a_l,
+           {_n('amount_usd', 18, 4)} AS a_u, _record_id, _ingested_at
+    FROM txn_raw)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND id IS NOT NULL AND p IN (SELECT ek FROM portfolio) AND e IN (SELECT ek FROM entity)
+      AND s IN (SELECT ek FROM security) AND coalesce(a_p, a_l, a_u) IS NOT NULL
+      AND as_of_date IS NOT NULL AND transaction_type IS NOT NULL AND st IS NOT NULL)
+"""
+
+MONTHLY_PORTFOLIO_FLOWS_SQL = _LOADED_TXN_SQL + """
+SELECT p AS portfolio_enterprise_key, date_trunc('month', as_of_date)::DATE AS month,
+       transaction_type, count(*) AS txn_count, sum(a_u)::DECIMAL(38,4) AS net_usd,
+       count(*) FILTER (WHERE a_u IS NULL) AS usd_missing
+FROM txn GROUP BY 1, 2, 3
+"""
+
+COMMITTED_CAPITAL_BY_TEAM_SQL = _LOADED_TXN_SQL.replace(
+    "team AS (\n  SELECT ek FROM (", "team AS (\n  SELECT ek, nm FROM (") + """
+SELECT f.team_ek AS investment_team_enterprise_key, t.nm AS investment_team_name,
+       f.ccy AS committed_capital_currency, count(*) AS fund_count,
+       sum(f.capital)::DECIMAL(38,2) AS committed_capital
+FROM fund f JOIN team t ON t.ek = f.team_ek
+GROUP BY 1, 2, 3
+"""
