@@ -24,6 +24,7 @@ CASES = [
     ("conform_market_security", jobs.conform_market_security, jobs.CONFORM_MARKET_SECURITY_SQL),
     ("identifier_ambiguity", reports.identifier_ambiguity, reports.IDENTIFIER_AMBIGUITY_SQL),
     ("cast_profile", reports.cast_profile, reports.CAST_PROFILE_SQL),
+    ("latest_market_price", reports.latest_market_price, reports.LATEST_MARKET_PRICE_SQL),
     ("monthly_portfolio_flows", reports.monthly_portfolio_flows,
      reports.MONTHLY_PORTFOLIO_FLOWS_SQL),
     ("committed_capital_by_team", reports.committed_capital_by_team,

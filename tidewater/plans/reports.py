@@ -549,3 +549,29 @@ SELECT f.team_ek AS investment_team_enterprise_key, t.nm AS investment_team_name
 FROM fund f JOIN team t ON t.ek = f.team_ek
 GROUP BY 1, 2, 3
 """
+
+LATEST_MARKET_PRICE_SQL = f"""
+WITH sec AS (
+  SELECT k FROM (
+    SELECT nullif(trim(wso_security_id), '') AS k, nullif(trim(cusip), '') AS cu,
+           nullif(trim(isin), '') AS isn, nullif(trim(ticker), '') AS tk,
+           upper(trim(currency)) AS ccy, _record_id, _ingested_at
+    FROM market_raw WHERE _record_type = 'security')
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND k IS NOT NULL AND coalesce(length(cu), 0) <= 9 AND coalesce(length(isn), 0) <= 12
+      AND coalesce(length(tk), 0) <= 20 AND coalesce(length(ccy), 0) <= 3),
+px AS (
+  SELECT nullif(trim(wso_security_id), '') AS k, {_d('price_date')} AS d,
+         {_n('price_close', 18, 6)} AS close, upper(trim(currency)) AS ccy,
+         _record_id, _ingested_at
+  FROM market_raw WHERE _record_type = 'pricing'),
+loaded AS (
+  SELECT * FROM px
+  QUALIFY row_number() OVER (PARTITION BY k, d ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND k IS NOT NULL AND d IS NOT NULL AND k IN (SELECT k FROM sec))
+SELECT k AS wso_security_id, d AS price_date, close AS price_close, ccy AS currency,
+       (DATE '2025-06-30' - d)::INTEGER AS days_stale
+FROM loaded
+WHERE close IS NOT NULL AND d <= DATE '2025-06-30'
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY d DESC) = 1
+"""
