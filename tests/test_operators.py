@@ -147,3 +147,20 @@ def test_parent_key_joins(spark):
     parent = spark.createDataFrame([("a",), ("a",)], "k string")
     assert [r.id for r in fk_valid(child, [("p", parent, "k")]).collect()] == [1]
     assert sorted(r.id for r in fk_orphans(child, parent, "p", "k").collect()) == [2, 3]
+
+
+def test_merge_into_large_equals_plain_merge(spark):
+    from tidewater.operators.merge import merge_into_large
+    target = spark.createDataFrame([(f"k{i}", f"h{i}", i) for i in range(50)],
+                                   "k string, _row_hash string, v int")
+    source = spark.createDataFrame([("k1", "h1", 100), ("k2", "changed", 200), ("new", "hn", 300)],
+                                   "k string, _row_hash string, v int")
+    plain = merge_on_hash(target, source, ["k"])
+    split = merge_into_large(target, source, ["k"],
+                             lambda t, s: merge_on_hash(t, s, ["k"]), source.count())
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+    import contextlib
+    import io
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        split.explain()
+    assert "BroadcastHashJoin" in plan.getvalue()

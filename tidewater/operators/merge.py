@@ -86,3 +86,25 @@ def action_counts(df: DataFrame) -> dict:
     row = df.agg(*[F.count_if(F.col("_action") == a).alias(a) for a in
                    (INSERT, UPDATE, UNCHANGED, KEEP, IGNORED)]).first()
     return row.asDict()
+
+
+def merge_into_large(target: DataFrame | None, source: DataFrame, keys: list[str],
+                     merge, source_rows: int | None) -> DataFrame:
+    """Merge a small ``source`` into a large ``target`` without shuffling the target.
+
+    When the source's row count is known and within the broadcast bound, its
+    keys are broadcast: target rows with other keys pass through a broadcast
+    anti join untouched (action KEEP), and only the touched rows take part in
+    ``merge``. Otherwise ``merge`` runs on the whole target.
+    """
+    from tidewater.session import broadcast_if_small
+    if target is None:
+        return merge(None, source)
+    spark = source.sparkSession
+    key_set = source.select(*keys).distinct()
+    hinted = broadcast_if_small(spark, key_set, source_rows)
+    if hinted is key_set:
+        return merge(target, source)
+    touched = target.join(hinted, keys, "left_semi")
+    untouched = target.join(hinted, keys, "left_anti").withColumn("_action", F.lit(KEEP))
+    return untouched.unionByName(merge(touched, source).select(*untouched.columns))
