@@ -418,3 +418,22 @@ def contract_gated_silver(spark: SparkSession, raw_dir: str,
     blocked = quality.blocked_feeds(check, spark, raw_dir)
     run = SilverRun(spark, raw_dir, label=f"gated-{'-'.join(sorted(blocked)) or 'open'}")
     return metrics_frame(spark, run.run_all(blocked_feeds=blocked))
+
+# Loading from an empty dimension numbers the silver rows 1..n in key order.
+LOAD_TEAM_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY investment_team_enterprise_key)::BIGINT AS investment_team_key,
+       investment_team_enterprise_key, investment_team_name, investment_team_short_name,
+       start_date, stop_date, _row_hash,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_date, 'loader' AS created_by,
+       TIMESTAMP '2026-01-01 00:00:00' AS modified_date, 'loader' AS modified_by
+FROM ({CONFORM_TEAM_SQL})
+"""
+
+LOAD_ENTITY_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY entity_enterprise_key)::BIGINT AS entity_key,
+       entity_enterprise_key, entity_name, entity_short_name, entity_legal_name, entity_type,
+       entity_status, incorporation_jurisdiction, incorporation_date, _row_hash,
+       TIMESTAMP '2026-01-01 00:00:00' AS created_date, 'loader' AS created_by,
+       TIMESTAMP '2026-01-01 00:00:00' AS modified_date, 'loader' AS modified_by
+FROM ({CONFORM_ENTITY_SQL})
+"""
