@@ -183,22 +183,23 @@ def step_lock(wh: Warehouse, step: str) -> threading.RLock:
 
 
 def run_in_waves(steps: list[str], depends: dict[str, list[str]], ensure,
-                 workers: int = 4) -> list:
-    """Run ``ensure(step)`` for every step, concurrently where dependencies allow.
+                 workers: int = 6) -> list:
+    """Run ``ensure(step)`` for every step, each as soon as its dependencies finish.
 
-    Each wave holds the steps whose dependencies have finished; the steps of a
-    wave are submitted together, so Spark runs their jobs side by side.
-    Dependencies outside ``steps`` are left to ``ensure`` itself.
+    Steps whose dependencies are done run side by side as separate Spark
+    jobs. Dependencies outside ``steps`` are left to ``ensure`` itself.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
     done: dict[str, object] = {}
-    remaining = list(steps)
+    pending = list(steps)
+    running: dict = {}
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        while remaining:
-            ready = [s for s in remaining
-                     if all(d in done or d not in steps for d in depends.get(s, []))]
-            futures = {s: pool.submit(ensure, s) for s in ready}
-            for s, future in futures.items():
-                done[s] = future.result()
-            remaining = [s for s in remaining if s not in done]
+        while pending or running:
+            for s in list(pending):
+                if all(d in done or d not in steps for d in depends.get(s, [])):
+                    running[pool.submit(ensure, s)] = s
+                    pending.remove(s)
+            finished, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for future in finished:
+                done[running.pop(future)] = future.result()
     return [done[s] for s in steps]
