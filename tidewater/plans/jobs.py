@@ -198,9 +198,14 @@ def allocation_check(spark: SparkSession, raw_dir: str, as_of: str = AS_OF,
 
 
 # ---------------------------------------------------------- raw-to-report slice
-def lazy_silver(spark: SparkSession, raw_dir: str, now: str = "2026-01-01 00:00:00") -> dict:
-    """Silver tables as one lazy plan each (no stored state)."""
-    from tidewater.plans.silver import silver_rows, stage
+def lazy_silver(spark: SparkSession, raw_dir: str, now: str = "2026-01-01 00:00:00",
+                match_securities: bool = True) -> dict:
+    """Silver tables as one lazy plan each (no stored state).
+
+    Without ``match_securities`` the security rows skip market-data matching,
+    which fills identifiers and labels but never changes which securities load.
+    """
+    from tidewater.plans.silver import finalize, silver_rows, stage
     from tidewater.sources.raw import read_table
     built: dict[str, DataFrame] = {}
 
@@ -208,10 +213,13 @@ def lazy_silver(spark: SparkSession, raw_dir: str, now: str = "2026-01-01 00:00:
         if step not in built:
             spec = specs.SPECS[step]()
             parents = {p.step: get(p.step) for p in spec.parents}
-            if step == "security":
-                parents["ws_online_security"] = get("ws_online_security")
             staged = stage(spec, read_table(spark, raw_dir, spec.feed), parents)
-            built[step] = silver_rows(spec, staged, parents, now)
+            if step == "security" and not match_securities:
+                built[step] = finalize(spec, staged.filter(F.size("_failed") == 0), now)
+            else:
+                if step == "security":
+                    parents["ws_online_security"] = get("ws_online_security")
+                built[step] = silver_rows(spec, staged, parents, now)
         return built[step]
     return {"get": get}
 
@@ -225,7 +233,7 @@ def team_usd_flow_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     loaded and the security's team, entity and asset are loaded, as the gold
     loads require.
     """
-    get = lazy_silver(spark, raw_dir)["get"]
+    get = lazy_silver(spark, raw_dir, match_securities=False)["get"]
     teams = get("investment_team").select(
         F.col("investment_team_enterprise_key").alias("team_ek"), "investment_team_name")
     sec = (get("security")
