@@ -575,3 +575,59 @@ FROM loaded
 WHERE close IS NOT NULL AND d <= DATE '2025-06-30'
 QUALIFY row_number() OVER (PARTITION BY k ORDER BY d DESC) = 1
 """
+
+# Stakes loaded by the two ownership conform steps, on top of the keys above.
+_STAKES_SQL = _LOADED_TXN_SQL + f""",
+asset AS (
+  SELECT ek FROM (
+    SELECT CASE WHEN starts_with(trim(asset_id), 'SAM-A-')
+                THEN 'A-' || substr(trim(asset_id), 7) END AS ek,
+           trim(asset_name) AS nm, upper(trim(asset_type)) AS typ,
+           upper(trim(last_valuation_currency)) AS ccy, _record_id, _ingested_at
+    FROM asset_raw)
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL AND nm IS NOT NULL AND nm <> '' AND typ IS NOT NULL AND typ <> ''
+      AND coalesce(length(ccy), 0) <= 3),
+stake_raw AS (
+  SELECT _record_type AS kind,
+         CASE WHEN starts_with(trim(portfolio_ref), 'SEM-P-')
+              THEN 'P-' || substr(trim(portfolio_ref), 7) END AS p,
+         CASE WHEN starts_with(trim(entity_ref), 'SEM-E-')
+              THEN 'E-' || substr(trim(entity_ref), 7) END AS e,
+         CASE WHEN starts_with(trim(asset_ref), 'SEM-A-')
+              THEN 'A-' || substr(trim(asset_ref), 7) END AS a,
+         {_n('ownership_pct', 5, 4)} AS pct, {_d('effective_date')} AS eff,
+         {_d('end_date')} AS fin, _record_id, _ingested_at
+  FROM entity_raw),
+pe AS (
+  SELECT p, e, pct, eff, fin FROM stake_raw WHERE kind = 'portfolio_entity_ownership'
+  QUALIFY row_number() OVER (PARTITION BY p, e, eff ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND p IN (SELECT ek FROM portfolio) AND e IN (SELECT ek FROM entity) AND eff IS NOT NULL
+      AND pct > 0 AND pct <= 1 AND (fin IS NULL OR fin > eff)),
+ea AS (
+  SELECT e, a, pct, eff, fin FROM stake_raw WHERE kind = 'entity_asset_ownership'
+  QUALIFY row_number() OVER (PARTITION BY e, a, eff ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND e IN (SELECT ek FROM entity) AND a IN (SELECT ek FROM asset) AND eff IS NOT NULL
+      AND pct > 0 AND pct <= 1 AND (fin IS NULL OR fin > eff))
+"""
+
+OWNERSHIP_SUM_CHECK_SQL = _STAKES_SQL + """,
+valid_pe AS (SELECT * FROM pe WHERE eff <= DATE '2025-06-30' AND (fin IS NULL OR fin > DATE '2025-06-30')),
+valid_ea AS (SELECT * FROM ea WHERE eff <= DATE '2025-06-30' AND (fin IS NULL OR fin > DATE '2025-06-30')),
+sums AS (
+  SELECT 'BRIDGE_PE_OWNERSHIP_SUM' AS rule_code, 'owner' AS side, p AS group_key, sum(pct) AS s, count(*) AS n FROM valid_pe GROUP BY p
+  UNION ALL SELECT 'BRIDGE_PE_OWNERSHIP_SUM', 'owned', e, sum(pct), count(*) FROM valid_pe GROUP BY e
+  UNION ALL SELECT 'BRIDGE_EA_OWNERSHIP_SUM', 'owner', e, sum(pct), count(*) FROM valid_ea GROUP BY e
+  UNION ALL SELECT 'BRIDGE_EA_OWNERSHIP_SUM', 'owned', a, sum(pct), count(*) FROM valid_ea GROUP BY a)
+SELECT rule_code, side, group_key, s::DECIMAL(15,4) AS pct_sum, n AS stake_count
+FROM sums WHERE s > 1
+"""
+
+OWNERSHIP_AS_OF_SQL = _STAKES_SQL + """
+SELECT t.id AS stm_transaction_id, t.p AS portfolio_enterprise_key, t.e AS entity_enterprise_key,
+       t.as_of_date, s.pct AS ownership_pct, s.eff AS effective_date, s.fin AS end_date
+FROM txn t LEFT JOIN pe s
+  ON s.p = t.p AND s.e = t.e AND s.eff <= t.as_of_date
+     AND (s.fin IS NULL OR t.as_of_date < s.fin)
+QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY s.eff DESC NULLS LAST) = 1
+"""
