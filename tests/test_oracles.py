@@ -26,6 +26,8 @@ CASES = [
     ("cast_profile", reports.cast_profile, reports.CAST_PROFILE_SQL),
     ("ownership_sum_check", reports.ownership_sum_check, reports.OWNERSHIP_SUM_CHECK_SQL),
     ("ownership_as_of", reports.ownership_as_of, reports.OWNERSHIP_AS_OF_SQL),
+    ("look_through_asset_exposure", reports.look_through_asset_exposure,
+     reports.LOOK_THROUGH_ASSET_EXPOSURE_SQL),
     ("load_team_dimension", jobs.load_team_dimension, jobs.LOAD_TEAM_DIMENSION_SQL),
     ("load_entity_dimension", jobs.load_entity_dimension, jobs.LOAD_ENTITY_DIMENSION_SQL),
     ("latest_market_price", reports.latest_market_price, reports.LATEST_MARKET_PRICE_SQL),

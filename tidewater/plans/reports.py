@@ -631,3 +631,26 @@ FROM txn t LEFT JOIN pe s
      AND (s.fin IS NULL OR t.as_of_date < s.fin)
 QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY s.eff DESC NULLS LAST) = 1
 """
+
+LOOK_THROUGH_ASSET_EXPOSURE_SQL = _STAKES_SQL.replace(
+    "asset AS (\n  SELECT ek FROM (", "asset AS (\n  SELECT ek, val, ccy FROM (").replace(
+    "upper(trim(last_valuation_currency)) AS ccy, _record_id, _ingested_at\n    FROM asset_raw)",
+    "upper(trim(last_valuation_currency)) AS ccy,\n           "
+    + _n("last_valuation_amount", 18, 2) + " AS val, _record_id, _ingested_at\n    FROM asset_raw)"
+) + """,
+pe_on AS (
+  SELECT p, e, arg_max(pct, eff) AS pct FROM pe
+  WHERE eff <= DATE '2025-06-30' AND (fin IS NULL OR fin > DATE '2025-06-30') GROUP BY p, e),
+ea_on AS (
+  SELECT e, a, arg_max(pct, eff) AS pct FROM ea
+  WHERE eff <= DATE '2025-06-30' AND (fin IS NULL OR fin > DATE '2025-06-30') GROUP BY e, a),
+paths AS (
+  SELECT pe_on.p, ea_on.a, count(*) AS entity_paths,
+         sum(pe_on.pct * ea_on.pct)::DECIMAL(38,8) AS effective_fraction
+  FROM pe_on JOIN ea_on ON ea_on.e = pe_on.e GROUP BY pe_on.p, ea_on.a)
+SELECT paths.p AS portfolio_enterprise_key, paths.a AS asset_enterprise_key, entity_paths,
+       effective_fraction,
+       round(effective_fraction * asset.val, 2)::DECIMAL(38,2) AS look_through_value,
+       asset.ccy AS valuation_currency
+FROM paths LEFT JOIN asset ON asset.ek = paths.a
+"""
