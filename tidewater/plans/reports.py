@@ -654,3 +654,98 @@ SELECT paths.p AS portfolio_enterprise_key, paths.a AS asset_enterprise_key, ent
        asset.ccy AS valuation_currency
 FROM paths LEFT JOIN asset ON asset.ek = paths.a
 """
+
+
+def _tk(col, src, canon):
+    return (f"CASE WHEN starts_with(trim({col}), '{src}') "
+            f"THEN '{canon}' || substr(trim({col}), {len(src) + 1}) END")
+
+
+def _staged(select: str, source: str, keys: list[str]) -> str:
+    """Rows after newest-version dedup; rows with a NULL key part all pass through."""
+    null_any = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT * FROM (SELECT {select}, _record_id, _ingested_at FROM {source}) "
+            f"QUALIFY ({null_any}) OR row_number() OVER (PARTITION BY {', '.join(keys)} "
+            f"ORDER BY _ingested_at DESC, _record_id DESC) = 1")
+
+
+_SEC_TYPES = ("'EQUITY', 'SENIOR_DEBT', 'MEZZANINE', 'SUBORDINATED_DEBT', 'CONVERTIBLE', "
+              "'PREFERRED', 'DERIVATIVE', 'WARRANT', 'OPTION'")
+
+QUARANTINE_SUMMARY_SQL = _STAKES_SQL + f""",
+s_team AS ({_staged(f"{_tk('investment_team_id', 'ENT-IT-', 'IT-')} AS k, trim(team_name) AS nm, {_d('start_date')} AS sd",
+                    "enterprise_raw WHERE _record_type = 'investment_team'", ['k'])}),
+s_fund AS ({_staged(f"{_tk('portfolio_group_id', 'ENT-PG-', 'PG-')} AS k, {_tk('pg_team_ref', 'ENT-IT-', 'IT-')} AS t, trim(pg_name) AS nm, upper(trim(committed_capital_ccy)) AS ccy",
+                    "enterprise_raw WHERE _record_type = 'portfolio_group'", ['k'])}),
+s_port AS ({_staged(f"{_tk('portfolio_id', 'ENT-P-', 'P-')} AS k, {_tk('port_pg_ref', 'ENT-PG-', 'PG-')} AS f, trim(port_name) AS nm",
+                    "enterprise_raw WHERE _record_type = 'portfolio'", ['k'])}),
+s_ent AS ({_staged(f"{_tk('entity_id', 'SEM-E-', 'E-')} AS k, trim(entity_name) AS nm",
+                   "entity_raw WHERE _record_type = 'entity'", ['k'])}),
+s_asset AS ({_staged(f"{_tk('asset_id', 'SAM-A-', 'A-')} AS k, trim(asset_name) AS nm, upper(trim(asset_type)) AS typ, upper(trim(last_valuation_currency)) AS ccy",
+                     "asset_raw", ['k'])}),
+s_msec AS ({_staged("nullif(trim(wso_security_id), '') AS k, nullif(trim(cusip), '') AS cu, nullif(trim(isin), '') AS isn, nullif(trim(ticker), '') AS tk, upper(trim(currency)) AS ccy",
+                    "market_raw WHERE _record_type = 'security'", ['k'])}),
+msec AS (SELECT k FROM s_msec WHERE k IS NOT NULL AND coalesce(length(cu), 0) <= 9
+         AND coalesce(length(isn), 0) <= 12 AND coalesce(length(tk), 0) <= 20
+         AND coalesce(length(ccy), 0) <= 3),
+s_px AS ({_staged(f"nullif(trim(wso_security_id), '') AS k, {_d('price_date')} AS d",
+                  "market_raw WHERE _record_type = 'pricing'", ['k', 'd'])}),
+s_pe AS ({_staged("p, e, eff, pct, fin", "stake_raw WHERE kind = 'portfolio_entity_ownership'", ['p', 'e', 'eff'])}),
+s_ea AS ({_staged("e, a, eff, pct, fin", "stake_raw WHERE kind = 'entity_asset_ownership'", ['e', 'a', 'eff'])}),
+s_sec AS ({_staged(f"{_tk('security_id', 'SSM-SEC-', 'SEC-')} AS k, upper(trim(security_type)) AS st, {_tk('team_ref', 'SSM-IT-', 'IT-')} AS t, {_tk('entity_ref', 'SSM-E-', 'E-')} AS e, {_tk('asset_ref', 'SSM-A-', 'A-')} AS a, nullif(trim(cusip), '') AS cu, nullif(trim(isin), '') AS isn, nullif(trim(ticker), '') AS tk",
+                   "security_raw", ['k'])}),
+s_txn AS ({_staged(f"nullif(trim(transaction_id), '') AS k, {_tk('portfolio_id', 'STM-P-', 'P-')} AS p, {_tk('entity_id', 'STM-E-', 'E-')} AS e, {_tk('security_id', 'STM-SEC-', 'SEC-')} AS s, {_d('as_of_date')} AS d, upper(trim(transaction_type)) AS typ, upper(trim(transaction_status)) AS st, {_n('amount_portfolio', 18, 4)} AS a1, {_n('amount_local', 18, 4)} AS a2, {_n('amount_usd', 18, 4)} AS a3",
+                   "txn_raw", ['k'])}),
+failures AS (
+  SELECT 'silver.investment_team' AS t, 'NOT_NULL_EK' AS r FROM s_team WHERE k IS NULL
+  UNION ALL SELECT 'silver.investment_team', 'START_DATE_VALID' FROM s_team WHERE k IS NOT NULL AND sd IS NULL
+  UNION ALL SELECT 'silver.investment_team', 'TEAM_NAME_NOT_EMPTY' FROM s_team WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.portfolio_group', 'NOT_NULL_EK' FROM s_fund WHERE k IS NULL
+  UNION ALL SELECT 'silver.portfolio_group', 'PG_TEAM_EXISTS' FROM s_fund WHERE k IS NOT NULL AND (t IS NULL OR t NOT IN (SELECT ek FROM team))
+  UNION ALL SELECT 'silver.portfolio_group', 'PG_NAME_NOT_EMPTY' FROM s_fund WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.portfolio_group', 'VALUE_TOO_LONG' FROM s_fund WHERE k IS NOT NULL AND length(ccy) > 3
+  UNION ALL SELECT 'silver.portfolio', 'NOT_NULL_EK' FROM s_port WHERE k IS NULL
+  UNION ALL SELECT 'silver.portfolio', 'PORT_PG_EXISTS' FROM s_port WHERE k IS NOT NULL AND (f IS NULL OR f NOT IN (SELECT ek FROM fund))
+  UNION ALL SELECT 'silver.portfolio', 'PORT_NAME_NOT_EMPTY' FROM s_port WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.entity', 'NOT_NULL_EK' FROM s_ent WHERE k IS NULL
+  UNION ALL SELECT 'silver.entity', 'ENTITY_NAME_NOT_EMPTY' FROM s_ent WHERE coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.asset', 'NOT_NULL_EK' FROM s_asset WHERE k IS NULL
+  UNION ALL SELECT 'silver.asset', 'ASSET_NAME_NOT_EMPTY' FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.asset', 'ASSET_TYPE_NOT_EMPTY' FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') <> '' AND coalesce(typ, '') = ''
+  UNION ALL SELECT 'silver.asset', 'VALUE_TOO_LONG' FROM s_asset WHERE k IS NOT NULL AND length(ccy) > 3
+  UNION ALL SELECT 'silver.ws_online_security', 'NOT_NULL_EK' FROM s_msec WHERE k IS NULL
+  UNION ALL SELECT 'silver.ws_online_security', 'VALUE_TOO_LONG' FROM s_msec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20 OR length(ccy) > 3)
+  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_DATE_VALID' FROM s_px WHERE d IS NULL
+  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_WSO_SEC_EXISTS' FROM s_px WHERE d IS NOT NULL AND (k IS NULL OR k NOT IN (SELECT k FROM msec))
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'NOT_NULL_FK' FROM s_pe WHERE p IS NULL OR e IS NULL
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'EFFECTIVE_DATE_VALID' FROM s_pe WHERE eff IS NULL
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PORTFOLIO_EXISTS' FROM s_pe WHERE p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_ENTITY_EXISTS' FROM s_pe WHERE e IS NOT NULL AND p IN (SELECT ek FROM portfolio) AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PCT_RANGE' FROM s_pe WHERE pct IS NULL OR pct <= 0 OR pct > 1
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_DATE_VALID' FROM s_pe WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'NOT_NULL_FK' FROM s_ea WHERE e IS NULL OR a IS NULL
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EFFECTIVE_DATE_VALID' FROM s_ea WHERE eff IS NULL
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ENTITY_EXISTS' FROM s_ea WHERE e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ASSET_EXISTS' FROM s_ea WHERE a IS NOT NULL AND e IN (SELECT ek FROM entity) AND a NOT IN (SELECT ek FROM asset)
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_PCT_RANGE' FROM s_ea WHERE pct IS NULL OR pct <= 0 OR pct > 1
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_DATE_VALID' FROM s_ea WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
+  UNION ALL SELECT 'silver.security', 'NOT_NULL_EK' FROM s_sec WHERE k IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_TYPE_VALID' FROM s_sec WHERE k IS NOT NULL AND (st IS NULL OR st NOT IN ({_SEC_TYPES}))
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_ENTITY' FROM s_sec WHERE k IS NOT NULL AND e IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_TEAM' FROM s_sec WHERE k IS NOT NULL AND t IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_ASSET' FROM s_sec WHERE k IS NOT NULL AND a IS NULL
+  UNION ALL SELECT 'silver.security', 'VALUE_TOO_LONG' FROM s_sec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20)
+  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_EK' FROM s_txn WHERE k IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_FK' FROM s_txn WHERE k IS NOT NULL AND (p IS NULL OR e IS NULL OR s IS NULL)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_PORTFOLIO_EXISTS' FROM s_txn WHERE k IS NOT NULL AND p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_ENTITY_EXISTS' FROM s_txn WHERE k IS NOT NULL AND e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_SECURITY_EXISTS' FROM s_txn WHERE k IS NOT NULL AND s IS NOT NULL AND s NOT IN (SELECT ek FROM security)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_AMOUNT_PRESENT' FROM s_txn WHERE k IS NOT NULL AND coalesce(a1, a2, a3) IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_DATE_VALID' FROM s_txn WHERE k IS NOT NULL AND d IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_TYPE_NOT_NULL' FROM s_txn WHERE k IS NOT NULL AND typ IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_STATUS_NOT_NULL' FROM s_txn WHERE k IS NOT NULL AND st IS NULL)
+SELECT t AS source_table, r AS failed_rule, 'PENDING' AS resolution_status,
+       count(*) AS failure_count, TIMESTAMP '2026-01-01 00:00:00' AS first_quarantined,
+       TIMESTAMP '2026-01-01 00:00:00' AS last_quarantined
+FROM failures GROUP BY t, r
+"""
