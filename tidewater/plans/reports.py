@@ -672,7 +672,7 @@ def _staged(select: str, source: str, keys: list[str]) -> str:
 _SEC_TYPES = ("'EQUITY', 'SENIOR_DEBT', 'MEZZANINE', 'SUBORDINATED_DEBT', 'CONVERTIBLE', "
               "'PREFERRED', 'DERIVATIVE', 'WARRANT', 'OPTION'")
 
-QUARANTINE_SUMMARY_SQL = _STAKES_SQL + f""",
+_FAILURES_SQL = _STAKES_SQL + f""",
 s_team AS ({_staged(f"{_tk('investment_team_id', 'ENT-IT-', 'IT-')} AS k, trim(team_name) AS nm, {_d('start_date')} AS sd",
                     "enterprise_raw WHERE _record_type = 'investment_team'", ['k'])}),
 s_fund AS ({_staged(f"{_tk('portfolio_group_id', 'ENT-PG-', 'PG-')} AS k, {_tk('pg_team_ref', 'ENT-IT-', 'IT-')} AS t, trim(pg_name) AS nm, upper(trim(committed_capital_ccy)) AS ccy",
@@ -697,55 +697,79 @@ s_sec AS ({_staged(f"{_tk('security_id', 'SSM-SEC-', 'SEC-')} AS k, upper(trim(s
 s_txn AS ({_staged(f"nullif(trim(transaction_id), '') AS k, {_tk('portfolio_id', 'STM-P-', 'P-')} AS p, {_tk('entity_id', 'STM-E-', 'E-')} AS e, {_tk('security_id', 'STM-SEC-', 'SEC-')} AS s, {_d('as_of_date')} AS d, upper(trim(transaction_type)) AS typ, upper(trim(transaction_status)) AS st, {_n('amount_portfolio', 18, 4)} AS a1, {_n('amount_local', 18, 4)} AS a2, {_n('amount_usd', 18, 4)} AS a3",
                    "txn_raw", ['k'])}),
 failures AS (
-  SELECT 'silver.investment_team' AS t, 'NOT_NULL_EK' AS r FROM s_team WHERE k IS NULL
-  UNION ALL SELECT 'silver.investment_team', 'START_DATE_VALID' FROM s_team WHERE k IS NOT NULL AND sd IS NULL
-  UNION ALL SELECT 'silver.investment_team', 'TEAM_NAME_NOT_EMPTY' FROM s_team WHERE k IS NOT NULL AND coalesce(nm, '') = ''
-  UNION ALL SELECT 'silver.portfolio_group', 'NOT_NULL_EK' FROM s_fund WHERE k IS NULL
-  UNION ALL SELECT 'silver.portfolio_group', 'PG_TEAM_EXISTS' FROM s_fund WHERE k IS NOT NULL AND (t IS NULL OR t NOT IN (SELECT ek FROM team))
-  UNION ALL SELECT 'silver.portfolio_group', 'PG_NAME_NOT_EMPTY' FROM s_fund WHERE k IS NOT NULL AND coalesce(nm, '') = ''
-  UNION ALL SELECT 'silver.portfolio_group', 'VALUE_TOO_LONG' FROM s_fund WHERE k IS NOT NULL AND length(ccy) > 3
-  UNION ALL SELECT 'silver.portfolio', 'NOT_NULL_EK' FROM s_port WHERE k IS NULL
-  UNION ALL SELECT 'silver.portfolio', 'PORT_PG_EXISTS' FROM s_port WHERE k IS NOT NULL AND (f IS NULL OR f NOT IN (SELECT ek FROM fund))
-  UNION ALL SELECT 'silver.portfolio', 'PORT_NAME_NOT_EMPTY' FROM s_port WHERE k IS NOT NULL AND coalesce(nm, '') = ''
-  UNION ALL SELECT 'silver.entity', 'NOT_NULL_EK' FROM s_ent WHERE k IS NULL
-  UNION ALL SELECT 'silver.entity', 'ENTITY_NAME_NOT_EMPTY' FROM s_ent WHERE coalesce(nm, '') = ''
-  UNION ALL SELECT 'silver.asset', 'NOT_NULL_EK' FROM s_asset WHERE k IS NULL
-  UNION ALL SELECT 'silver.asset', 'ASSET_NAME_NOT_EMPTY' FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') = ''
-  UNION ALL SELECT 'silver.asset', 'ASSET_TYPE_NOT_EMPTY' FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') <> '' AND coalesce(typ, '') = ''
-  UNION ALL SELECT 'silver.asset', 'VALUE_TOO_LONG' FROM s_asset WHERE k IS NOT NULL AND length(ccy) > 3
-  UNION ALL SELECT 'silver.ws_online_security', 'NOT_NULL_EK' FROM s_msec WHERE k IS NULL
-  UNION ALL SELECT 'silver.ws_online_security', 'VALUE_TOO_LONG' FROM s_msec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20 OR length(ccy) > 3)
-  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_DATE_VALID' FROM s_px WHERE d IS NULL
-  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_WSO_SEC_EXISTS' FROM s_px WHERE d IS NOT NULL AND (k IS NULL OR k NOT IN (SELECT k FROM msec))
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'NOT_NULL_FK' FROM s_pe WHERE p IS NULL OR e IS NULL
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'EFFECTIVE_DATE_VALID' FROM s_pe WHERE eff IS NULL
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PORTFOLIO_EXISTS' FROM s_pe WHERE p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_ENTITY_EXISTS' FROM s_pe WHERE e IS NOT NULL AND p IN (SELECT ek FROM portfolio) AND e NOT IN (SELECT ek FROM entity)
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PCT_RANGE' FROM s_pe WHERE pct IS NULL OR pct <= 0 OR pct > 1
-  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_DATE_VALID' FROM s_pe WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'NOT_NULL_FK' FROM s_ea WHERE e IS NULL OR a IS NULL
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'EFFECTIVE_DATE_VALID' FROM s_ea WHERE eff IS NULL
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ENTITY_EXISTS' FROM s_ea WHERE e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ASSET_EXISTS' FROM s_ea WHERE a IS NOT NULL AND e IN (SELECT ek FROM entity) AND a NOT IN (SELECT ek FROM asset)
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_PCT_RANGE' FROM s_ea WHERE pct IS NULL OR pct <= 0 OR pct > 1
-  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_DATE_VALID' FROM s_ea WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
-  UNION ALL SELECT 'silver.security', 'NOT_NULL_EK' FROM s_sec WHERE k IS NULL
-  UNION ALL SELECT 'silver.security', 'SEC_TYPE_VALID' FROM s_sec WHERE k IS NOT NULL AND (st IS NULL OR st NOT IN ({_SEC_TYPES}))
-  UNION ALL SELECT 'silver.security', 'SEC_HAS_ENTITY' FROM s_sec WHERE k IS NOT NULL AND e IS NULL
-  UNION ALL SELECT 'silver.security', 'SEC_HAS_TEAM' FROM s_sec WHERE k IS NOT NULL AND t IS NULL
-  UNION ALL SELECT 'silver.security', 'SEC_HAS_ASSET' FROM s_sec WHERE k IS NOT NULL AND a IS NULL
-  UNION ALL SELECT 'silver.security', 'VALUE_TOO_LONG' FROM s_sec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20)
-  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_EK' FROM s_txn WHERE k IS NULL
-  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_FK' FROM s_txn WHERE k IS NOT NULL AND (p IS NULL OR e IS NULL OR s IS NULL)
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_PORTFOLIO_EXISTS' FROM s_txn WHERE k IS NOT NULL AND p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_ENTITY_EXISTS' FROM s_txn WHERE k IS NOT NULL AND e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_SECURITY_EXISTS' FROM s_txn WHERE k IS NOT NULL AND s IS NOT NULL AND s NOT IN (SELECT ek FROM security)
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_AMOUNT_PRESENT' FROM s_txn WHERE k IS NOT NULL AND coalesce(a1, a2, a3) IS NULL
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_DATE_VALID' FROM s_txn WHERE k IS NOT NULL AND d IS NULL
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_TYPE_NOT_NULL' FROM s_txn WHERE k IS NOT NULL AND typ IS NULL
-  UNION ALL SELECT 'silver.position_transaction', 'TXN_STATUS_NOT_NULL' FROM s_txn WHERE k IS NOT NULL AND st IS NULL)
+  SELECT 'silver.investment_team' AS t, 'NOT_NULL_EK' AS r, _record_id FROM s_team WHERE k IS NULL
+  UNION ALL SELECT 'silver.investment_team', 'START_DATE_VALID', _record_id FROM s_team WHERE k IS NOT NULL AND sd IS NULL
+  UNION ALL SELECT 'silver.investment_team', 'TEAM_NAME_NOT_EMPTY', _record_id FROM s_team WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.portfolio_group', 'NOT_NULL_EK', _record_id FROM s_fund WHERE k IS NULL
+  UNION ALL SELECT 'silver.portfolio_group', 'PG_TEAM_EXISTS', _record_id FROM s_fund WHERE k IS NOT NULL AND (t IS NULL OR t NOT IN (SELECT ek FROM team))
+  UNION ALL SELECT 'silver.portfolio_group', 'PG_NAME_NOT_EMPTY', _record_id FROM s_fund WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.portfolio_group', 'VALUE_TOO_LONG', _record_id FROM s_fund WHERE k IS NOT NULL AND length(ccy) > 3
+  UNION ALL SELECT 'silver.portfolio', 'NOT_NULL_EK', _record_id FROM s_port WHERE k IS NULL
+  UNION ALL SELECT 'silver.portfolio', 'PORT_PG_EXISTS', _record_id FROM s_port WHERE k IS NOT NULL AND (f IS NULL OR f NOT IN (SELECT ek FROM fund))
+  UNION ALL SELECT 'silver.portfolio', 'PORT_NAME_NOT_EMPTY', _record_id FROM s_port WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.entity', 'NOT_NULL_EK', _record_id FROM s_ent WHERE k IS NULL
+  UNION ALL SELECT 'silver.entity', 'ENTITY_NAME_NOT_EMPTY', _record_id FROM s_ent WHERE coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.asset', 'NOT_NULL_EK', _record_id FROM s_asset WHERE k IS NULL
+  UNION ALL SELECT 'silver.asset', 'ASSET_NAME_NOT_EMPTY', _record_id FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') = ''
+  UNION ALL SELECT 'silver.asset', 'ASSET_TYPE_NOT_EMPTY', _record_id FROM s_asset WHERE k IS NOT NULL AND coalesce(nm, '') <> '' AND coalesce(typ, '') = ''
+  UNION ALL SELECT 'silver.asset', 'VALUE_TOO_LONG', _record_id FROM s_asset WHERE k IS NOT NULL AND length(ccy) > 3
+  UNION ALL SELECT 'silver.ws_online_security', 'NOT_NULL_EK', _record_id FROM s_msec WHERE k IS NULL
+  UNION ALL SELECT 'silver.ws_online_security', 'VALUE_TOO_LONG', _record_id FROM s_msec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20 OR length(ccy) > 3)
+  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_DATE_VALID', _record_id FROM s_px WHERE d IS NULL
+  UNION ALL SELECT 'silver.ws_online_pricing', 'PRICE_WSO_SEC_EXISTS', _record_id FROM s_px WHERE d IS NOT NULL AND (k IS NULL OR k NOT IN (SELECT k FROM msec))
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'NOT_NULL_FK', _record_id FROM s_pe WHERE p IS NULL OR e IS NULL
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'EFFECTIVE_DATE_VALID', _record_id FROM s_pe WHERE eff IS NULL
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PORTFOLIO_EXISTS', _record_id FROM s_pe WHERE p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_ENTITY_EXISTS', _record_id FROM s_pe WHERE e IS NOT NULL AND p IN (SELECT ek FROM portfolio) AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_PCT_RANGE', _record_id FROM s_pe WHERE pct IS NULL OR pct <= 0 OR pct > 1
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', 'PE_DATE_VALID', _record_id FROM s_pe WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'NOT_NULL_FK', _record_id FROM s_ea WHERE e IS NULL OR a IS NULL
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EFFECTIVE_DATE_VALID', _record_id FROM s_ea WHERE eff IS NULL
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ENTITY_EXISTS', _record_id FROM s_ea WHERE e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_ASSET_EXISTS', _record_id FROM s_ea WHERE a IS NOT NULL AND e IN (SELECT ek FROM entity) AND a NOT IN (SELECT ek FROM asset)
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_PCT_RANGE', _record_id FROM s_ea WHERE pct IS NULL OR pct <= 0 OR pct > 1
+  UNION ALL SELECT 'silver.entity_asset_ownership', 'EA_DATE_VALID', _record_id FROM s_ea WHERE fin IS NOT NULL AND eff IS NOT NULL AND fin <= eff
+  UNION ALL SELECT 'silver.security', 'NOT_NULL_EK', _record_id FROM s_sec WHERE k IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_TYPE_VALID', _record_id FROM s_sec WHERE k IS NOT NULL AND (st IS NULL OR st NOT IN ({_SEC_TYPES}))
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_ENTITY', _record_id FROM s_sec WHERE k IS NOT NULL AND e IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_TEAM', _record_id FROM s_sec WHERE k IS NOT NULL AND t IS NULL
+  UNION ALL SELECT 'silver.security', 'SEC_HAS_ASSET', _record_id FROM s_sec WHERE k IS NOT NULL AND a IS NULL
+  UNION ALL SELECT 'silver.security', 'VALUE_TOO_LONG', _record_id FROM s_sec WHERE k IS NOT NULL AND (length(cu) > 9 OR length(isn) > 12 OR length(tk) > 20)
+  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_EK', _record_id FROM s_txn WHERE k IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'NOT_NULL_FK', _record_id FROM s_txn WHERE k IS NOT NULL AND (p IS NULL OR e IS NULL OR s IS NULL)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_PORTFOLIO_EXISTS', _record_id FROM s_txn WHERE k IS NOT NULL AND p IS NOT NULL AND p NOT IN (SELECT ek FROM portfolio)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_ENTITY_EXISTS', _record_id FROM s_txn WHERE k IS NOT NULL AND e IS NOT NULL AND e NOT IN (SELECT ek FROM entity)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_SECURITY_EXISTS', _record_id FROM s_txn WHERE k IS NOT NULL AND s IS NOT NULL AND s NOT IN (SELECT ek FROM security)
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_AMOUNT_PRESENT', _record_id FROM s_txn WHERE k IS NOT NULL AND coalesce(a1, a2, a3) IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_DATE_VALID', _record_id FROM s_txn WHERE k IS NOT NULL AND d IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_TYPE_NOT_NULL', _record_id FROM s_txn WHERE k IS NOT NULL AND typ IS NULL
+  UNION ALL SELECT 'silver.position_transaction', 'TXN_STATUS_NOT_NULL', _record_id FROM s_txn WHERE k IS NOT NULL AND st IS NULL)
+"""
+
+QUARANTINE_SUMMARY_SQL = _FAILURES_SQL + """
 SELECT t AS source_table, r AS failed_rule, 'PENDING' AS resolution_status,
        count(*) AS failure_count, TIMESTAMP '2026-01-01 00:00:00' AS first_quarantined,
        TIMESTAMP '2026-01-01 00:00:00' AS last_quarantined
 FROM failures GROUP BY t, r
 """
+RUN_ALL_SILVER_SQL = _FAILURES_SQL + """,
+reads AS (
+  SELECT 'silver.investment_team' AS t, count(*) AS n FROM s_team
+  UNION ALL SELECT 'silver.portfolio_group', count(*) FROM s_fund
+  UNION ALL SELECT 'silver.portfolio', count(*) FROM s_port
+  UNION ALL SELECT 'silver.entity', count(*) FROM s_ent
+  UNION ALL SELECT 'silver.asset', count(*) FROM s_asset
+  UNION ALL SELECT 'silver.ws_online_security', count(*) FROM s_msec
+  UNION ALL SELECT 'silver.ws_online_pricing', count(*) FROM s_px
+  UNION ALL SELECT 'silver.portfolio_entity_ownership', count(*) FROM s_pe
+  UNION ALL SELECT 'silver.entity_asset_ownership', count(*) FROM s_ea
+  UNION ALL SELECT 'silver.security', count(*) FROM s_sec
+  UNION ALL SELECT 'silver.position_transaction', count(*) FROM s_txn),
+fails AS (SELECT t, count(DISTINCT _record_id) AS recs, count(*) AS n FROM failures GROUP BY t)
+SELECT reads.t AS target_table, reads.n AS rows_read,
+       reads.n - coalesce(fails.recs, 0) AS rows_inserted, 0::BIGINT AS rows_updated,
+       0::BIGINT AS rows_unchanged, coalesce(fails.recs, 0) AS records_quarantined,
+       coalesce(fails.n, 0) AS rule_failures
+FROM reads LEFT JOIN fails ON fails.t = reads.t
+"""
+
