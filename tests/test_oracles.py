@@ -28,6 +28,7 @@ CASES = [
     ("ownership_as_of", reports.ownership_as_of, reports.OWNERSHIP_AS_OF_SQL),
     ("quarantine_summary", jobs.quarantine_summary, reports.QUARANTINE_SUMMARY_SQL),
     ("run_all_silver", jobs.run_all_silver, reports.RUN_ALL_SILVER_SQL),
+    ("run_full_load", jobs.run_full_load, reports.RUN_FULL_LOAD_SQL),
     ("look_through_asset_exposure", reports.look_through_asset_exposure,
      reports.LOOK_THROUGH_ASSET_EXPOSURE_SQL),
     ("load_team_dimension", jobs.load_team_dimension, jobs.LOAD_TEAM_DIMENSION_SQL),

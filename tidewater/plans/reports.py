@@ -773,3 +773,32 @@ SELECT reads.t AS target_table, reads.n AS rows_read,
 FROM reads LEFT JOIN fails ON fails.t = reads.t
 """
 
+
+RUN_FULL_LOAD_SQL = _FAILURES_SQL + """,
+sec_dim AS (
+  SELECT k FROM s_sec WHERE k IN (SELECT ek FROM security) AND t IN (SELECT ek FROM team)
+    AND e IN (SELECT ek FROM entity) AND a IN (SELECT ek FROM asset)),
+fact AS (SELECT * FROM txn WHERE s IN (SELECT k FROM sec_dim)),
+positions AS (SELECT DISTINCT p, e, s, as_of_date, transaction_type FROM fact),
+counts AS (
+  SELECT 'silver.investment_team' AS tbl, count(*) AS cnt FROM team
+  UNION ALL SELECT 'silver.portfolio_group', count(*) FROM fund
+  UNION ALL SELECT 'silver.portfolio', count(*) FROM portfolio
+  UNION ALL SELECT 'silver.entity', count(*) FROM entity
+  UNION ALL SELECT 'silver.asset', count(*) FROM asset
+  UNION ALL SELECT 'silver.security', count(*) FROM security
+  UNION ALL SELECT 'silver.position_transaction', count(*) FROM txn
+  UNION ALL SELECT 'silver.quarantine', count(*) FROM failures
+  UNION ALL SELECT 'gold.investment_team_dimension', count(*) FROM team
+  UNION ALL SELECT 'gold.portfolio_group_dimension', count(*) FROM fund
+  UNION ALL SELECT 'gold.portfolio_dimension', count(*) FROM portfolio
+  UNION ALL SELECT 'gold.entity_dimension', count(*) FROM entity
+  UNION ALL SELECT 'gold.asset_dimension', count(*) FROM asset
+  UNION ALL SELECT 'gold.security_dimension', count(*) FROM sec_dim
+  UNION ALL SELECT 'gold.portfolio_entity_bridge', count(*) FROM pe
+  UNION ALL SELECT 'gold.entity_asset_bridge', count(*) FROM ea
+  UNION ALL SELECT 'gold.position_transactions_fact', count(*) FROM fact
+  UNION ALL SELECT 'gold.position_fact', count(*) FROM positions
+  UNION ALL SELECT 'gold.position_team_bridge', count(*) FROM positions)
+SELECT tbl, cnt FROM counts ORDER BY tbl
+"""
