@@ -29,6 +29,8 @@ CASES = [
     ("quarantine_summary", jobs.quarantine_summary, reports.QUARANTINE_SUMMARY_SQL),
     ("run_all_silver", jobs.run_all_silver, reports.RUN_ALL_SILVER_SQL),
     ("run_full_load", jobs.run_full_load, reports.RUN_FULL_LOAD_SQL),
+    ("position_by_team", jobs.position_by_team, reports.POSITION_BY_TEAM_SQL),
+    ("team_usd_flow_from_raw", jobs.team_usd_flow_from_raw, reports.POSITION_BY_TEAM_SQL),
     ("look_through_asset_exposure", reports.look_through_asset_exposure,
      reports.LOOK_THROUGH_ASSET_EXPOSURE_SQL),
     ("load_team_dimension", jobs.load_team_dimension, jobs.LOAD_TEAM_DIMENSION_SQL),

@@ -802,3 +802,17 @@ counts AS (
   UNION ALL SELECT 'gold.position_team_bridge', count(*) FROM positions)
 SELECT tbl, cnt FROM counts ORDER BY tbl
 """
+
+POSITION_BY_TEAM_SQL = RUN_FULL_LOAD_SQL.split("counts AS (")[0].replace(
+    "team AS (\n  SELECT ek FROM (", "team AS (\n  SELECT ek, nm FROM (") + """
+pos AS (
+  SELECT f.p, f.e, f.s, f.as_of_date, f.transaction_type,
+         sum(f.a_u)::DECIMAL(18,4) AS usd, any_value(sd.t) AS team_ek
+  FROM fact f JOIN s_sec sd ON sd.k = f.s
+  GROUP BY f.p, f.e, f.s, f.as_of_date, f.transaction_type)
+SELECT team.nm AS investment_team_name, pos.as_of_date,
+       sum(pos.usd * 1.0000)::DECIMAL(38,8) AS weighted_amount_usd,
+       sum(pos.usd)::DECIMAL(38,4) AS total_exposure_usd, count(*) AS position_count
+FROM pos JOIN team ON team.ek = pos.team_ek
+GROUP BY team.nm, pos.as_of_date
+"""
