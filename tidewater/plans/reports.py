@@ -816,3 +816,41 @@ SELECT team.nm AS investment_team_name, pos.as_of_date,
 FROM pos JOIN team ON team.ek = pos.team_ek
 GROUP BY team.nm, pos.as_of_date
 """
+
+_POSITIONS_SQL = POSITION_BY_TEAM_SQL.split("SELECT team.nm AS investment_team_name")[0]
+
+USD_RECONCILIATION_SQL = _POSITIONS_SQL + """,
+f AS (SELECT as_of_date, sum(a_u)::DECIMAL(38,4) AS fact_usd FROM fact GROUP BY as_of_date),
+p AS (SELECT as_of_date, sum(usd)::DECIMAL(38,4) AS position_usd FROM pos GROUP BY as_of_date),
+t AS (SELECT as_of_date, sum(usd)::DECIMAL(38,4) AS team_usd FROM pos
+      WHERE team_ek IN (SELECT ek FROM team) GROUP BY as_of_date)
+SELECT f.as_of_date, f.fact_usd, p.position_usd, t.team_usd,
+       (f.fact_usd IS NOT DISTINCT FROM p.position_usd)
+         AND (f.fact_usd IS NOT DISTINCT FROM t.team_usd) AS balanced
+FROM f LEFT JOIN p ON p.as_of_date = f.as_of_date LEFT JOIN t ON t.as_of_date = f.as_of_date
+"""
+
+LOAD_POSITION_FACT_SQL = _POSITIONS_SQL + """,
+pk AS (SELECT ek, row_number() OVER (ORDER BY ek) AS sk FROM portfolio),
+ek_ AS (SELECT ek, row_number() OVER (ORDER BY ek) AS sk FROM entity),
+sk_ AS (SELECT k AS ek, row_number() OVER (ORDER BY k) AS sk FROM sec_dim),
+g AS (
+  SELECT pk.sk AS portfolio_key, ek_.sk AS entity_key, sk_.sk AS security_key,
+         f.as_of_date, f.transaction_type,
+         sum(f.a_p)::DECIMAL(18,4) AS transaction_amount_portfolio,
+         sum(f.a_l)::DECIMAL(18,4) AS transaction_amount_local,
+         sum(f.a_u)::DECIMAL(18,4) AS transaction_amount_usd
+  FROM fact f JOIN pk ON pk.ek = f.p JOIN ek_ ON ek_.ek = f.e JOIN sk_ ON sk_.ek = f.s
+  GROUP BY ALL)
+SELECT portfolio_key, entity_key, security_key, as_of_date, transaction_type,
+       sha256(concat_ws('|',
+         length(portfolio_key::VARCHAR)::VARCHAR || ':' || portfolio_key::VARCHAR,
+         length(entity_key::VARCHAR)::VARCHAR || ':' || entity_key::VARCHAR,
+         length(security_key::VARCHAR)::VARCHAR || ':' || security_key::VARCHAR,
+         length(as_of_date::VARCHAR)::VARCHAR || ':' || as_of_date::VARCHAR,
+         coalesce(length(transaction_type)::VARCHAR || ':' || transaction_type, '~')))
+         AS position_fact_key,
+       'DAILY_SUMMARY' AS position_type, transaction_amount_portfolio, transaction_amount_local,
+       transaction_amount_usd
+FROM g
+"""
