@@ -31,6 +31,9 @@ CASES = [
     ("run_full_load", jobs.run_full_load, reports.RUN_FULL_LOAD_SQL),
     ("position_by_team", jobs.position_by_team, reports.POSITION_BY_TEAM_SQL),
     ("usd_reconciliation", reports.usd_reconciliation, reports.USD_RECONCILIATION_SQL),
+    ("running_position_balance", reports.running_position_balance,
+     reports.RUNNING_POSITION_BALANCE_SQL),
+    ("investment_hierarchy", jobs.investment_hierarchy, reports.INVESTMENT_HIERARCHY_SQL),
     ("load_position_fact", jobs.load_position_fact, reports.LOAD_POSITION_FACT_SQL),
     ("team_usd_flow_from_raw", jobs.team_usd_flow_from_raw, reports.POSITION_BY_TEAM_SQL),
     ("look_through_asset_exposure", reports.look_through_asset_exposure,

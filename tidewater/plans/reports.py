@@ -854,3 +854,64 @@ SELECT portfolio_key, entity_key, security_key, as_of_date, transaction_type,
        transaction_amount_usd
 FROM g
 """
+
+RUNNING_POSITION_BALANCE_SQL = LOAD_POSITION_FACT_SQL.split("SELECT portfolio_key, entity_key, security_key, as_of_date, transaction_type,\n       sha256")[0] + """
+SELECT portfolio_key, entity_key, security_key, as_of_date,
+       sum(transaction_amount_usd)::DECIMAL(38,4) AS day_usd,
+       sum(coalesce(sum(transaction_amount_usd), 0)) OVER (
+         PARTITION BY portfolio_key, entity_key, security_key ORDER BY as_of_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DECIMAL(38,4) AS balance_usd
+FROM g GROUP BY portfolio_key, entity_key, security_key, as_of_date
+"""
+
+INVESTMENT_HIERARCHY_SQL = _STAKES_SQL.replace(
+    "team AS (\n  SELECT ek FROM (", "team AS (\n  SELECT ek, nm FROM (") + """,
+team_d AS (SELECT ek, nm, row_number() OVER (ORDER BY ek) AS sk FROM team),
+fund_d AS (SELECT f.*, row_number() OVER (ORDER BY f.ek) AS sk FROM fund f),
+port_raw AS (
+  SELECT * FROM (
+    SELECT CASE WHEN starts_with(trim(portfolio_id), 'ENT-P-')
+                THEN 'P-' || substr(trim(portfolio_id), 7) END AS ek,
+           CASE WHEN starts_with(trim(port_pg_ref), 'ENT-PG-')
+                THEN 'PG-' || substr(trim(port_pg_ref), 8) END AS fund_ek,
+           trim(port_name) AS nm, _record_id, _ingested_at
+    FROM enterprise_raw WHERE _record_type = 'portfolio')
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL),
+port_d AS (SELECT r.ek, r.nm, r.fund_ek, row_number() OVER (ORDER BY r.ek) AS sk
+           FROM port_raw r WHERE r.ek IN (SELECT ek FROM portfolio)),
+ent_raw AS (
+  SELECT * FROM (
+    SELECT CASE WHEN starts_with(trim(entity_id), 'SEM-E-')
+                THEN 'E-' || substr(trim(entity_id), 7) END AS ek,
+           trim(entity_name) AS nm, upper(trim(entity_type)) AS typ,
+           upper(trim(entity_status)) AS st, _record_id, _ingested_at
+    FROM entity_raw WHERE _record_type = 'entity')
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL),
+ent_d AS (SELECT r.*, row_number() OVER (ORDER BY r.ek) AS sk
+          FROM ent_raw r WHERE r.ek IN (SELECT ek FROM entity)),
+fund_attr AS (
+  SELECT * FROM (
+    SELECT CASE WHEN starts_with(trim(portfolio_group_id), 'ENT-PG-')
+                THEN 'PG-' || substr(trim(portfolio_group_id), 8) END AS ek,
+           CASE WHEN regexp_full_match(trim(vintage_year), '[0-9]+')
+                THEN TRY_CAST(trim(vintage_year) AS INTEGER) END AS vintage,
+           trim(strategy) AS strategy, upper(trim(fund_status)) AS status,
+           _record_id, _ingested_at
+    FROM enterprise_raw WHERE _record_type = 'portfolio_group')
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1),
+cur AS (SELECT * FROM pe WHERE fin IS NULL OR fin > DATE '2025-06-30')
+SELECT t.sk::BIGINT AS investment_team_key, t.nm AS investment_team_name,
+       f.sk::BIGINT AS portfolio_group_key, f.nm AS portfolio_group_name,
+       fa.vintage AS vintage_year, fa.strategy, fa.status AS fund_status,
+       p.sk::BIGINT AS portfolio_key, p.nm AS portfolio_name, e.sk::BIGINT AS entity_key,
+       c.pct AS ownership_pct, c.eff AS effective_date, c.fin AS end_date,
+       e.nm AS entity_name, e.typ AS entity_type, e.st AS entity_status
+FROM port_d p
+JOIN fund_d f ON f.ek = p.fund_ek
+JOIN fund_attr fa ON fa.ek = f.ek
+JOIN team_d t ON t.ek = f.team_ek
+LEFT JOIN cur c ON c.p = p.ek
+LEFT JOIN ent_d e ON e.ek = c.e
+"""
