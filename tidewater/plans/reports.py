@@ -915,3 +915,27 @@ JOIN team_d t ON t.ek = f.team_ek
 LEFT JOIN cur c ON c.p = p.ek
 LEFT JOIN ent_d e ON e.ek = c.e
 """
+
+ENTITY_ASSET_HIERARCHY_SQL = INVESTMENT_HIERARCHY_SQL.split("cur AS (")[0] + f"""asset_attr AS (
+  SELECT * FROM (
+    SELECT CASE WHEN starts_with(trim(asset_id), 'SAM-A-')
+                THEN 'A-' || substr(trim(asset_id), 7) END AS ek,
+           trim(asset_name) AS nm, upper(trim(asset_type)) AS typ,
+           upper(trim(asset_subtype)) AS sub, upper(trim(asset_status)) AS st,
+           trim(location_country) AS country, {_n('last_valuation_amount', 18, 2)} AS val,
+           upper(trim(last_valuation_currency)) AS ccy, _record_id, _ingested_at
+    FROM asset_raw)
+  QUALIFY row_number() OVER (PARTITION BY ek ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND ek IS NOT NULL),
+asset_d AS (SELECT r.*, row_number() OVER (ORDER BY r.ek) AS sk
+            FROM asset_attr r WHERE r.ek IN (SELECT ek FROM asset)),
+cur AS (SELECT * FROM ea WHERE fin IS NULL OR fin > DATE '2025-06-30')
+SELECT e.sk::BIGINT AS entity_key, e.nm AS entity_name, e.typ AS entity_type,
+       a.sk::BIGINT AS asset_key, c.pct AS ownership_pct, c.eff AS effective_date,
+       c.fin AS end_date, a.nm AS asset_name, a.typ AS asset_type, a.sub AS asset_subtype,
+       a.st AS asset_status, a.country AS location_country, a.val AS last_valuation_amount,
+       a.ccy AS last_valuation_currency
+FROM ent_d e
+LEFT JOIN cur c ON c.e = e.ek
+LEFT JOIN asset_d a ON a.ek = c.a
+"""
