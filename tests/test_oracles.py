@@ -36,6 +36,7 @@ CASES = [
     ("investment_hierarchy", jobs.investment_hierarchy, reports.INVESTMENT_HIERARCHY_SQL),
     ("entity_asset_hierarchy", jobs.entity_asset_hierarchy,
      reports.ENTITY_ASSET_HIERARCHY_SQL),
+    ("position_detail", jobs.position_detail, reports.POSITION_DETAIL_SQL),
     ("load_position_fact", jobs.load_position_fact, reports.LOAD_POSITION_FACT_SQL),
     ("team_usd_flow_from_raw", jobs.team_usd_flow_from_raw, reports.POSITION_BY_TEAM_SQL),
     ("look_through_asset_exposure", reports.look_through_asset_exposure,

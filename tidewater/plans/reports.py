@@ -939,3 +939,70 @@ FROM ent_d e
 LEFT JOIN cur c ON c.e = e.ek
 LEFT JOIN asset_d a ON a.ek = c.a
 """
+
+_PF_PREFIX, _PF_SELECT = LOAD_POSITION_FACT_SQL.split(
+    "\nSELECT portfolio_key, entity_key, security_key, as_of_date, transaction_type,\n       sha256")
+_HIER_DIMS = INVESTMENT_HIERARCHY_SQL[INVESTMENT_HIERARCHY_SQL.index("team_d AS ("):
+                                      INVESTMENT_HIERARCHY_SQL.index("cur AS (")]
+_ASSET_DIMS = ENTITY_ASSET_HIERARCHY_SQL[ENTITY_ASSET_HIERARCHY_SQL.index("asset_attr AS ("):
+                                         ENTITY_ASSET_HIERARCHY_SQL.index("cur AS (")]
+
+POSITION_DETAIL_SQL = _PF_PREFIX.rstrip() + """,
+pf AS (SELECT portfolio_key, entity_key, security_key, as_of_date, transaction_type,
+       sha256""" + _PF_SELECT + "),\n" + _HIER_DIMS + _ASSET_DIMS + """sec_attr AS (
+  SELECT * FROM (
+    SELECT CASE WHEN starts_with(trim(security_id), 'SSM-SEC-')
+                THEN 'SEC-' || substr(trim(security_id), 9) END AS k,
+           upper(trim(security_type)) AS st, trim(security_group) AS grp,
+           trim(security_name) AS nm, nullif(trim(bank_loan_id), '') AS loan,
+           nullif(trim(cusip), '') AS cu, nullif(trim(isin), '') AS isn,
+           nullif(trim(ticker), '') AS tk,
+           CASE WHEN starts_with(trim(team_ref), 'SSM-IT-')
+                THEN 'IT-' || substr(trim(team_ref), 8) END AS t,
+           CASE WHEN starts_with(trim(asset_ref), 'SSM-A-')
+                THEN 'A-' || substr(trim(asset_ref), 7) END AS a,
+           _record_id, _ingested_at
+    FROM security_raw)
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND k IS NOT NULL),
+m_attr AS (
+  SELECT * FROM (
+    SELECT nullif(trim(wso_security_id), '') AS k, upper(trim(security_type)) AS st,
+           nullif(trim(bank_loan_id), '') AS loan, nullif(trim(cusip), '') AS cu,
+           nullif(trim(isin), '') AS isn, nullif(trim(ticker), '') AS tk, _record_id, _ingested_at
+    FROM market_raw WHERE _record_type = 'security')
+  QUALIFY row_number() OVER (PARTITION BY k ORDER BY _ingested_at DESC, _record_id DESC) = 1
+      AND k IN (SELECT k FROM msec)),
+t1 AS (SELECT loan AS v, arg_min(struct_pack(loan := loan, cu := cu), k) AS b FROM m_attr
+       WHERE loan IS NOT NULL GROUP BY loan),
+t2 AS (SELECT cu AS v, arg_min(struct_pack(loan := loan, cu := cu), k) AS b FROM m_attr
+       WHERE cu IS NOT NULL GROUP BY cu),
+t3 AS (SELECT isn AS v, arg_min(struct_pack(loan := loan, cu := cu), k) AS b FROM m_attr
+       WHERE isn IS NOT NULL GROUP BY isn),
+t4 AS (SELECT tk AS v, st AS v2, arg_min(struct_pack(loan := loan, cu := cu), k) AS b
+       FROM m_attr WHERE tk IS NOT NULL AND st IS NOT NULL GROUP BY tk, st),
+sec_d AS (
+  SELECT s.k, s.st, s.grp, s.nm, s.t, s.a,
+         coalesce(s.loan, coalesce(t1.b, t2.b, t3.b, t4.b).loan) AS loan,
+         coalesce(s.cu, coalesce(t1.b, t2.b, t3.b, t4.b).cu) AS cu
+  FROM sec_attr s
+  LEFT JOIN t1 ON t1.v = s.loan LEFT JOIN t2 ON t2.v = s.cu LEFT JOIN t3 ON t3.v = s.isn
+  LEFT JOIN t4 ON t4.v = s.tk AND t4.v2 = s.st
+  WHERE s.k IN (SELECT k FROM sec_dim))
+SELECT pf.position_fact_key, pf.as_of_date, pf.position_type, pf.transaction_type,
+       pf.transaction_amount_usd, pf.transaction_amount_local, pf.transaction_amount_portfolio,
+       p.nm AS portfolio_name, p.ek AS portfolio_enterprise_key, f.nm AS portfolio_group_name,
+       fa.vintage AS vintage_year, e.nm AS entity_name, e.typ AS entity_type,
+       s.st AS security_type, s.grp AS security_group, s.nm AS security_name,
+       s.loan AS bank_loan_id, s.cu AS cusip, a.nm AS asset_name, a.typ AS asset_type,
+       t.nm AS investment_team_name
+FROM pf
+JOIN port_d p ON p.sk = pf.portfolio_key
+JOIN fund_d f ON f.ek = p.fund_ek
+JOIN fund_attr fa ON fa.ek = f.ek
+JOIN ent_d e ON e.sk = pf.entity_key
+JOIN sk_ ON sk_.sk = pf.security_key
+JOIN sec_d s ON s.k = sk_.ek
+JOIN asset_d a ON a.ek = s.a
+JOIN team_d t ON t.ek = s.t
+"""
