@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,7 @@ class Encoder:
         if first + len(parts) > len(self.counts):
             size = 2 * (first + len(parts))
             self.starts, self.counts = np.resize(self.starts, size), np.resize(self.counts, size)
-        self.flat[self.used:end] = np.concatenate([np.asarray(e, self.width) for e in encoded])
+        self.flat[self.used:end] = np.fromiter(chain.from_iterable(encoded), self.width, end - self.used)
         self.counts[first:first + len(parts)] = counts
         self.starts[first:first + len(parts)] = self.used + np.cumsum(counts) - counts
         self.codes.update(zip(parts, range(first, first + len(parts))))
@@ -85,9 +86,11 @@ class Encoder:
         if len(self.codes) > KEPT_WORDS:
             self._forget()
         codes = list(map(self.codes.get, parts))
-        if None in codes:
-            self._learn([p for p in dict.fromkeys(parts) if p not in self.codes])
-            codes = list(map(self.codes.get, parts))
+        new = [i for i, code in enumerate(codes) if code is None]
+        if new:
+            self._learn(list(dict.fromkeys(parts[i] for i in new)))
+            for i in new:
+                codes[i] = self.codes[parts[i]]
         at = np.array(codes, np.int64)
         counts = self.counts[at]
         after = np.cumsum(counts)
