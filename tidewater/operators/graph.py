@@ -9,6 +9,7 @@ by the hop limit or by the number of vertices.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -71,8 +72,7 @@ def simple_paths(registry: DataFrame, crosswalk: DataFrame, max_hops: int = 5) -
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame,
-                         materialise: Callable[[DataFrame, int], DataFrame],
-                         max_rounds: int = 1000) -> DataFrame:
+                         materialise: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Smallest vertex id of each vertex's undirected component, by label propagation.
 
     Each round every vertex takes the smallest label among itself and its
@@ -84,7 +84,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                                             F.col("from_key_id").alias("b")))
                   .filter(F.col("a") != F.col("b")).distinct())
     labels = materialise(vertices.select("key_id", F.col("key_id").alias("label")), 0)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offers = (undirected.join(labels.withColumnRenamed("key_id", "b"), "b")
                   .groupBy(F.col("a").alias("key_id")).agg(F.min("label").alias("offer")))
         updated = (labels.join(offers, "key_id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import runlog
 from tidewater.plans.store import Warehouse
-from tidewater.sources.raw import read_table
+from tidewater.sources.raw import data_version, read_table
 
 DEFAULT_NOW = "2026-01-01 00:00:00"
 
@@ -28,7 +28,7 @@ def stale_runs(spark: SparkSession, raw_dir: str, now: str = DEFAULT_NOW,
     The updated log is written as a new table and returned from storage.
     """
     cleaned = runlog.close_stale_runs(run_log(spark, raw_dir), now, minutes)
-    wh = Warehouse.for_run(spark, "stale_runs", raw_dir, now, minutes)
+    wh = Warehouse.for_run(spark, "stale_runs", data_version(spark, raw_dir), now, minutes)
     if not wh.has_table("audit/etl_run_log"):
         return wh.write(cleaned, "audit/etl_run_log")
     return wh.read("audit/etl_run_log")
@@ -42,15 +42,21 @@ def run_duration_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
 def log_executions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Execution-log rows for runs with a known pipeline code, appended to the log.
 
+    Runs already in the log are not added again, except one that was still open
+    and has finished since; the log's newest row of each run is returned.
     Runs with an unknown pipeline code are kept apart as rejects
     (``log_execution_rejects``).
     """
     logged, _ = runlog.execution_log(run_log(spark, raw_dir),
                                      read_table(spark, raw_dir, "pipelines"))
-    wh = Warehouse.for_run(spark, "execution_log", raw_dir)
-    if not wh.has_table("meta/pipeline_execution_log"):
-        return wh.write(logged, "meta/pipeline_execution_log", append=True)
-    return wh.read("meta/pipeline_execution_log")
+    wh, name = Warehouse.for_run(spark, "execution_log", raw_dir), "meta/pipeline_execution_log"
+    if wh.has_table(name):
+        logged = logged.join(wh.read(name), ["execution_id", "status"], "left_anti").select(*logged.columns)
+    log = logged if not wh.has_table(name) and logged.isEmpty() else (
+        wh.write(logged, name, append=True) if not logged.isEmpty() else wh.read(name))
+    finished = log.filter("status != 'RUNNING'").select("execution_id")
+    return log.filter("status != 'RUNNING'").union(
+        log.filter("status = 'RUNNING'").join(finished, "execution_id", "left_anti").select(*log.columns))
 
 
 def log_execution_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tidewater.functions.clean import translate_key
 from tidewater.operators import graph
 from tidewater.operators.keys import number_new_keys
 from tidewater.plans.store import Warehouse
-from tidewater.sources.raw import read_table
+from tidewater.sources.raw import data_version, read_table
 
 
 def best_key_per_name(registry: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -171,7 +171,7 @@ def crosswalk_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Connected families of registry keys through active crosswalk edges."""
     registry = read_table(spark, raw_dir, "key_registry")
     edges = graph.active_edges(read_table(spark, raw_dir, "key_crosswalk"), registry)
-    wh = Warehouse.for_run(spark, "crosswalk_components", raw_dir)
+    wh = Warehouse.for_run(spark, "crosswalk_components", data_version(spark, raw_dir))
     if wh.has_table("components"):
         return wh.read("components")
     labels = graph.connected_components(
@@ -184,7 +184,7 @@ def crosswalk_cycles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Directed cycles of the active crosswalk graph."""
     registry = read_table(spark, raw_dir, "key_registry")
     edges = graph.active_edges(read_table(spark, raw_dir, "key_crosswalk"), registry)
-    wh = Warehouse.for_run(spark, "crosswalk_cycles", raw_dir)
+    wh = Warehouse.for_run(spark, "crosswalk_cycles", data_version(spark, raw_dir))
     if wh.has_table("cycles"):
         return wh.read("cycles")
     vertices = registry.select("key_id").distinct().count()

@@ -113,6 +113,7 @@ DEPENDS = {
 }
 
 POSITION_GRAIN = ["portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type"]
+MONTH = "as_of_month"
 AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transaction_amount_usd"]
 
 
@@ -141,14 +142,16 @@ class GoldRun:
     """The gold tables built from one silver run."""
 
     def __init__(self, silver: SilverRun, now: str = DEFAULT_NOW, actor: str = "loader",
-                 previous: "GoldRun | None" = None, label: str = "gold"):
+                 previous: "GoldRun | None" = None, label: str = "gold",
+                 root: str | None = None, facts: str | None = None):
         self.silver = silver
         self.spark = silver.spark
         self.now = now
         self.actor = actor
         self.previous = previous
-        self.wh = Warehouse.for_run(self.spark, label, silver.wh.root, now, actor,
-                                    previous.wh.root if previous else None)
+        self.facts = facts        # a folder to which all loads add their transactions, by month
+        self.wh = Warehouse(self.spark, root) if root else Warehouse.for_run(
+            self.spark, label, silver.wh.root, now, actor, previous.wh.root if previous else None)
 
     def table(self, step: str) -> DataFrame:
         self.ensure(step)
@@ -169,7 +172,7 @@ class GoldRun:
             try:
                 metrics = self._load(step)
             except Exception as exc:
-                self.wh.log_event(run_id, "FINISH", info, "FAILED", error=str(exc)[:4000])
+                self.wh.log_event(run_id, "FINISH", info, "FAILED", error=str(exc))
                 raise
             metrics = {"target_table": GOLD_TABLES[step], **metrics}
             self.wh.log_event(run_id, "FINISH", info, "SUCCESS", metrics)
@@ -267,17 +270,35 @@ class GoldRun:
             F.col("transaction_type").alias("source_system_transaction_type"),
             *AMOUNTS, "base_fx_rate", "quantity", "order_id", "order_date", "order_status",
             ts(self.now).alias("created_date"), F.lit(self.actor).alias("created_by"))
+        if self.facts:
+            return {**self._add_transactions(incoming), "rows_unresolved": unresolved}
         merged = append_new(self._previous("position_transactions_fact"), incoming,
                             ["position_transaction_fact_key"])
         metrics = self._write_merge(merged, "position_transactions_fact")
         metrics["rows_unresolved"] = unresolved
         return metrics
 
+    def _add_transactions(self, incoming: DataFrame) -> dict:
+        """Write only transactions whose id is not yet in the fact, partitioned by month."""
+        name, total = "position_transactions_fact", 0
+        if self.previous:
+            total = self.previous.ensure(name)["rows_total"]
+            incoming = incoming.join(self.previous.table(name).select("position_transaction_fact_key"),
+                                     "position_transaction_fact_key", "left_anti")
+        obs = Observation(f"fact_{uuid.uuid4().hex[:6]}")
+        self.wh.grow(by_month(incoming).observe(obs, F.count(F.lit(1)).alias("n")), f"gold/{name}",
+                     f"{self.facts}/{name}", MONTH, self.previous.wh if self.previous else None)
+        return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_total": total + obs.get["n"]}
+
     def _position_fact(self) -> dict:
         fact = self.table("position_transactions_fact")
         rebuilt = position_rows(fact)
         obs = Observation(f"pos_{uuid.uuid4().hex[:6]}")
-        self.wh.write(rebuilt.observe(obs, F.count(F.lit(1)).alias("n")), "gold/position_fact")
+        rebuilt = rebuilt.observe(obs, F.count(F.lit(1)).alias("n"))
+        if self.facts:
+            self.wh.write(by_month(rebuilt), "gold/position_fact", partition_by=[MONTH])
+        else:
+            self.wh.write(rebuilt, "gold/position_fact")
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
                 "rows_total": obs.get["n"]}
 
@@ -293,6 +314,11 @@ class GoldRun:
                 "rows_total": obs.get["n"], "allocation_warnings": off}
 
 
+def by_month(fact: DataFrame) -> DataFrame:
+    """Add the month of ``as_of_date``, by which large facts are partitioned."""
+    return fact.withColumn(MONTH, F.date_format("as_of_date", "yyyy-MM"))
+
+
 def position_key(*cols) -> F.Column:
     """Identifier of a position grain, stable across rebuilds."""
     return row_hash(*cols)

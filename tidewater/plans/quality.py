@@ -103,9 +103,11 @@ def extended_rule_checks(step: str, as_of: str, known: dict[str, Column]) -> lis
     asof = F.lit(as_of).cast("date")
     spec = specs.SPECS[step]()
     checks = []
-    if step in EK_PREFIX:
-        checks.append(("VALID_EK_FORMAT", "FAIL",
-                       _c(spec.keys[0]).rlike(f"^{EK_PREFIX[step]}-[0-9]+$")))
+    keys = {f"{name}_enterprise_key": prefix for name, prefix in EK_PREFIX.items()
+            if name == step or step.endswith("_ownership")}
+    if keys := {k: p for k, p in keys.items() if k in spec.keys}:      # stakes have two
+        checks.append(("VALID_EK_FORMAT", "FAIL", reduce(lambda a, b: a & b, [
+            _c(key).rlike(f"^{prefix}-[0-9]+\\z") for key, prefix in keys.items()])))
     checks += [("NO_DUPLICATE_EK", "FAIL", ~_c("_dup")),
                ("ROW_HASH_NOT_NULL", "FAIL", _c("_row_hash").isNotNull()),
                ("SOURCE_SYSTEM_VALID", "FAIL", _c("_source_system_id").between(1, 6))]

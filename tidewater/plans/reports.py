@@ -268,7 +268,8 @@ def look_through_asset_exposure(spark: SparkSession, raw_dir: str, as_of: str =
     return (paths.join(assets, "asset_enterprise_key", "left")
             .select("portfolio_enterprise_key", "asset_enterprise_key", "entity_paths",
                     "effective_fraction",
-                    F.round(F.col("effective_fraction") * F.col("last_valuation_amount"), 2)
+                    F.round(F.col("effective_fraction").cast("decimal(19,8)")
+                            * F.col("last_valuation_amount"), 2)       # keeps all decimals until here
                     .cast("decimal(38,2)").alias("look_through_value"),
                     F.col("last_valuation_currency").alias("valuation_currency")))
 
@@ -300,7 +301,7 @@ def ownership_as_of(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ load reporting
-KIND_NAMES = {"ws_online_security": "market_security", "ws_online_pricing": "pricing",
+KIND_NAMES = {"ws_online_security": "market security", "ws_online_pricing": "pricing",
               "position_transaction": "transaction"}
 
 

@@ -9,7 +9,6 @@ dependency order, writing each table once under the run's state folder.
 
 from __future__ import annotations
 
-import os
 import uuid
 from functools import reduce
 
@@ -20,14 +19,14 @@ from pyspark.sql import functions as F
 from tidewater.functions.hashing import row_hash
 from tidewater.operators.dedup import dedup_latest
 from tidewater.operators.match import IDENTIFIERS, cascade_match
-from tidewater.operators.merge import INSERT, UNCHANGED, UPDATE, IGNORED, merge_on_hash
+from tidewater.operators.merge import INSERT, UNCHANGED, UPDATE, IGNORED, merge_newer, merge_on_hash
 from tidewater.operators.rules import (
     QUARANTINE_COLUMNS, Rule, failed_rules, merge_quarantine, quarantine_rows,
 )
 from tidewater.plans import silver_specs as specs
 from tidewater.plans.store import Warehouse, run_in_waves, step_lock
 from tidewater.session import broadcast_if_small
-from tidewater.sources.raw import read_table
+from tidewater.sources.raw import RAW_FEEDS, data_version, read_table
 
 DEFAULT_NOW = "2026-01-01 00:00:00"
 MATCH_COLUMNS = ["_wso_match_status", "_wso_match_key", "_wso_match_confidence"]
@@ -118,22 +117,27 @@ class SilverRun:
 
     ``previous`` is the state the run merges into (None: empty state).
     ``ingested_before`` restricts the raw rows to those landed earlier.
+    ``batches`` restricts them to the given batch ids. ``root`` places the run
+    in a folder of its own instead of one named by its inputs; its merges then
+    keep track of when each key was last seen and ignore older versions.
     Tables are built on demand in dependency order and written once; a run
-    with the same inputs, parameters and code reuses them.
+    with the same inputs and parameters reuses them.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, now: str = DEFAULT_NOW,
                  ingested_before: str | None = None, previous: "SilverRun | None" = None,
-                 label: str = "silver", parents_from: "SilverRun | None" = None):
+                 label: str = "silver", parents_from: "SilverRun | None" = None,
+                 batches: list[str] | None = None, root: str | None = None):
         self.spark = spark
         self.raw_root = raw_root.rstrip("/")
         self.now = now
         self.ingested_before = ingested_before
         self.previous = previous
         self.parents_from = parents_from
-        self.wh = Warehouse.for_run(
-            spark, label, os.path.abspath(self.raw_root) if "://" not in self.raw_root
-            else self.raw_root, now, ingested_before,
+        self.batches = batches
+        self.tracks_age = root is not None
+        self.wh = Warehouse(spark, root) if root else Warehouse.for_run(
+            spark, label, data_version(spark, self.raw_root, RAW_FEEDS), now, ingested_before,
             previous.wh.root if previous else None,
             parents_from.wh.root if parents_from else None)
 
@@ -141,6 +145,8 @@ class SilverRun:
         df = read_table(self.spark, self.raw_root, feed)
         if self.ingested_before:
             df = df.filter(F.col("_ingested_at") < ts(self.ingested_before))
+        if self.batches is not None:
+            df = df.filter(F.col("_batch_id").isin(self.batches))
         return df
 
     # ------------------------------------------------------------------ steps
@@ -184,7 +190,7 @@ class SilverRun:
         try:
             metrics = self._conform(spec)
         except Exception as exc:
-            self.wh.log_event(run_id, "FINISH", info, "FAILED", error=str(exc)[:4000])
+            self.wh.log_event(run_id, "FINISH", info, "FAILED", error=str(exc))
             raise
         self.wh.log_event(run_id, "FINISH", info, "SUCCESS", metrics)
         self.wh.mark_done(step, metrics)
@@ -200,7 +206,11 @@ class SilverRun:
         try:
             new_rows = silver_rows(spec, staged, parents, self.now)
             target = self._previous(f"silver/{spec.step}")
-            merged = merge_on_hash(target, new_rows, spec.keys)
+            if self.tracks_age:
+                merged = merge_newer(target, new_rows.withColumn(
+                    "_last_seen_at", F.col("_source_modified_at")), spec.keys)
+            else:
+                merged = merge_on_hash(target, new_rows, spec.keys)
             merge_obs = Observation(f"merge_{spec.step}_{uuid.uuid4().hex[:6]}")
             merged = merged.observe(
                 merge_obs, *[F.count_if(F.col("_action") == a).alias(a)

@@ -21,7 +21,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.session import CODE_FINGERPRINT, state_root
+from tidewater.session import state_root
+
+# Raised when stored tables change their meaning, so that older ones are not reused.
+LAYOUT = 1
 
 _LOCK = threading.RLock()
 
@@ -39,11 +42,12 @@ class Warehouse:
     def for_run(cls, spark: SparkSession, *identity: object) -> "Warehouse":
         """The state folder of a run identified by its inputs and parameters.
 
-        The same inputs, parameters and code give the same folder, so finished
-        steps are reused and an interrupted run resumes where it stopped.
+        Inputs are named by ``sources.raw.data_version``, so new or changed files
+        give a new folder. The same inputs and parameters give the same one:
+        finished steps are reused and an interrupted run resumes where it stopped.
         """
         digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
-        return cls(spark, f"{state_root(spark)}/tidewater/{CODE_FINGERPRINT}/{digest}")
+        return cls(spark, f"{state_root(spark)}/tidewater/v{LAYOUT}/{digest}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -126,8 +130,29 @@ class Warehouse:
         self._frames.pop(name, None)
         return self.read(name, schema=df.schema if not partition_by else None)
 
+    def grow(self, df: DataFrame, name: str, base: str, partition_by: str,
+             earlier: "Warehouse | None" = None) -> DataFrame:
+        """Add rows to a table that earlier loads wrote below the same ``base`` folder.
+
+        Only the new rows are written. The table of ``earlier`` stays as it was.
+        """
+        before = earlier._commits(name, "_grown-") if earlier else []
+        paths = earlier.get_json(f"{name}/{before[-1]}")["paths"] if before else []
+        vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{base}/load={vid}"
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        self.put_json(f"{name}/_grown-{vid}.json", {"base": base, "paths": [*paths, path]})
+        self._frames.pop(name, None)
+        return self.read(name)
+
     def read(self, name: str, schema=None) -> DataFrame:
         if name not in self._frames:
+            grown = self._commits(name, "_grown-")
+            if grown:                                      # a table that several loads have added to
+                table = self.get_json(f"{name}/{grown[-1]}")
+                self._frames[name] = (self.spark.read.option("basePath", table["base"])
+                                      .parquet(*table["paths"]).drop("load"))
+                return self._frames[name]
             parts = [self.get_json(f"{name}/{c}")["path"] for c in self._commits(name, "_part-")]
             current = self.current_path(name)
             paths = ([current] if current else []) + parts

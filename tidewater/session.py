@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import SparkSession
 
 # SQL settings the library relies on: UTC wall clocks, ANSI casts (so a bad
@@ -52,22 +49,6 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _code_fingerprint() -> str:
-    """Digest of the package sources, so state written by other code is not reused."""
-    digest = hashlib.sha256()
-    base = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(name.encode())
-                    digest.update(handle.read())
-    return digest.hexdigest()[:12]
-
-
-CODE_FINGERPRINT = _code_fingerprint()
-
-
 # Largest table (in rows) the jobs broadcast to every executor. Key-only
 # parent tables of this many rows stay well under a gigabyte; larger ones are
 # joined with a shuffle instead.

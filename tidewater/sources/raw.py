@@ -6,6 +6,8 @@ id such as ``001`` stays text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
@@ -102,6 +104,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def data_version(spark: SparkSession, root: str, names: list[str] | None = None) -> str:
+    """A digest of the files that a data folder's tables consist of.
+
+    It changes when files are added, removed or rewritten: it covers their
+    paths, their total size and the time at which each table last changed.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    digest = hashlib.sha256(root.encode())
+    for name in names or sorted(SCHEMAS):
+        path = hadoop.Path(table_path(root, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = sorted(read_table(spark, root, name).inputFiles())
+            state = (files, fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime())
+            digest.update(repr((name, state)).encode())
+    return digest.hexdigest()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a raw, log or catalog table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
