@@ -287,7 +287,7 @@ class GoldRun:
                                      "position_transaction_fact_key", "left_anti")
         obs = Observation(f"fact_{uuid.uuid4().hex[:6]}")
         self.wh.grow(by_month(incoming).observe(obs, F.count(F.lit(1)).alias("n")), f"gold/{name}",
-                     f"{self.facts}/{name}", MONTH, self.previous.wh if self.previous else None)
+                     f"{self.facts}/{name}", [MONTH], self.previous.wh if self.previous else None)
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_total": total + obs.get["n"]}
 
     def _position_fact(self) -> dict:

@@ -20,6 +20,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewater.session import state_root
 
@@ -115,7 +116,7 @@ class Warehouse:
         return self.get_json(f"{name}/{commits[-1]}")["path"]
 
     def has_table(self, name: str) -> bool:
-        return bool(self._commits(name, "_commit-") or self._commits(name, "_part-"))
+        return any(self._commits(name, kind) for kind in ("_commit-", "_part-", "_grown-"))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               append: bool = False) -> DataFrame:
@@ -130,7 +131,7 @@ class Warehouse:
         self._frames.pop(name, None)
         return self.read(name, schema=df.schema if not partition_by else None)
 
-    def grow(self, df: DataFrame, name: str, base: str, partition_by: str,
+    def grow(self, df: DataFrame, name: str, base: str, partition_by: list[str],
              earlier: "Warehouse | None" = None) -> DataFrame:
         """Add rows to a table that earlier loads wrote below the same ``base`` folder.
 
@@ -140,8 +141,9 @@ class Warehouse:
         paths = earlier.get_json(f"{name}/{before[-1]}")["paths"] if before else []
         vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/load={vid}"
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-        self.put_json(f"{name}/_grown-{vid}.json", {"base": base, "paths": [*paths, path]})
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        self.put_json(f"{name}/_grown-{vid}.json", {"base": base, "paths": [*paths, path],
+                                                   "schema": df.schema.jsonValue()})
         self._frames.pop(name, None)
         return self.read(name)
 
@@ -150,7 +152,8 @@ class Warehouse:
             grown = self._commits(name, "_grown-")
             if grown:                                      # a table that several loads have added to
                 table = self.get_json(f"{name}/{grown[-1]}")
-                self._frames[name] = (self.spark.read.option("basePath", table["base"])
+                self._frames[name] = (self.spark.read.schema(StructType.fromJson(table["schema"]))
+                                      .option("basePath", table["base"])
                                       .parquet(*table["paths"]).drop("load"))
                 return self._frames[name]
             parts = [self.get_json(f"{name}/{c}")["path"] for c in self._commits(name, "_part-")]

@@ -1,11 +1,11 @@
 """Landing raw feed files into a raw table.
 
-Files are JSON lines under Hive-style folders, one folder per batch and one
-per source file: ``<root>/_batch_id=<batch>/_source_file=<file>/*.json``.
+Files hold JSON lines, in one folder per batch: ``<root>/_batch_id=<batch>/<file>``.
 They are read with a declared all-text schema, so values land exactly as
-delivered, and appended to the raw table partitioned by batch. Batches that
-are already in the table are skipped, and lines that are not valid JSON are
-counted per file instead of being dropped silently.
+delivered, and appended to the raw table partitioned by batch, and by record
+type where a feed has several. A landing becomes visible as a whole: all its
+lines, malformed ones included, are one write with one commit. Batches already
+landed are skipped, also those in which every line was malformed.
 """
 
 from __future__ import annotations
@@ -26,38 +26,36 @@ def business_columns(feed: str) -> list[str]:
 
 def read_feed_files(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """Feed files as text columns plus batch, source file and the corrupt-line marker."""
-    fields = [StructField(c, StringType()) for c in business_columns(feed)]
-    fields += [StructField(CORRUPT, StringType()), StructField("_batch_id", StringType()),
-               StructField("_source_file", StringType())]
-    return (spark.read.schema(StructType(fields)).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT).json(source_dir))
-
-
-def land_feed(spark: SparkSession, source_dir: str, feed: str, now: str, wh: Warehouse,
-              table: str | None = None) -> dict:
-    """Append the files' new batches to the raw table; returns landed and malformed counts."""
-    table = table or f"raw/{feed}"
-    files = read_feed_files(spark, source_dir, feed).cache()
-    try:
-        if wh.exists(f"{table}/_SUCCESS"):
-            landed = spark.read.parquet(wh.path(table)).select("_batch_id").distinct()
-            files = files.join(landed, "_batch_id", "left_anti")
-        good = files.filter(F.col(CORRUPT).isNull())
-        record_id = F.sha2(F.concat_ws("|", F.lit(feed), "_batch_id", "_source_file",
-                                       F.monotonically_increasing_id().cast("string")), 256)
-        rows = good.select(record_id.alias("_record_id"), "_batch_id",
-                           F.lit(now).cast("timestamp_ntz").alias("_ingested_at"),
-                           "_source_file", *business_columns(feed))
-        rows.write.mode("append").partitionBy("_batch_id").parquet(wh.path(table))
-        malformed = (files.filter(F.col(CORRUPT).isNotNull())
-                     .groupBy("_batch_id", "_source_file").agg(F.count(F.lit(1)).alias("malformed_lines")))
-        malformed.write.mode("append").parquet(wh.path(f"{table}_malformed"))
-    finally:
-        files.unpersist()
-    return {"table": table}
-
-
-def landed_table(spark: SparkSession, wh: Warehouse, feed: str, table: str | None = None) -> DataFrame:
-    table = table or f"raw/{feed}"
-    df = spark.read.parquet(wh.path(table))
-    return df.select(*[c for c in SCHEMAS[feed].fieldNames() if c in df.columns])
+    fields = [StructField(c, StringType()) for c in [*business_columns(feed), CORRUPT, "_batch_id"]]
+    files = (spark.read.schema(StructType(fields)).option("mode", "PERMISSIVE")
+             .option("columnNameOfCorruptRecord", CORRUPT).json(source_dir))
+    return files.withColumn("_source_file", F.col("_metadata.file_name"))
+
+
+def land_feed(spark: SparkSession, source_dir: str, feed: str, now: str, wh: Warehouse) -> int:
+    """Append the files' new batches to the raw table; returns the number of new batches."""
+    name, files = f"raw/{feed}", read_feed_files(spark, source_dir, feed)
+    batches = {r[0] for r in files.select("_batch_id").distinct().collect()}
+    if wh.has_table(name):
+        batches -= {r[0] for r in wh.read(name).select("_batch_id").distinct().collect()}
+    if not batches:
+        return 0
+    record_id = F.sha2(F.concat_ws("|", F.lit(feed), "_batch_id", "_source_file",
+                                   F.monotonically_increasing_id().cast("string")), 256)
+    rows = files.filter(F.col("_batch_id").isin(sorted(batches))).select(
+        record_id.alias("_record_id"), "_batch_id", F.lit(now).cast("timestamp_ntz").alias("_ingested_at"),
+        "_source_file", *business_columns(feed), CORRUPT)
+    parts = ["_batch_id", *(["_record_type"] if "_record_type" in rows.columns else [])]
+    wh.grow(rows, name, wh.path(f"{name}-files"), parts, wh)
+    return len(batches)
+
+
+def landed_table(wh: Warehouse, feed: str) -> DataFrame:
+    """The raw table: all well-formed lines of landed batches."""
+    return wh.read(f"raw/{feed}").filter(F.col(CORRUPT).isNull()).select(*SCHEMAS[feed].fieldNames())
+
+
+def malformed_lines(wh: Warehouse, feed: str) -> DataFrame:
+    """How many lines of each landed file are not valid JSON objects."""
+    return (wh.read(f"raw/{feed}").filter(F.col(CORRUPT).isNotNull())
+            .groupBy("_batch_id", "_source_file").agg(F.count(F.lit(1)).alias("malformed_lines")))
