@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import attempt_name, new_folder, open_folder
 
 NO_ID = -(1 << 63)   # stands for a NULL document id in index files
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 700_000          # about 150 MB in each Python worker
 
 # White space, letters and digits up to U+024F, and ASCII punctuation.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
