@@ -18,19 +18,19 @@ def test_delete_and_lookups(spark):
         [("dash", '["gold.position_fact","gold.asset_dimension"]', "P2", True),
          ("risk", '["gold.position_fact_archive"]', "P0", True),
          ("old", '["gold.position_fact"]', "P1", False)],
-        "consumer_name string, consumed_tables string, criticality string, is_active boolean")
+        "consumer_name string, consuming_tables string, criticality string, is_active boolean")
     req = spark.createDataFrame([("gold.position_fact",)], "table_name string")
-    assert [r.consumer_name for r in catalog.consumers_for_tables(consumers, req).collect()] == ["dash"]
-    got = catalog.consumers_for_tables(consumers, req, include_inactive=True).collect()
+    assert [r.consumer_name for r in catalog.consumers_reading(consumers, req).collect()] == ["dash"]
+    got = catalog.consumers_reading(consumers, req, include_inactive=True).collect()
     assert [r.consumer_name for r in got] == ["dash", "old"]       # P2 sorts before P1 as text
 
     policies = spark.createDataFrame(
         [("txn_raw", "BRONZE", 365, True), ("txn_raw", "SILVER", None, True),
          ("asset_raw", "BRONZE", 30, False)],
-        "table_name string, layer string, archive_after_days int, is_active boolean")
+        "target_table string, layer string, archive_after_days int, is_active boolean")
     asks = spark.createDataFrame([("txn_raw", "BRONZE"), ("asset_raw", "BRONZE")],
-                                 "table_name string, layer string")
-    assert [r.archive_after_days for r in catalog.retention_for_tables(policies, asks).collect()] == [365]
+                                 "target_table string, layer string")
+    assert [r.archive_after_days for r in catalog.active_policies(policies, asks).collect()] == [365]
 
     filters = spark.createDataFrame([(1, "GROUP", "Credit")],
                                     "filter_id bigint, filter_type string, filter_value string")

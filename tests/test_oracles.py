@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.oracle import compare, duck
-from tidewater.plans import audit, catalog, jobs, reports
+from tidewater.plans import audit, catalog, jobs, lineage, reports
 
 CASES = [
     ("run_log", audit.run_log, audit.RUN_LOG_SQL),
@@ -48,6 +48,7 @@ CASES = [
      reports.MONTHLY_PORTFOLIO_FLOWS_SQL),
     ("committed_capital_by_team", reports.committed_capital_by_team,
      reports.COMMITTED_CAPITAL_BY_TEAM_SQL),
+    ("failed_load_impact", lineage.failed_load_impact, lineage.FAILED_LOAD_IMPACT_SQL),
 ]
 
 

@@ -121,3 +121,18 @@ def test_unresolved_rows_match_load_counts(spark, raw):
         counts[r[0]] = r[1]
     for r in jobs.run_all_gold(spark, raw).collect():
         assert counts.get(r.target_table, 0) == r.rows_unresolved, r.target_table
+
+
+def test_full_load_logs_its_steps(spark, data_dir):
+    raw = os.path.join(data_dir, "sf0.001")
+    log = {r.target_table: r for r in jobs.full_load_run_log(spark, raw).collect()}
+    silver = {r.target_table: r for r in jobs.run_all_silver(spark, raw).collect()}
+    assert len(log) == 22 and {r.status for r in log.values()} == {"SUCCESS"}
+    for name, r in silver.items():
+        assert (log[name].rows_read, log[name].rows_inserted, log[name].rows_quarantined) == (
+            r.rows_read, r.rows_inserted, r.rule_failures)
+    for name in ("portfolio_dimension", "security_dimension", "position_transactions_fact"):
+        source = {"position_transactions_fact": "position_transaction"}.get(name, name.removesuffix("_dimension"))
+        assert log[f"gold.{name}"].rows_read == silver[f"silver.{source}"].rows_inserted
+        assert log[f"gold.{name}"].start_time >= log[f"silver.{source}"].end_time
+    assert log["gold.position_team_bridge"].start_time >= log["gold.position_fact"].end_time

@@ -71,6 +71,25 @@ def simple_paths(registry: DataFrame, crosswalk: DataFrame, max_hops: int = 5) -
                     F.size("path_crosswalk_ids").alias("hop_count")))
 
 
+def reachable(starts: DataFrame, edges: DataFrame,
+              materialise: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Every vertex reachable from each start, itself included, over any number of edges.
+
+    ``starts`` has one column ``start``; ``edges`` has ``source`` and ``target``.
+    Each round follows the edges out of the newly reached pairs only, so cycles
+    end; rounds stop when nothing new is reached.
+    """
+    found = frontier = materialise(
+        starts.select("start", F.col("start").alias("reached")).distinct(), "reached_0")
+    for step in count(1):
+        onward = (frontier.join(edges, F.col("reached") == F.col("source"))
+                  .select("start", F.col("target").alias("reached")).distinct())
+        frontier = materialise(onward.join(found, ["start", "reached"], "left_anti"), f"reached_{step}")
+        if frontier.isEmpty():
+            return found
+        found = found.unionByName(frontier)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          materialise: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Smallest vertex id of each vertex's undirected component, by label propagation.

@@ -328,22 +328,46 @@ def log_filter_decisions(log: DataFrame | None, decisions: DataFrame,
     return known if log is None else log.unionByName(known.select(*log.columns))
 
 
-def consumers_for_tables(consumers: DataFrame, tables: DataFrame,
-                         include_inactive: bool = False) -> DataFrame:
-    """Consumers whose consumed-table list (a JSON array) contains a requested table.
+def listed_tables(consumers: DataFrame) -> DataFrame:
+    """One row per consumer and different table in its JSON list; other text lists none."""
+    names = F.array_distinct(F.from_json("consuming_tables", "array<string>"))
+    return consumers.withColumn("requested_table", F.explode(names))
+
+
+def consumers_reading(consumers: DataFrame, tables: DataFrame,
+                      include_inactive: bool = False) -> DataFrame:
+    """Consumers whose table list contains a requested table, one row per pair.
 
     Membership is exact; ordered by criticality text descending, then name.
     """
     if not include_inactive:
         consumers = consumers.filter("is_active")
-    listed = consumers.withColumn(
-        "requested_table", F.explode(F.from_json("consumed_tables", "array<string>")))
-    return (listed.join(tables.select(F.col("table_name").alias("requested_table")).distinct(),
-                        "requested_table")
+    return (listed_tables(consumers)
+            .join(tables.select(F.col("table_name").alias("requested_table")).distinct(),
+                  "requested_table")
             .orderBy(F.col("criticality").desc(), "consumer_name"))
 
 
-def retention_for_tables(policies: DataFrame, requests: DataFrame) -> DataFrame:
-    """Active retention policy per requested (table, layer)."""
+def active_policies(policies: DataFrame, requests: DataFrame) -> DataFrame:
+    """Active retention policy per requested (target_table, layer)."""
     return (policies.filter("is_active")
-            .join(requests.select("table_name", "layer").distinct(), ["table_name", "layer"]))
+            .join(requests.select("target_table", "layer").distinct(), ["target_table", "layer"]))
+
+
+def consumers_for_tables(spark: SparkSession, raw_dir: str,
+                         tables=("gold.position_fact", "gold.security_dimension")) -> DataFrame:
+    """Active consumers of the given tables."""
+    requested = spark.createDataFrame([(t,) for t in tables], "table_name string")
+    return (consumers_reading(read_table(spark, raw_dir, "consumers"), requested)
+            .select("requested_table", "consumer_id", "consumer_name", "consumer_type", "owning_team",
+                    "contact", "criticality", "notification_channel"))
+
+
+def retention_for_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The active retention policies of every table that a pipeline step writes."""
+    written = (read_table(spark, raw_dir, "ingestion_pipeline_steps").filter("output_reference is not null")
+               .select(F.col("output_reference").alias("target_table"),
+                       F.upper(F.substring_index("output_reference", ".", 1)).alias("layer")))
+    return (active_policies(read_table(spark, raw_dir, "retention_policies"), written)
+            .select("target_table", "layer", "policy_id", "retention_days", "archive_after_days",
+                    "purge_after_days", "vacuum_strategy", "regulatory_basis", "owner"))

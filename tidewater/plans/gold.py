@@ -118,12 +118,14 @@ AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transact
 
 
 def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame],
-            dim_rows: dict[str, int] | None = None):
-    """Attach parent surrogate keys by left joins; split off and count unresolved rows.
+            dim_rows: dict[str, int] | None = None) -> tuple[DataFrame, int]:
+    """Attach parent surrogate keys by left joins; leave out and count rows with an unresolved one.
 
-    Dimensions whose row count is known and within the broadcast bound are
-    broadcast; larger ones are joined with a shuffle.
+    Dimensions of a known size within the broadcast bound are broadcast; larger
+    ones are joined with a shuffle.
     """
+    if not lookups:
+        return df, 0
     flagged = df
     for col, dim_step, ek, sk in lookups:
         dim = broadcast_if_small(df.sparkSession,
@@ -164,6 +166,7 @@ class GoldRun:
                 return done
             for dep in DEPENDS.get(step, []):
                 self.ensure(dep)
+            rows_read = self._rows_read(step)
             run_id = uuid.uuid4().hex
             info = {"pipeline_code": "GOLD_LOAD", "layer": "GOLD", "table": GOLD_TABLES[step],
                     "operation": "REBUILD" if step in ("position_fact", "position_team_bridge")
@@ -174,7 +177,7 @@ class GoldRun:
             except Exception as exc:
                 self.wh.log_event(run_id, "FINISH", info, "FAILED", error=str(exc))
                 raise
-            metrics = {"target_table": GOLD_TABLES[step], **metrics}
+            metrics = {"target_table": GOLD_TABLES[step], "rows_read": rows_read, **metrics}
             self.wh.log_event(run_id, "FINISH", info, "SUCCESS", metrics)
             self.wh.mark_done(step, metrics)
             return metrics
@@ -182,6 +185,16 @@ class GoldRun:
     def run_all(self) -> list[dict]:
         return run_in_waves(GOLD_STEPS, DEPENDS, self.ensure)
 
+    def _rows_read(self, step: str) -> int:
+        """Rows of the table that a step loads from, which is built first if needed."""
+        if step == "position_fact":
+            return self.ensure("position_transactions_fact")["rows_total"]
+        if step == "position_team_bridge":
+            return self.ensure("position_fact")["rows_total"]
+        source = (DIMENSIONS[step].silver if step in DIMENSIONS
+                  else BRIDGES[step][1] if step in BRIDGES else "position_transaction")
+        return self.silver.ensure(source)["rows_total"]
+
     def _previous(self, step: str) -> DataFrame | None:
         if self.previous is None:
             return None

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.runlog import COUNTERS, fold_runs
 from tidewater.plans import gold as g
 from tidewater.plans import silver_specs as specs
 from tidewater.plans import views
@@ -143,6 +144,20 @@ def run_full_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return table_counts(full_load_tables(spark, raw_dir))
 
 
+def full_load_run_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What a full load logged about its 22 steps: row counts and real times, one row per table.
+
+    A step that was stopped or failed and then ran again shows its last run.
+    """
+    silver, gold = silver_run(spark, raw_dir), gold_run(spark, raw_dir)
+    silver.run_all()
+    gold.run_all()
+    runs = fold_runs(silver.wh.run_events().unionByName(gold.wh.run_events()))
+    columns = ["target_layer", "operation", "status", *COUNTERS, "start_time", "end_time"]
+    return (runs.groupBy("target_table").agg(F.max_by(F.struct(*columns), "start_time").alias("_last"))
+            .select("target_table", "_last.*"))
+
+
 # -------------------------------------------------------------------- views
 AS_OF = views.DEFAULT_AS_OF
 
@@ -213,7 +228,7 @@ def lazy_silver(spark: SparkSession, raw_dir: str, now: str = "2026-01-01 00:00:
         if step not in built:
             spec = specs.SPECS[step]()
             parents = {p.step: get(p.step) for p in spec.parents}
-            staged = stage(spec, read_table(spark, raw_dir, spec.feed), parents)
+            staged = stage(spec, read_table(spark, raw_dir, spec.feed), parents, payload=False)
             if step == "security" and not match_securities:
                 built[step] = finalize(spec, staged.filter(F.size("_failed") == 0), now)
             else:
@@ -230,8 +245,8 @@ def team_usd_flow_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     Transactions, securities, teams, funds, portfolios, entities and assets
     are conformed in the same plan; enterprise keys stand in for surrogate
     keys. A transaction counts when its portfolio, entity and security are
-    loaded and the security's team, entity and asset are loaded, as the gold
-    loads require.
+    loaded, the first two of which its own validation checks, and the security's
+    team, entity and asset are loaded, as the gold loads require.
     """
     get = lazy_silver(spark, raw_dir, match_securities=False)["get"]
     teams = get("investment_team").select(
@@ -244,10 +259,7 @@ def team_usd_flow_from_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
                  F.col("asset_enterprise_key") == F.col("_a"))
            .select(F.col("security_enterprise_key").alias("security_key"), "team_ek"))
     txn = (get("position_transaction")
-           .join(get("portfolio").select(F.col("portfolio_enterprise_key").alias("portfolio_key")),
-                 F.col("portfolio_enterprise_key") == F.col("portfolio_key"))
-           .join(get("entity").select(F.col("entity_enterprise_key").alias("entity_key")),
-                 F.col("entity_enterprise_key") == F.col("entity_key"))
+           .withColumnsRenamed({"portfolio_enterprise_key": "portfolio_key", "entity_enterprise_key": "entity_key"})
            .join(sec, F.col("security_enterprise_key") == F.col("security_key")))
     positions = (txn.groupBy(*g.POSITION_GRAIN, "team_ek")
                  .agg(F.sum("transaction_amount_usd").cast("decimal(18,4)").alias("transaction_amount_usd"))

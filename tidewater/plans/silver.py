@@ -46,14 +46,14 @@ def all_rules(spec: specs.ConformSpec) -> list[Rule]:
     return rules
 
 
-def clean(spec: specs.ConformSpec, raw: DataFrame) -> DataFrame:
-    """Typed columns of one record kind, with landing columns and raw values kept."""
+def clean(spec: specs.ConformSpec, raw: DataFrame, payload: bool = True) -> DataFrame:
+    """Typed columns of one record kind, with landing columns and (as ``payload``) raw values kept."""
     if spec.record_type is not None:
         raw = raw.filter(F.col("_record_type") == spec.record_type)
     return raw.select(*[expr.alias(name) for name, expr in spec.columns],
                       *[expr.alias(name) for name, expr in spec.sources],
                       "_record_id", "_batch_id", "_ingested_at",
-                      F.struct(*spec.raw_columns).alias("_raw"))
+                      *([F.struct(*spec.raw_columns).alias("_raw")] if payload else []))
 
 
 def check(spec: specs.ConformSpec, cleaned: DataFrame, parents: dict[str, DataFrame],
@@ -74,9 +74,9 @@ def check(spec: specs.ConformSpec, cleaned: DataFrame, parents: dict[str, DataFr
 
 
 def stage(spec: specs.ConformSpec, raw: DataFrame, parents: dict[str, DataFrame],
-          parent_rows: dict[str, int] | None = None) -> DataFrame:
+          parent_rows: dict[str, int] | None = None, payload: bool = True) -> DataFrame:
     """Clean, keep the newest version per key, then validate (dedup comes first)."""
-    return check(spec, dedup_latest(clean(spec, raw), spec.keys), parents, parent_rows)
+    return check(spec, dedup_latest(clean(spec, raw, payload), spec.keys), parents, parent_rows)
 
 
 def enrich_security(valid: DataFrame, market: DataFrame) -> DataFrame:

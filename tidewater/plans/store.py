@@ -20,9 +20,11 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.session import state_root
+from tidewater.sources.raw import SCHEMAS
 
 # Raised when stored tables change their meaning, so that older ones are not reused.
 LAYOUT = 1
@@ -189,12 +191,21 @@ class Warehouse:
             "rows_read": counters.get("rows_read"),
             "rows_inserted": counters.get("rows_inserted"),
             "rows_updated": counters.get("rows_updated"), "rows_deleted": 0 if counters else None,
-            "rows_quarantined": counters.get("records_quarantined"),
+            "rows_quarantined": counters.get("rule_failures", 0) if counters else None,
             "error_message": error, "executed_by": actor,
         }
         self.put_json(f"audit/run_events/{run_id}-{event_type.lower()}.json", event)
 
 
+    def run_events(self) -> DataFrame:
+        """The events that ``log_event`` wrote, in the columns of the run-event log."""
+        texts = ", ".join(f"{f.name} {'string' if f.name == 'event_time' else f.dataType.simpleString()}"
+                          for f in SCHEMAS["run_events"])
+        return (self.spark.read.schema(texts).option("pathGlobFilter", "*.json")
+                .json(self.path("audit/run_events"))
+                .withColumn("event_time", F.col("event_time").cast("timestamp_ntz")))
+
+
 def locked():
     """Serialise a multi-step job within one Python process."""
     return _LOCK

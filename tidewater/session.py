@@ -49,15 +49,19 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Largest table (in rows) the jobs broadcast to every executor. Key-only
-# parent tables of this many rows stay well under a gigabyte; larger ones are
-# joined with a shuffle instead.
-BROADCAST_MAX_ROWS_SETTING = "tidewater.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 20_000_000
+# Largest table (in bytes of memory) the jobs broadcast to every executor;
+# larger ones are joined with a shuffle instead.
+BROADCAST_MAX_BYTES_SETTING = "tidewater.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 512 << 20
+
+
+def row_bytes(df) -> int:
+    """Estimated memory of one row in a broadcast hash table: entry, then about 40 bytes a text."""
+    return 48 + sum(40 if f.dataType.typeName() == "string" else 8 for f in df.schema)
 
 
 def broadcast_if_small(spark: SparkSession, df, rows: int | None):
-    """``broadcast(df)`` when its known row count is within the bound, else ``df``."""
+    """``broadcast(df)`` when its known row count keeps it within the bound, else ``df``."""
     from pyspark.sql import functions as F
-    bound = int(spark.conf.get(BROADCAST_MAX_ROWS_SETTING, str(DEFAULT_BROADCAST_MAX_ROWS)))
-    return F.broadcast(df) if rows is not None and rows <= bound else df
+    bound = int(spark.conf.get(BROADCAST_MAX_BYTES_SETTING, str(DEFAULT_BROADCAST_MAX_BYTES)))
+    return F.broadcast(df) if rows is not None and rows * row_bytes(df) <= bound else df

@@ -94,6 +94,25 @@ SCHEMAS: dict[str, StructType] = {
         ("rule_id", L), ("rule_code", S), ("rule_name", S), ("target_table", S),
         ("target_column", S), ("rule_expression", S), ("rule_type", S), ("severity", S),
         ("layer", S), ("owner", S), ("is_active", B), ("created_at", T), ("updated_at", T)),
+    "ingestion_pipeline_steps": _typed(
+        ("step_id", L), ("pipeline_id", L), ("step_sequence", I), ("step_name", S),
+        ("step_type", S), ("description", S), ("executor", S), ("executor_owner", S),
+        ("input_reference", S), ("output_reference", S), ("key_columns_used", S),
+        ("error_handling", S), ("created_at", T), ("updated_at", T)),
+    "consumers": _typed(
+        ("consumer_id", L), ("consumer_name", S), ("consumer_type", S), ("consuming_tables", S),
+        ("owning_team", S), ("contact", S), ("access_method", S), ("criticality", S),
+        ("freshness_requirement", S), ("notification_channel", S), ("is_active", B),
+        ("created_at", T), ("updated_at", T)),
+    "retention_policies": _typed(
+        ("policy_id", L), ("target_table", S), ("layer", S), ("retention_days", I),
+        ("time_travel_days", I), ("log_retention_days", I), ("archive_after_days", I),
+        ("purge_after_days", I), ("vacuum_strategy", S), ("regulatory_basis", S), ("owner", S),
+        ("is_active", B), ("created_at", T), ("updated_at", T)),
+    "extraction_filters": _typed(
+        ("filter_id", L), ("source_system_id", L), ("filter_type", S), ("filter_value", S),
+        ("is_active", B), ("rationale", S), ("decided_by", S), ("effective_date", D),
+        ("expiration_date", D), ("created_at", T), ("updated_at", T)),
 }
 
 RAW_FEEDS = ["enterprise_raw", "entity_raw", "asset_raw", "security_raw", "market_raw", "txn_raw"]
