@@ -73,6 +73,17 @@ def test_one_document_of_each_class_stays_with_its_columns(spark):
     assert ids == {None, *range(10, 10 + len(odd.TEXTS))} - {17, 22, 23}
 
 
+def test_repeated_rows_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(reversed(words))
+    rows = [(1, text), (1, text), (1, other), (2, near), (3, near), (3, near), (4, "alone here"), (4, "alone here"), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, near_duplicate_classes(docs).collect()))
+    assert got == [(1, 1, 0), (1, 1, 4), (1, 1, 4), (2, 1, 4), (3, 1, 4), (3, 1, 4), (4, 4, 1), (4, 4, 1), (5, 5, 0), (5, 5, 0)]
+    kept = sorted(map(tuple, without_near_duplicates(docs).collect()), key=str)
+    assert kept == sorted([(1, text), (1, other), (4, "alone here"), (5, None)], key=str)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     links = spark.createDataFrame([*chain, (5, 1), (5, 2), (9, 5), (7, 7)], "x long, y long")

@@ -249,6 +249,30 @@ def exact_links(groups: DataFrame) -> DataFrame:
     return pieces.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(compare, "id long, links long, near long")
 
 
+def _classified(docs: DataFrame) -> DataFrame:
+    """For every row ``doc_id``, ``text_hash``, ``n_links``, and ``class_id`` and ``class_hash``: the class's first row."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    sketches = stored(docs.select("doc_id", "text_hash", _sketch(F.col("text")).alias("sketch")).select(
+        "doc_id", "text_hash", "sketch.*"), "sketches")
+    # Texts are numbered in the order of their first documents, so the least number of a class leads to its first row.
+    distinct = stored(sketches.filter("doc_id is not null and same is not null").groupBy("same").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min("values").alias("values"))
+        .orderBy("first").select(F.monotonically_increasing_id().alias("id"), "same", "first.*", "copies", "values"), "distinct-texts")
+    groups = components(candidate_links(distinct, *depth_and_runs(distinct.count())))
+    members = groups.join(distinct.select("id", "doc_id", "text_hash", "copies"), "id")
+    key = ["doc_id", "text_hash"]
+    exact = stored(exact_links(members.join(docs.dropna(), key).dropDuplicates(key)), "exact-links")
+    links = exact.groupBy("id").agg(F.sum("links").alias("links"))
+    heads = distinct.select(F.col("id").alias("root"), F.col("doc_id").alias("class_id"), F.col("text_hash").alias("class_hash"))
+    classes = components(exact.select("id", "near")).join(heads, "root").drop("root")
+    of = (distinct.join(links, "id", "left").join(classes, "id", "left")
+          .select("same", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_hash", "text_hash").alias("class_hash"),
+                  (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
+    return sketches.select(*key, F.when(F.col("doc_id").isNotNull(), F.col("same")).alias("same")).join(of, "same", "left").select(
+        *key, F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_hash", "text_hash").alias("class_hash"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of every document: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -258,24 +282,22 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``class_id`` is the least ``doc_id`` in the class. Case and punctuation don't
     matter. Texts of fewer than five words have one shingle; texts without any
     word, NULL ones included, are alone. A row without ``doc_id`` has no class and
-    no links. Rows with the same ``doc_id`` and text count as copies.
+    no links. Repeated rows count as copies; different texts under one ``doc_id``
+    are compared like those of different documents.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(docs.withColumn("sketch", _sketch(F.col("text"))).select("doc_id", "sketch.*"), "sketches")
-    distinct = stored(sketches.filter("doc_id is not null and same is not null").groupBy("same").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("values").alias("values")), "distinct-texts")
-    groups = components(candidate_links(distinct, *depth_and_runs(distinct.count())))
-    members = groups.join(distinct.select("id", "copies"), "id")
-    exact = stored(exact_links(members.join(docs.withColumnRenamed("doc_id", "id").dropna(), "id")), "exact-links")
-    classes = components(exact.select("id", "near"))
-    links = exact.groupBy("id").agg(F.sum("links").alias("links"))
-    of = (distinct.select("same", "id", "copies").join(links, "id", "left").join(classes, "id", "left")
-          .select("same", F.coalesce("root", "id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
-    return sketches.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("same")).alias("same")).join(of, "same", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return _classified(docs).select("doc_id", "class_id", "n_links")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each class of near-duplicates, that with the least id."""
-    repeated = near_duplicate_classes(docs).filter("class_id != doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each class of near-duplicates, that with the least id.
+
+    Of repeated rows (equal ``doc_id`` and text) one stays. Rows without ``doc_id`` all stay.
+    """
+    key = ["doc_id", "_text_hash"]
+    rows = stored(_classified(docs).filter("doc_id is not null").withColumnRenamed("text_hash", "_text_hash").groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.expr("class_id = doc_id and class_hash = _text_hash")).alias("first"))
+        .filter("n > 1 or not first"), "repeated-documents")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    once = hashed.join(rows, key, "left_anti")
+    repeated = hashed.join(rows.filter("first"), key, "left_semi").dropDuplicates(key)
+    return once.unionByName(repeated).select(*docs.columns)
