@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.shared import bound_batches
 from tidewater.llm.words import shingles, text_slices, words
 
 STEP = 8                        # words from one window of a document to the next
@@ -144,6 +145,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     full. Items without words, NULL texts and empty texts match nothing. The
     benchmark is compared in blocks of bounded size, all in one pass over the documents.
     """
+    bound_batches(docs.sparkSession)
     items = ((r[0], r[1]) for r in benchmark.select(F.col("item_id").cast("long"), "text").dropna().toLocalIterator())
     found = []
     while block := list(islice(items, ITEMS_AT_ONCE)):

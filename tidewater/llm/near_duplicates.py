@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.shared import stored
+from tidewater.llm.shared import bound_batches, stored
 from tidewater.llm.words import BASE, mix, shingles, text_slices, words
 
 SIMILARITY = 0.8
@@ -251,6 +251,7 @@ def exact_links(groups: DataFrame) -> DataFrame:
 
 def _classified(docs: DataFrame) -> DataFrame:
     """For every row ``doc_id``, ``text_hash``, ``n_links``, and ``class_id`` and ``class_hash``: the class's first row."""
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketches = stored(docs.select("doc_id", "text_hash", _sketch(F.col("text")).alias("sketch")).select(
         "doc_id", "text_hash", "sketch.*"), "sketches")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import stored
+from tidewater.llm.shared import bound_batches, stored
 from tidewater.llm.words import BASE, SPACE, WORD, fold_case, hash_spans, mix, runs, text_slices
 
 BITS = 14
@@ -128,6 +128,7 @@ def importance_resampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with equal ids and texts share their fate. NULL texts are empty. The
     result is a stored table with all columns of ``docs``.
     """
+    bound_batches(docs.sparkSession)
     known = (labels.select("doc_id", F.col("quality").alias("_quality")).dropna().dropDuplicates(["doc_id"])
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).toPandas())            # numbers only
     sample = docs.sparkSession.createDataFrame(known, "doc_id long, _quality int")

@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import state_root
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time instead of Spark's default of 64 MB; a session's own bound stays.
+
+    Each running task holds several copies of a batch, in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES) == f"{64 << 20}b":
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{state_root(spark)}/tidewater-llm/{label}-{uuid.uuid4().hex[:12]}"

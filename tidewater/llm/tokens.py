@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import attempt_name, new_folder, open_folder
+from tidewater.llm.shared import attempt_name, bound_batches, new_folder, open_folder
 
 NO_ID = -(1 << 63)   # stands for a NULL document id in index files
 KEPT_WORDS = 700_000          # about 150 MB in each Python worker
@@ -146,6 +146,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         yield pa.RecordBatch.from_pydict({
             "shard": [TaskContext.get().partitionId()], "name": [name], "tokens": [int(offsets[-1])]})
 
+    bound_batches(docs.sparkSession)
     shards = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
               .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
               .mapInArrow(write, "shard long, name string, tokens long").collect())
@@ -227,6 +228,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int
                     pa.BinaryArray.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(ids.astype("<u4"))]),
                 ], ["doc_id", "piece", "start", "length", "ids"])
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary")
 
