@@ -84,3 +84,25 @@ def test_blocked_feed_skips_its_steps_and_dependents(spark, data_dir):
     assert "silver.portfolio_entity_ownership" not in done          # needs portfolios
     assert "silver.position_transaction" not in done                # needs portfolios
     assert "silver.entity" in done and "silver.security" in done
+
+
+def test_changes_that_name_their_parents(spark):
+    # Made-up catalog rows for the test.
+    from tidewater.plans.store import Warehouse
+    wh = Warehouse.scratch(spark, "changes")
+    pipelines = spark.createDataFrame([(1, "A", True), (2, "A", True), (3, "B", False), (4, "C", True), (5, None, True)],
+                                      "pipeline_id bigint, pipeline_code string, is_active boolean")
+    contracts = spark.createDataFrame(
+        [(7, 1, 1, "ACTIVE", "x"), (8, 1, 1, "DRAFT", "y"), (9, 4, 1, "ACTIVE", "z")],
+        "contract_id bigint, pipeline_id bigint, contract_version int, contract_status string, owner string") \
+        .withColumns({c: F.lit("2025-01-01").cast("timestamp_ntz") for c in ("created_at", "updated_at")})
+    changes = spark.createDataFrame(
+        [(1, "A", 1, "old"), (2, "A", 1, "new"), (3, "B", 1, "b"), (4, "C", 2, "c"), (5, None, 1, "n"), (6, "a", 1, "case")],
+        "change_id bigint, pipeline_code string, contract_version int, owner string")
+    table, outcomes = catalog.upsert_contracts(contracts, pipelines, changes, "2026-01-01 00:00:00",
+                                               lambda df, name: wh.write(df, name))
+    assert sorted((r.change_id, r.outcome, r.missing_parent) for r in outcomes.collect()) == [
+        (1, "SUPERSEDED", []), (2, "UPDATED", []), (3, "REJECTED", ["B"]), (4, "INSERTED", []),
+        (5, "REJECTED", [""]), (6, "REJECTED", ["a"])]
+    assert sorted((r.contract_id, r.pipeline_id, r.contract_version, r.contract_status, r.owner) for r in table.collect()) == [
+        (7, 1, 1, "DRAFT", "new"), (8, 1, 1, "DRAFT", "new"), (9, 4, 1, "ACTIVE", "z"), (10, 4, 2, "DRAFT", "c")]

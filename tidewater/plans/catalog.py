@@ -125,6 +125,59 @@ def catalog_upsert(target: DataFrame, changes: DataFrame, key: list[str], id_col
     return result, rejects
 
 
+def _named_parent(changes: DataFrame, name: str, parents: DataFrame, column: str) -> DataFrame:
+    """Add ``column``: the id that ``parents`` (name, id; one row a name) has for the text in ``name``."""
+    return changes.join(parents.toDF(name, column), name, "left")
+
+
+def upsert_newest_changes(target: DataFrame, changes: DataFrame, key: list[str], parents: dict[str, str],
+                          id_col: str, defaults: dict, now: str, materialise) -> tuple[DataFrame, DataFrame]:
+    """Upsert changes numbered by ``change_id``; returns (new table, all changes with their outcome).
+
+    ``parents`` maps each column with a looked-up parent id to the text column
+    that named the parent. A change without one of them is REJECTED, and
+    ``missing_parent`` lists the texts that weren't found. Of several changes for
+    one key the greatest ``change_id`` counts, the others are SUPERSEDED; it is
+    UPDATED if the table already had the key, else INSERTED.
+    """
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(c).isNull(), F.coalesce(F.col(name), F.lit(""))) for c, name in parents.items()]))
+    changes = changes.withColumn("missing_parent", missing)
+    found = changes.filter(F.size("missing_parent") == 0)
+    newest = found.groupBy(*key).agg(F.max("change_id").alias("_newest"))
+    had = target.select(*key).distinct().withColumn("_had", F.lit(True))
+    outcome = (F.when(F.size("missing_parent") > 0, "REJECTED").when(F.col("change_id") < F.col("_newest"), "SUPERSEDED")
+               .when(F.col("_had"), "UPDATED").otherwise("INSERTED"))
+    outcomes = materialise(changes.join(newest, key, "left").join(had, key, "left").withColumn("outcome", outcome)
+                           .drop("_newest", "_had"), "outcomes")
+    winners = outcomes.filter("outcome in ('UPDATED', 'INSERTED')").dropDuplicates(key)
+    result, _ = catalog_upsert(target, winners, key, id_col, defaults, now, materialise)
+    return result, outcomes
+
+
+def upsert_contracts(contracts: DataFrame, pipelines: DataFrame, changes: DataFrame, now: str,
+                     materialise) -> tuple[DataFrame, DataFrame]:
+    """Upsert data contracts whose changes name their pipeline by ``pipeline_code``.
+
+    The parent is the active pipeline with exactly that code, the lowest id if several.
+    """
+    active = pipelines.filter("is_active").groupBy("pipeline_code").agg(F.min("pipeline_id"))
+    return upsert_newest_changes(
+        contracts, _named_parent(changes, "pipeline_code", active, "pipeline_id"), ["pipeline_id", "contract_version"],
+        {"pipeline_id": "pipeline_code"}, "contract_id", {"contract_status": "DRAFT"}, now, materialise)
+
+
+def upsert_crosswalk(crosswalk: DataFrame, registry: DataFrame, changes: DataFrame, now: str,
+                     materialise) -> tuple[DataFrame, DataFrame]:
+    """Upsert crosswalk edges whose changes name both ends (``from_key_name``, ``to_key_name``)."""
+    names = best_key_per_name(registry).select("key_name", "key_id")
+    for end in ("from", "to"):
+        changes = _named_parent(changes, f"{end}_key_name", names, f"{end}_key_id")
+    return upsert_newest_changes(
+        crosswalk, changes, ["from_key_id", "to_key_id"], {f"{end}_key_id": f"{end}_key_name" for end in ("from", "to")},
+        "crosswalk_id", {"bidirectional": False, "is_active": True}, now, materialise)
+
+
 # ---------------------------------------------------------------- lookup jobs
 def resolve_key_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every registered key name resolved to its preferred active key."""
