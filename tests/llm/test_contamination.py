@@ -24,3 +24,16 @@ def test_short_edited_and_odd_items(spark):
     assert [r.benchmark_items for r in got[7:]] == [[1] if t == "one two three four" else [] for t in odd.TEXTS]
     assert find_benchmark_items(odd.documents(spark, []), benchmark).count() == 0
     assert find_benchmark_items(odd.documents(spark), benchmark.limit(0)).filter("size(benchmark_items) > 0").count() == 0
+
+
+def test_passages_with_one_changed_word_are_found_wherever_it_stands(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(15, 61)}
+    benchmark = spark.createDataFrame([(n, " ".join(own)) for n, own in items.items()], "item_id long, text string")
+    texts, want = [], []
+    for n, own in items.items():
+        for at in range(n):
+            texts.append(" ".join([f"before{i}" for i in range((n + at) % 8)] + own[:at] + ["new"] + own[at + 1:] + ["after"] * 9))
+            lost = min(at, n - 5) - max(at - 4, 0) + 1                                    # shingles with the changed word
+            want.append([n] if 5 * (n - 4 - lost) >= 4 * (n - 4) else [])
+    got = find_benchmark_items(odd.documents(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [r.benchmark_items for r in got] == want

@@ -1,14 +1,13 @@
 """Benchmark passages in documents.
 
-Windows of about an item's size, taken every eight words, get a SimHash each.
-Fingerprints are looked up by their four 16-bit blocks: two that differ in at
-most three bits agree in one block, so none within that radius is missed. For
-every hit the document's words around the window are compared with the item exactly.
+A passage that has at least a given share of an item's shingles cannot lack all
+of a set of them that weighs more than the rest. For each item the smallest such
+set is looked up at every word of every document, so no passage is missed. For
+every hit the document's words around it are compared with the item exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -19,20 +18,31 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import bound_batches
 from tidewater.llm.words import shingles, text_slices, words
 
-STEP = 8                        # words from one window of a document to the next
-WINDOWS = (64, 32, 16, 8)       # words
-RADIUS = 3                      # bits
 SIMILARITY = 0.8                # share of an item's five-word shingles, by weight
 ITEMS_AT_ONCE = 10_000          # items whose tables are sent to the tasks together
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(np.ascontiguousarray(hashes).view(np.uint8)).reshape(-1, 64)
+class Keys:
+    """Items by those of their shingles that every passage of them has one of."""
 
+    def __init__(self, pairs: list[tuple[np.ndarray, int]]):
+        known = np.concatenate([keys for keys, _ in pairs])
+        order = np.argsort(known, kind="stable")
+        self.items = np.repeat([item for _, item in pairs], [len(keys) for keys, _ in pairs])[order]
+        self.known, self.starts, self.counts = np.unique(known[order], return_index=True, return_counts=True)
+        self.shift = np.uint64(64 - (32 * len(self.known)).bit_length())
+        self.maybe = np.zeros(1 << 64 - int(self.shift), bool)             # most shingles are ruled out by their first bits
+        self.maybe[self.known >> self.shift] = True
 
-def _pack(sums: np.ndarray, size: int) -> np.ndarray:
-    """SimHash: a bit is set where more than half of the window's words have it set."""
-    return np.packbits(sums > size // 2, axis=1).view(np.uint64).ravel()
+    def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``runs`` that hold a key, each with every item of that key."""
+        place = np.flatnonzero(self.maybe[(runs >> self.shift).astype(np.int64)])
+        at = np.minimum(np.searchsorted(self.known, runs[place]), len(self.known) - 1)
+        same = self.known[at] == runs[place]
+        place, at = place[same], at[same]
+        count = self.counts[at]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(place, count), self.items[np.repeat(self.starts[at], count) + nth]
 
 
 class Passages:
@@ -41,79 +51,45 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [item for item, _ in items]
         texts = pa.array([text for _, text in items], pa.string())
-        self.size, self.shingles, windows = [], [], {w: ([], [], []) for w in WINDOWS}
-        short = []
+        self.size, self.shingles = [], []
         for first, last, data, offsets in text_slices(texts):
             found, bounds = words(data, offsets)
             runs, run_bounds = shingles(found, bounds)
-            for i in range(last - first):
-                own = found[bounds[i]:bounds[i + 1]]
-                self.size.append(len(own))
-                self.shingles.append(np.unique(runs[run_bounds[i]:run_bounds[i + 1]]))
-                size = next((w for w in WINDOWS if len(own) >= w + STEP - 1), None)
-                if size is None:
-                    short.append(first + i)
-                    continue
-                sums = np.lib.stride_tricks.sliding_window_view(_bits(own), size, axis=0).sum(axis=2)
-                prints = _pack(sums, size)
-                for column, value in zip(windows[size], (prints, np.full(len(prints), first + i), np.arange(len(prints)))):
-                    column.append(value)
+            self.size += np.diff(bounds).tolist()
+            self.shingles += [np.unique(runs[run_bounds[i]:run_bounds[i + 1]]) for i in range(last - first)]
         shared, holders = np.unique(np.concatenate([*self.shingles, np.empty(0, np.uint64)]), return_counts=True)
         self.weights = [1 / holders[np.searchsorted(shared, s)] for s in self.shingles]   # shared phrases say less
-        self.windows = {w: tuple(np.concatenate(c) for c in columns) for w, columns in windows.items() if columns[0]}
-        self.blocks = {w: [self._block(prints, k) for k in range(4)] for w, (prints, _, _) in self.windows.items()}
-        self.short = {}                                                                   # by words in a shingle
-        for words_each in {min(5, self.size[i]) for i in short if self.size[i]}:
-            pairs = sorted((int(s), i) for i in short if min(5, self.size[i]) == words_each for s in self.shingles[i])
-            self.short[words_each] = np.array([s for s, _ in pairs], np.uint64), np.array([i for _, i in pairs], np.int64)
-
-    @staticmethod
-    def _block(prints: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        value = prints >> np.uint64(16 * k) & np.uint64(0xFFFF)
-        order = np.argsort(value, kind="stable")
-        return order, np.searchsorted(value[order], np.arange((1 << 16) + 1))
-
-    def _near(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a document window and an item window whose fingerprints are within the radius."""
-        found = []
-        for k, (order, starts) in enumerate(self.blocks[size]):
-            value = (prints >> np.uint64(16 * k) & np.uint64(0xFFFF)).astype(np.int64)
-            count = starts[value + 1] - starts[value]
-            window = np.repeat(np.arange(len(prints)), count)
-            place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-            known = order[starts[value[window]] + place]
-            close = np.bitwise_count(prints[window] ^ self.windows[size][0][known]) <= RADIUS
-            found.append(np.stack([window[close], known[close]]))
-        return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
-
-    def _candidates(self, found: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of text, item, and the word of the text where the item would begin."""
-        count = np.diff(bounds)
-        blocks = -(-count // STEP)
-        first_block = np.cumsum(blocks) - blocks
-        padded = np.zeros(int(blocks.sum()) * STEP, np.uint64)
-        padded[np.arange(len(found)) + np.repeat(first_block * STEP - bounds[:-1], count)] = found
-        text = np.repeat(np.arange(len(count)), blocks)
-        start = (np.arange(len(text)) - first_block[text]) * STEP
-        sums, size = _bits(padded).reshape(-1, STEP, 64).sum(axis=1, dtype=np.uint8), STEP
-        while len(sums):
-            if size in self.windows:
-                whole = np.flatnonzero(start[:len(sums)] + size <= count[text[:len(sums)]])
-                window, known = self._near(size, _pack(sums[whole], size))
-                _, item, shift = self.windows[size]
-                yield np.stack([text[whole[window]], item[known], start[whole[window]] - shift[known]])
-            if size == WINDOWS[0]:
-                break
-            half = size // STEP
-            sums, size = sums[:-half] + sums[half:], 2 * size
-        for words_each, (known, items) in self.short.items():
-            runs, run_bounds = shingles(found, bounds, words_each)
-            at = np.searchsorted(known, runs)
-            while (hit := np.flatnonzero((at < len(known)) & (known[np.minimum(at, len(known) - 1)] == runs))).size:
-                text, item = np.searchsorted(run_bounds, hit, "right") - 1, items[at[hit]]
-                for back in range(WINDOWS[-1] + STEP - 1):                                # the item may begin earlier
-                    yield np.stack([text, item, hit - run_bounds[text] - back])
-                at[hit] += 1
+        pairs: dict[int, list] = {}                                                       # by words in a shingle
+        for i, (own, weights) in enumerate(zip(self.shingles, self.weights)):
+            if len(own):
+                order = np.argsort(-weights, kind="stable")
+                spare = (1 - SIMILARITY) * weights.sum() + 1e-6                           # what a passage may lack
+                enough = np.searchsorted(np.cumsum(weights[order]), spare, "right") + 1
+                pairs.setdefault(min(5, self.size[i]), []).append((own[order[:enough]], i))
+        self.keys = {words_each: Keys(p) for words_each, p in pairs.items()}
+
+    def _holds(self, runs: np.ndarray, item: int, longest: int) -> bool:
+        """Whether some ``longest`` neighbouring shingles have enough of an item's."""
+        own, weights = self.shingles[item], self.weights[item]
+        at = np.minimum(np.searchsorted(own, runs), len(own) - 1)
+        place = np.flatnonzero(own[at] == runs)
+        which, enough = at[place], SIMILARITY * weights.sum() - 1e-9
+        if weights[np.unique(which)].sum() < enough:
+            return False
+        if place[-1] - place[0] < longest:
+            return True
+        place, which, weights = place.tolist(), which.tolist(), weights.tolist()
+        copies, held, first = [0] * len(weights), 0.0, 0
+        for p, s in zip(place, which):
+            while p - place[first] >= longest:
+                copies[which[first]] -= 1
+                held -= 0 if copies[which[first]] else weights[which[first]]
+                first += 1
+            held += 0 if copies[s] else weights[s]
+            copies[s] += 1
+            if held >= enough:
+                return True
+        return False
 
     def find(self, texts: pa.Array) -> list[list[int]]:
         """For each text the ids of the items it holds, in ascending order."""
@@ -121,17 +97,21 @@ class Passages:
         for first, last, data, offsets in text_slices(texts, 1 << 21):
             found, bounds = words(data, offsets)
             held: list[set[int]] = [set() for _ in range(last - first)]
-            candidates = np.unique(np.concatenate([np.empty((3, 0), np.int64), *self._candidates(found, bounds)], axis=1), axis=1)
-            for text, item, start in candidates.T.tolist():
-                if self.ids[item] in held[text]:
-                    continue
-                slack = 2 + self.size[item] // 8
-                low, high = max(0, start - slack), start + self.size[item] + slack
-                region = found[bounds[text] + low:min(bounds[text] + max(high, 0), bounds[text + 1])]
-                runs, _ = shingles(region, np.array([0, len(region)]), min(5, max(1, self.size[item])))
-                weights = self.weights[item]
-                if weights @ np.isin(self.shingles[item], runs) >= SIMILARITY * weights.sum() - 1e-9:
-                    held[text].add(self.ids[item])
+            for words_each, keys in self.keys.items():
+                runs, run_bounds = shingles(found, bounds, words_each)
+                place, item = keys.hits(runs)
+                text = np.searchsorted(run_bounds, place, "right") - 1
+                order = np.lexsort((place, item, text))
+                place, item, text = place[order], item[order], text[order]
+                new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(item, prepend=-1))
+                ends = np.append(new, len(place))[1:] - 1
+                for t, i, low, high in zip(text[new].tolist(), item[new].tolist(), place[new].tolist(), place[ends].tolist()):
+                    if self.ids[i] in held[t]:
+                        continue
+                    longest = self.size[i] + 2 * (2 + self.size[i] // 8) - words_each + 1
+                    region = runs[max(run_bounds[t], low - longest):min(run_bounds[t + 1], high + longest)]
+                    if self._holds(region, i, longest):
+                        held[t].add(self.ids[i])
             out += [sorted(h) for h in held]
         return out
 
@@ -139,9 +119,9 @@ class Passages:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Add ``benchmark_items``: ids of the benchmark items whose text a document holds.
 
-    A document holds an item if a passage has at least 0.8 of the item's
-    five-word shingles, weighted by how few items share them; case and
-    punctuation don't matter. An item of fewer than five words must occur in
+    A document holds an item if a passage, at most about a quarter longer than
+    the item, has at least 0.8 of the item's five-word shingles, weighted by how
+    few items share them; case and punctuation don't matter. An item of fewer than five words must occur in
     full. Items without words, NULL texts and empty texts match nothing. The
     benchmark is compared in blocks of bounded size, all in one pass over the documents.
     """
