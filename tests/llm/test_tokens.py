@@ -8,13 +8,12 @@ from tokenizers import Tokenizer
 from tests.llm import odd
 from tidewater.llm.packing import best_fit, bin_completion, fewest, packed_documents, packing_digest
 from tidewater.llm.queries import tokenizer_file
-from tidewater.llm.tokens import token_file_digest
+from tidewater.llm.tokens import Encoder, token_file_digest
 
 
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text, end: tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
 
 
@@ -34,6 +33,13 @@ def test_token_files_give_back_all_ids_in_document_order(spark, data_dir, encode
     assert got == want
 
 
+def test_special_tokens_in_texts_have_their_own_id(encode):
+    texts = ["a <|endoftext|> b", "x<|endoftext|>y", "a  <|endoftext|><|endoftext|>.b\n\n", "<|endoftext|", "<|endoftext|>", None]    # made up
+    ids, bounds = Encoder(tokenizer_file()).encode(texts, 0)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encode(text, 0) for text in texts]
+    assert 50256 in ids[:bounds[1]] and bounds[1] == 5
+
+
 def test_no_documents_give_no_tokens(spark):
     assert token_file_digest(spark, odd.documents(spark, []), tokenizer_file()).count() == 0
     assert packing_digest(odd.documents(spark, []), tokenizer_file()).count() == 0

@@ -40,14 +40,17 @@ class Encoder:
 
     Texts are cut where the tokenizer's own split into words always cuts: before
     white space and between a letter or digit and ASCII punctuation. The parts
-    can then be encoded on their own. At most ``KEPT_WORDS`` parts are remembered.
+    can then be encoded on their own. A special token of the tokenizer, such as
+    ``<|endoftext|>``, is a part too: it has one id, and the text on each side of
+    it is encoded as if it stood alone. At most ``KEPT_WORDS`` parts are remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.cut_special = re.compile(f"({'|'.join(map(re.escape, self.special))})").split
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
@@ -80,7 +83,12 @@ class Encoder:
         parts: list[str | None] = []
         last = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
-            parts += _PARTS(text or "")
+            text = text or ""
+            if any(map(text.__contains__, self.special)):
+                for k, piece in enumerate(self.cut_special(text)):
+                    parts += [piece] if k % 2 else _PARTS(piece)
+            else:
+                parts += _PARTS(text)
             last[i] = len(parts)
             parts.append(None)                                # stands for the end id
         if len(self.codes) > KEPT_WORDS:
