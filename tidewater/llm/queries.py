@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import (archives, contamination, fingerprints, language, near_duplicates, packing,
-                           personal, quality, tokens, toxicity)
+from tidewater.llm import (archives, contamination, fingerprints, language, near_duplicates, near_vectors,
+                           packing, personal, quality, tokens, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document, learnt outside a held-out quarter."""
     return language.language_predictions(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The links of every embedding to others of its label, and the least id it is connected to."""
+    return near_vectors.near_duplicate_vectors(_table(spark, folder, "embeddings"))
