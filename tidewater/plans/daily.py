@@ -13,7 +13,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans.gold import GoldRun
+from tidewater.plans import restatement
+from tidewater.plans.gold import GOLD_TABLES, GoldRun
 from tidewater.plans.silver import DEFAULT_NOW, SilverRun
 from tidewater.plans.store import Warehouse, locked
 from tidewater.session import state_root
@@ -40,7 +41,8 @@ class DailyWarehouse:
 
     def _runs(self, raw_dir: str, load: dict, now: str, before: tuple | None) -> tuple[SilverRun, GoldRun]:
         silver, gold = before or (None, None)
-        silver = SilverRun(self.spark, raw_dir, now=now, previous=silver, batches=load["batches"], root=f"{load['root']}/silver")
+        silver = SilverRun(self.spark, raw_dir, now=now, previous=silver, batches=load["batches"],
+                           root=load.get("silver", f"{load['root']}/silver"))
         return silver, GoldRun(silver, now=now, previous=gold, root=f"{load['root']}/gold", facts=f"{self.ledger.root}/facts")
 
     def current(self, raw_dir: str) -> tuple[SilverRun, GoldRun] | None:
@@ -71,3 +73,28 @@ class DailyWarehouse:
                 self.ledger.mark_done(f"load-{len(loads) + 1:06d}", {**load, "tables": rows})
         return self.spark.createDataFrame([tuple(r) for r in rows],
                                           "target_table string, rows_inserted bigint, rows_updated bigint, row_count bigint")
+
+    def restate(self, raw_dir: str, now: str = DEFAULT_NOW) -> DataFrame:
+        """Bring corrections of transactions that are already in the fact into gold.
+
+        Returns one row per month of the fact: ``month``, ``corrected_count`` (rows
+        replaced, by their new date), ``usd_before`` and ``usd_after``. Without
+        corrections no table changes. ``unresolved_corrections`` lists what can't be restated.
+        """
+        with locked():
+            loads = self.loads()
+            silver, before = self.current(raw_dir)
+            name = f"load-{len(loads) + 1:06d}"
+            root = f"{self.ledger.root}/{name}-restated"
+            after = GoldRun(silver, now=now, root=f"{root}/gold", facts=before.facts)
+            report = restatement.restate(before, after)
+            if report is None:
+                return restatement.unchanged_months(before)
+            counts = {table: after.ensure(step)["rows_total"] for step, table in GOLD_TABLES.items()}
+            self.ledger.mark_done(name, {"batches": [], "now": now, "root": root, "silver": silver.wh.root, "tables": [
+                (table, 0, 0, counts.get(table, count)) for table, _, _, count in loads[-1]["tables"]]})
+        return report
+
+    def unresolved_corrections(self, raw_dir: str) -> DataFrame:
+        """Transactions of the fact whose silver row has a parent that doesn't resolve; a restatement leaves them as they are."""
+        return restatement.unresolved_corrections(self.current(raw_dir)[1])

@@ -115,27 +115,36 @@ DEPENDS = {
 POSITION_GRAIN = ["portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type"]
 MONTH = "as_of_month"
 AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transaction_amount_usd"]
+FACT_PARENTS = [
+    ("portfolio_enterprise_key", "portfolio_dimension", "portfolio_enterprise_key", "portfolio_key"),
+    ("entity_enterprise_key", "entity_dimension", "entity_enterprise_key", "entity_key"),
+    ("security_enterprise_key", "security_dimension", "security_enterprise_key", "security_key")]
 
 
-def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame],
-            dim_rows: dict[str, int] | None = None) -> tuple[DataFrame, int]:
-    """Attach parent surrogate keys by left joins; leave out and count rows with an unresolved one.
+def with_parents(df: DataFrame, lookups, dims: dict[str, DataFrame],
+                 dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """Attach parent surrogate keys by left joins, and ``_resolved``: whether all were found.
 
     Dimensions of a known size within the broadcast bound are broadcast; larger
     ones are joined with a shuffle.
     """
-    if not lookups:
-        return df, 0
-    flagged = df
     for col, dim_step, ek, sk in lookups:
         dim = broadcast_if_small(df.sparkSession,
                                  dims[dim_step].select(F.col(ek).alias("_lk"), F.col(sk)),
                                  (dim_rows or {}).get(dim_step))
-        flagged = flagged.join(dim, F.col(col) == F.col("_lk"), "left").drop("_lk")
+        df = df.join(dim, F.col(col) == F.col("_lk"), "left").drop("_lk")
     ok = F.lit(True)
     for *_, sk in lookups:
         ok = ok & F.col(sk).isNotNull()
-    flagged = flagged.withColumn("_resolved", ok)
+    return df.withColumn("_resolved", ok)
+
+
+def resolve(df: DataFrame, lookups, dims: dict[str, DataFrame],
+            dim_rows: dict[str, int] | None = None) -> tuple[DataFrame, int]:
+    """Rows with their parents' surrogate keys; those with an unresolved one are left out and counted."""
+    if not lookups:
+        return df, 0
+    flagged = with_parents(df, lookups, dims, dim_rows)
     unresolved = flagged.agg(F.count_if(~F.col("_resolved"))).first()[0]
     return flagged.filter("_resolved").drop("_resolved"), unresolved
 
@@ -266,23 +275,10 @@ class GoldRun:
     # ------------------------------------------------------------------ facts
     def _position_transactions_fact(self) -> dict:
         txns = self.silver.table("position_transaction")
-        lookups = [("portfolio_enterprise_key", "portfolio_dimension",
-                    "portfolio_enterprise_key", "portfolio_key"),
-                   ("entity_enterprise_key", "entity_dimension", "entity_enterprise_key",
-                    "entity_key"),
-                   ("security_enterprise_key", "security_dimension", "security_enterprise_key",
-                    "security_key")]
-        dims = {d: self.table(d) for _, d, _, _ in lookups}
-        resolved, unresolved = resolve(txns, lookups, dims, self._rows(dims))
-        incoming = resolved.select(
-            F.col("stm_transaction_id").alias("position_transaction_fact_key"),
-            "portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type",
-            "transaction_category", "transaction_status",
-            F.lit(5).cast("int").alias("source_system_key"),
-            F.col("stm_transaction_id").alias("source_system_transaction_id"),
-            F.col("transaction_type").alias("source_system_transaction_type"),
-            *AMOUNTS, "base_fx_rate", "quantity", "order_id", "order_date", "order_status",
-            ts(self.now).alias("created_date"), F.lit(self.actor).alias("created_by"))
+        dims = {d: self.table(d) for _, d, _, _ in FACT_PARENTS}
+        resolved, unresolved = resolve(txns, FACT_PARENTS, dims, self._rows(dims))
+        incoming = transaction_rows(resolved).select(
+            "*", ts(self.now).alias("created_date"), F.lit(self.actor).alias("created_by"))
         if self.facts:
             return {**self._add_transactions(incoming), "rows_unresolved": unresolved}
         merged = append_new(self._previous("position_transactions_fact"), incoming,
@@ -303,15 +299,18 @@ class GoldRun:
                      f"{self.facts}/{name}", [MONTH], self.previous.wh if self.previous else None)
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_total": total + obs.get["n"]}
 
+    def _write_rebuilt(self, rows: DataFrame, step: str) -> DataFrame:
+        """Write a rebuilt table, by month where the run keeps its facts by month."""
+        if self.facts:
+            return self.wh.grow(by_month(rows), f"gold/{step}", f"{self.facts}/{step}", [MONTH])
+        return self.wh.write(rows, f"gold/{step}")
+
     def _position_fact(self) -> dict:
         fact = self.table("position_transactions_fact")
         rebuilt = position_rows(fact)
         obs = Observation(f"pos_{uuid.uuid4().hex[:6]}")
         rebuilt = rebuilt.observe(obs, F.count(F.lit(1)).alias("n"))
-        if self.facts:
-            self.wh.write(by_month(rebuilt), "gold/position_fact", partition_by=[MONTH])
-        else:
-            self.wh.write(rebuilt, "gold/position_fact")
+        self._write_rebuilt(rebuilt, "position_fact")
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
                 "rows_total": obs.get["n"]}
 
@@ -319,14 +318,25 @@ class GoldRun:
         bridge = team_bridge_rows(self.table("position_fact"), self.table("security_dimension"),
                                   self.ensure("security_dimension").get("rows_total"))
         obs = Observation(f"ptb_{uuid.uuid4().hex[:6]}")
-        written = self.wh.write(bridge.observe(obs, F.count(F.lit(1)).alias("n")),
-                                "gold/position_team_bridge")
+        written = self._write_rebuilt(bridge.observe(obs, F.count(F.lit(1)).alias("n")), "position_team_bridge")
         off = allocation_check(written, ["position_fact_key"], "allocation_pct",
                                ALLOCATION_TOLERANCE).count()
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
                 "rows_total": obs.get["n"], "allocation_warnings": off}
 
 
+def transaction_rows(resolved: DataFrame) -> DataFrame:
+    """Silver transactions with their parents' surrogate keys as rows of the transaction fact."""
+    return resolved.select(
+        F.col("stm_transaction_id").alias("position_transaction_fact_key"),
+        "portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type",
+        "transaction_category", "transaction_status",
+        F.lit(5).cast("int").alias("source_system_key"),
+        F.col("stm_transaction_id").alias("source_system_transaction_id"),
+        F.col("transaction_type").alias("source_system_transaction_type"),
+        *AMOUNTS, "base_fx_rate", "quantity", "order_id", "order_date", "order_status")
+
+
 def by_month(fact: DataFrame) -> DataFrame:
     """Add the month of ``as_of_date``, by which large facts are partitioned."""
     return fact.withColumn(MONTH, F.date_format("as_of_date", "yyyy-MM"))
@@ -376,14 +386,7 @@ def unresolved_rows(gold: GoldRun) -> DataFrame:
             loads.append((spec.table, spec.silver, [spec.ek], spec.parents))
     for step, (table, silver_step, owner, owned) in BRIDGES.items():
         loads.append((table, silver_step, [owner[0], owned[0], "effective_date"], [owner, owned]))
-    loads.append(("gold.position_transactions_fact", "position_transaction",
-                  ["stm_transaction_id"],
-                  [("portfolio_enterprise_key", "portfolio_dimension",
-                    "portfolio_enterprise_key", "portfolio_key"),
-                   ("entity_enterprise_key", "entity_dimension", "entity_enterprise_key",
-                    "entity_key"),
-                   ("security_enterprise_key", "security_dimension", "security_enterprise_key",
-                    "security_key")]))
+    loads.append(("gold.position_transactions_fact", "position_transaction", ["stm_transaction_id"], FACT_PARENTS))
     parts = []
     for table, silver_step, keys, lookups in loads:
         df = gold.silver.table(silver_step)

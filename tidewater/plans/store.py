@@ -134,13 +134,18 @@ class Warehouse:
         return self.read(name, schema=df.schema if not partition_by else None)
 
     def grow(self, df: DataFrame, name: str, base: str, partition_by: list[str],
-             earlier: "Warehouse | None" = None) -> DataFrame:
+             earlier: "Warehouse | None" = None, replaces: set[str] | None = None) -> DataFrame:
         """Add rows to a table that earlier loads wrote below the same ``base`` folder.
 
         Only the new rows are written. The table of ``earlier`` stays as it was.
+        ``replaces`` names values of the partition column whose earlier rows the new
+        ones stand in for; the files of all other partitions are kept.
         """
         before = earlier._commits(name, "_grown-") if earlier else []
         paths = earlier.get_json(f"{name}/{before[-1]}")["paths"] if before else []
+        if replaces:
+            gone = {f"{partition_by[0]}={value}" for value in replaces}
+            paths = [p for path in paths for p in self._partition_folders(path) if p.rsplit("/", 1)[1] not in gone]
         vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/load={vid}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
@@ -149,6 +154,18 @@ class Warehouse:
         self._frames.pop(name, None)
         return self.read(name)
 
+    def _partition_folders(self, path: str) -> list[str]:
+        """The partition folders of one load; a path that already is one stands for itself."""
+        if not path.rsplit("/", 1)[1].startswith("load="):
+            return [path]
+        hpath, fs = self._fs(path)
+        return sorted(f"{path}/{st.getPath().getName()}" for st in fs.listStatus(hpath) if st.isDirectory())
+
+    def adopt(self, name: str, earlier: "Warehouse") -> None:
+        """Take over the current version of an earlier state's table; no data is copied."""
+        commit = [c for kind in ("_commit-", "_grown-") for c in earlier._commits(name, kind)][-1]
+        self.put_json(f"{name}/{commit}", earlier.get_json(f"{name}/{commit}"))
+
     def read(self, name: str, schema=None) -> DataFrame:
         if name not in self._frames:
             grown = self._commits(name, "_grown-")
