@@ -134,12 +134,14 @@ class Warehouse:
         return self.read(name, schema=df.schema if not partition_by else None)
 
     def grow(self, df: DataFrame, name: str, base: str, partition_by: list[str],
-             earlier: "Warehouse | None" = None, replaces: set[str] | None = None) -> DataFrame:
+             earlier: "Warehouse | None" = None, replaces: set[str] | None = None,
+             note: object = None) -> DataFrame:
         """Add rows to a table that earlier loads wrote below the same ``base`` folder.
 
         Only the new rows are written. The table of ``earlier`` stays as it was.
         ``replaces`` names values of the partition column whose earlier rows the new
-        ones stand in for; the files of all other partitions are kept.
+        ones stand in for; the files of all other partitions are kept. ``note`` is
+        kept with the new state and becomes visible together with it.
         """
         before = earlier._commits(name, "_grown-") if earlier else []
         paths = earlier.get_json(f"{name}/{before[-1]}")["paths"] if before else []
@@ -150,10 +152,15 @@ class Warehouse:
         path = f"{base}/load={vid}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         self.put_json(f"{name}/_grown-{vid}.json", {"base": base, "paths": [*paths, path],
-                                                   "schema": df.schema.jsonValue()})
+                                                   "schema": df.schema.jsonValue(), "note": note})
         self._frames.pop(name, None)
         return self.read(name)
 
+    def note(self, name: str):
+        """The note of a grown table's latest state, or None."""
+        grown = self._commits(name, "_grown-")
+        return self.get_json(f"{name}/{grown[-1]}").get("note") if grown else None
+
     def _partition_folders(self, path: str) -> list[str]:
         """The partition folders of one load; a path that already is one stands for itself."""
         if not path.rsplit("/", 1)[1].startswith("load="):
