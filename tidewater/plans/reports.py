@@ -12,6 +12,7 @@ from tidewater.functions.hashing import row_hash
 from tidewater.operators import match
 from tidewater.plans import silver_specs as specs
 from tidewater.plans import views
+from tidewater.plans.retention import retention_label
 from tidewater.plans.runs import gold_run, silver_run
 from tidewater.plans.jobs import CONFORM_MARKET_SECURITY_SQL
 from tidewater.plans.silver import clean
@@ -114,14 +115,9 @@ def retention_classify(spark: SparkSession, raw_dir: str, as_of: str = "2025-12-
                        purge_after_days: int | None = 540) -> DataFrame:
     """Keep, archive or purge label per raw transaction record by age; deletes nothing."""
     age = F.datediff(F.lit(as_of).cast("date"), F.to_date("_ingested_at"))
-    label = F.lit("KEEP")
-    if archive_after_days is not None:
-        label = F.when(F.col("age_days") > archive_after_days, F.lit("ARCHIVE")).otherwise(label)
-    if purge_after_days is not None:
-        label = F.when(F.col("age_days") > purge_after_days, F.lit("PURGE")).otherwise(label)
-    return (read_table(spark, raw_dir, "txn_raw")
-            .select("_record_id", age.cast("int").alias("age_days"))
-            .withColumn("label", label))
+    return read_table(spark, raw_dir, "txn_raw").select(
+        "_record_id", age.cast("int").alias("age_days"),
+        retention_label(F.to_date("_ingested_at"), as_of, archive_after_days, purge_after_days).alias("label"))
 
 
 # -------------------------------------------------------------------- matching
