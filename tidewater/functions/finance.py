@@ -7,7 +7,7 @@ from math import log1p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STEPS = 150            # points of the first look on each side of zero
+STEPS = 60             # points of the first look on each side of zero
 HALVINGS = 60
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.quality import LANDING_TABLES
 from tidewater.plans.runs import gold_run, silver_run
-from tidewater.plans.store import Warehouse, locked
+from tidewater.plans.store import Warehouse, locked, run_in_waves
 from tidewater.sources.raw import data_version, read_table
 
 SLICE = "retention_slice"
@@ -87,8 +87,9 @@ def maintained_tables(spark: SparkSession, raw_dir: str) -> dict[str, tuple[Data
 
 def maintain(wh: Warehouse, policies: DataFrame, tables: dict[str, tuple[DataFrame, str]], as_of: str) -> DataFrame:
     """Apply the policies in force to all tables that have one, and list what became of their rows."""
-    in_force = policies_in_force(policies).filter(F.col("target_table").isin(*tables)).orderBy("target_table").collect()
-    return wh.spark.createDataFrame([Maintenance(wh).run(p.target_table, *tables[p.target_table], p, as_of) for p in in_force], OUTCOME)
+    in_force = {p.target_table: p for p in policies_in_force(policies).filter(F.col("target_table").isin(*tables)).collect()}
+    done = run_in_waves(sorted(in_force), {}, lambda name: Maintenance(wh).run(name, *tables[name], in_force[name], as_of))
+    return wh.spark.createDataFrame(done, OUTCOME)
 
 
 def policies_not_applied(policies: DataFrame, tables) -> DataFrame:

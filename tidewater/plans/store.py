@@ -150,7 +150,8 @@ class Warehouse:
             paths = [p for path in paths for p in self._partition_folders(path) if p.rsplit("/", 1)[1] not in gone]
         vid = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{base}/load={vid}"
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        (df.hint("rebalance", *partition_by)                # few files per partition, large partitions still split
+         .write.mode("errorifexists").partitionBy(*partition_by).parquet(path))
         self.put_json(f"{name}/_grown-{vid}.json", {"base": base, "paths": [*paths, path],
                                                    "schema": df.schema.jsonValue(), "note": note})
         self._frames.pop(name, None)

@@ -105,7 +105,8 @@ def fund_returns(transactions: DataFrame, portfolios: DataFrame, as_of: date,
         (F.datediff(f["day"], F.col("_first")) / 365).alias("years"), f["amount"].alias("amount")))
     paid_in, distributed, nav = (F.col(c).cast("double") for c in ("paid_in", "distributed", "nav"))
     paid = F.col("paid_in") > 0
-    return (totals.withColumn("_flows", flows).select(
+    spread = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # few rows, but much work on each
+    return (totals.withColumn("_flows", flows).repartition(spread, "portfolio_group_enterprise_key").select(
         "portfolio_group_enterprise_key", "paid_in", "distributed", "nav",
         F.when(paid, F.round(distributed / paid_in, 6)).alias("dpi"),
         F.when(paid, F.round((distributed + nav) / paid_in, 6)).alias("tvpi"),
