@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import odd
+from tidewater.llm import tokens
 from tidewater.llm.packing import best_fit, bin_completion, fewest, packed_documents, packing_digest
 from tidewater.llm.queries import tokenizer_file
 from tidewater.llm.tokens import Encoder, token_file_digest
@@ -40,6 +41,16 @@ def test_special_tokens_in_texts_have_their_own_id(encode):
     assert 50256 in ids[:bounds[1]] and bounds[1] == 5
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch, encode):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    codec = Encoder(tokenizer_file())
+    for i in range(40):                                       # made up: some words in every text, the others new each time
+        texts = [f"the same words, again {i} {i * 977} x{i}y", f"the other words{i}", *(f"w{i * 7 + k}" for k in range(i % 4 * 9))]
+        ids, bounds = codec.encode(texts, 0)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encode(text, 0) for text in texts]
+        assert len(codec.codes) < 150
+
+
 def test_no_documents_give_no_tokens(spark):
     assert token_file_digest(spark, odd.documents(spark, []), tokenizer_file()).count() == 0
     assert packing_digest(odd.documents(spark, []), tokenizer_file()).count() == 0

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import bound_batches, stored
+from tidewater.llm.shared import bound_batches, kept_in_worker, stored
 from tidewater.llm.words import BASE, SPACE, WORD, fold_case, hash_spans, mix, runs, text_slices
 
 BITS = 14
@@ -49,6 +49,7 @@ def ratio_table(docs: DataFrame, good: DataFrame) -> np.ndarray:
     table of ``doc_id``. Tasks add up their counts first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker()
         total = np.zeros((2, 1 << BITS), np.int64)
         for batch in batches:
             chosen = np.asarray(batch["good"].fill_null(False))

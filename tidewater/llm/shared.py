@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark import TaskContext
@@ -23,6 +24,21 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+_KEPT: dict = {}
+
+
+def kept_in_worker(key: object = None, make: Callable[[], object] = lambda: None) -> object:
+    """A large object that this Python worker keeps for its next tasks.
+
+    Workers outlive jobs, so only the last such object stays in memory; a job
+    that needs none frees it by calling this without arguments.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{state_root(spark)}/tidewater-llm/{label}-{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,10 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import attempt_name, bound_batches, new_folder, open_folder
+from tidewater.llm.shared import attempt_name, bound_batches, kept_in_worker, new_folder, open_folder
 
 NO_ID = -(1 << 63)   # stands for a NULL document id in index files
-KEPT_WORDS = 700_000          # about 150 MB in each Python worker
+KEPT_WORDS = 400_000          # about 100 MB in each Python worker
 
 # White space, letters and digits up to U+024F, and ASCII punctuation.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -42,7 +41,8 @@ class Encoder:
     white space and between a letter or digit and ASCII punctuation. The parts
     can then be encoded on their own. A special token of the tokenizer, such as
     ``<|endoftext|>``, is a part too: it has one id, and the text on each side of
-    it is encoded as if it stood alone. At most ``KEPT_WORDS`` parts are remembered.
+    it is encoded as if it stood alone. About ``KEPT_WORDS`` parts are remembered;
+    beyond that, those are forgotten that have not come up again.
     """
 
     def __init__(self, path: str):
@@ -57,19 +57,34 @@ class Encoder:
     def _forget(self) -> None:
         self.codes: dict[str | None, int] = {None: 0}
         self.flat, self.used = np.zeros(1 << 16, self.width), 1
-        self.starts, self.counts = np.zeros(1 << 14, np.int64), np.ones(1 << 14, np.int64)
+        self.starts, self.counts, self.uses = np.zeros(1 << 14, np.int64), np.ones(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+
+    def _keep_common(self) -> None:
+        """Forget all parts that were met only once since the last time."""
+        parts = list(self.codes)                              # in the order of their codes
+        common = np.flatnonzero(self.uses[1:len(parts)] > 1) + 1
+        if len(common) > KEPT_WORDS // 2:
+            return self._forget()
+        starts, counts = self.starts[common], self.counts[common]
+        after = np.cumsum(counts)
+        ids = self.flat[np.repeat(starts - after + counts, counts) + np.arange(counts.sum())]
+        self._forget()
+        self._add([parts[i] for i in common], ids, counts)
 
     def _learn(self, parts: list[str]) -> None:
-        first = len(self.codes)
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        end = self.used + int(counts.sum())
+        self._add(parts, np.fromiter(chain.from_iterable(encoded), self.width, counts.sum()), counts)
+
+    def _add(self, parts: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        first, end = len(self.codes), self.used + len(ids)
         if end > len(self.flat):
             self.flat = np.resize(self.flat, 2 * end)
         if first + len(parts) > len(self.counts):
             size = 2 * (first + len(parts))
             self.starts, self.counts = np.resize(self.starts, size), np.resize(self.counts, size)
-        self.flat[self.used:end] = np.fromiter(chain.from_iterable(encoded), self.width, end - self.used)
+            self.uses = np.append(self.uses, np.zeros(size - len(self.uses), np.int64))
+        self.flat[self.used:end] = ids
         self.counts[first:first + len(parts)] = counts
         self.starts[first:first + len(parts)] = self.used + np.cumsum(counts) - counts
         self.codes.update(zip(parts, range(first, first + len(parts))))
@@ -92,7 +107,7 @@ class Encoder:
             last[i] = len(parts)
             parts.append(None)                                # stands for the end id
         if len(self.codes) > KEPT_WORDS:
-            self._forget()
+            self._keep_common()
         codes = list(map(self.codes.get, parts))
         new = [i for i, code in enumerate(codes) if code is None]
         if new:
@@ -100,6 +115,7 @@ class Encoder:
             for i in new:
                 codes[i] = self.codes[parts[i]]
         at = np.array(codes, np.int64)
+        self.uses += np.bincount(at, minlength=len(self.uses))
         counts = self.counts[at]
         after = np.cumsum(counts)
         ids = self.flat[np.repeat(self.starts[at] - after + counts, counts) + np.arange(after[-1] if len(at) else 0)]
@@ -117,9 +133,8 @@ class Encoder:
                 texts, held, first = [], 0, i + 1
 
 
-@lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
-    return Encoder(path)
+    return kept_in_worker(path, lambda: Encoder(path))
 
 
 # ------------------------------------------------------------------ token files
