@@ -26,3 +26,14 @@ def test_stages_take_odd_and_empty_tables(spark, data_dir):
         for _, stage in corpus_pipeline.STAGES:
             got = stage(spark, docs, folder)
             assert got.count() >= 0 and (re.search("pack", stage.__name__) or got.columns == docs.columns)
+
+
+def test_columns_named_like_an_operators_own_keep_their_values(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ["kept", "log_ratio", "_key", "_text_hash", "benchmark_items", "_found", "_quality", "class_id", "n", "first", "column_3"]
+    docs = odd.documents(spark).selectExpr("*", *[f"concat('{name} ', doc_id) as {name}" for name in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, folder)
+        assert after.columns == docs.columns
+        rows = after.filter("doc_id is not null").collect()
+        assert rows and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
