@@ -6,6 +6,8 @@ kept. All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,26 +20,33 @@ from tidewater.llm.queries import tokenizer_file
 from tidewater.llm.shared import stored
 
 
+def _apart(docs: DataFrame, operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator while all columns but ``doc_id`` and ``text`` have neutral names, so that none clashes with its own."""
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    done = operate(docs.select(*[docs[c].alias(neutral) for c, neutral in names.items()]))
+    return done.select(*[F.col(neutral).alias(c) for c, neutral in names.items()])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that importance resampling draws; the others go."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return importance_resampled(docs, labels).filter("kept").select(*docs.columns)
+    return _apart(docs, lambda d: importance_resampled(d, labels).filter("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    return _apart(docs, without_near_duplicates)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_benchmark_items(docs, benchmark).filter(F.size("benchmark_items") == 0).select(*docs.columns)
+    return _apart(docs, lambda d: find_benchmark_items(d, benchmark).filter(F.size("benchmark_items") == 0))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return _apart(docs, mask_personal_data).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
