@@ -52,3 +52,28 @@ def test_rows_landed_in_the_same_folder_are_seen(spark, data_dir, tmp_path):
      .write.mode("append").parquet(table_path(raw, "enterprise_raw")))
     assert data_version(spark, raw) != version
     assert jobs.conform_team(spark, raw).count() == before + 1
+
+
+def test_a_small_batch_leaves_most_files_as_they_were(spark, data_dir, tmp_path):
+    source, raw = os.path.join(data_dir, "sf0.001"), str(tmp_path)
+    copy_raw(spark, source, raw, F.lit(True))
+    warehouse = DailyWarehouse(spark, uuid.uuid4().hex)
+    warehouse.load(raw)
+    before = warehouse.current(raw)[0].table("position_transaction")
+    old, files = {r.stm_transaction_id: r for r in before.collect()}, set(before.inputFiles())
+    # Made-up deliveries: one month's transactions with a new amount, and copies of another month's under new ids.
+    txn = read_table(spark, source, "txn_raw").withColumns(
+        {"_batch_id": F.lit("STM-20260102"), "_ingested_at": F.lit("2026-01-02 03:00:00").cast("timestamp_ntz"), "_record_id": F.concat(F.lit("late-"), "_record_id")})
+    txn.filter("as_of_date like '2025-03-%'").withColumn("amount_usd", F.lit("7")).write.mode("append").parquet(table_path(raw, "txn_raw"))
+    (txn.filter("as_of_date like '2024-08-%'").withColumn("transaction_id", F.concat("transaction_id", F.lit("-new")))
+     .write.mode("append").parquet(table_path(raw, "txn_raw")))
+    counts = {r.target_table: r for r in warehouse.load(raw).collect()}["silver.position_transaction"]
+    after = warehouse.current(raw)[0].table("position_transaction")
+    new = {r.stm_transaction_id: r for r in after.collect()}
+    assert after.count() == len(new) == counts.row_count == len(old) + counts.rows_inserted
+    changed = {k for k in old if new[k]._row_hash != old[k]._row_hash}
+    assert len(changed) == counts.rows_updated > 0 and all(new[k].transaction_amount_usd == 7 for k in changed)
+    assert counts.rows_inserted == sum(k.endswith("-new") for k in new) > 0
+    gone = files - set(after.inputFiles())
+    months = {old[k].as_of_month for k in old if old[k]._last_seen_at != new[k]._last_seen_at}
+    assert gone and {f.split("as_of_month=")[1][:7] for f in gone} == months and len(months) < 4 < len(files) / 4

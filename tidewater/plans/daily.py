@@ -2,8 +2,9 @@
 
 A warehouse remembers which raw batches it has loaded. A load takes the others,
 or those asked for, through silver and gold, and merges them into the tables of
-the load before it. Every load leaves a complete state; the transaction fact
-alone is shared, and each load adds its new rows to it.
+the load before it. Every load leaves a complete state. Transactions, prices
+and facts lie by month in folders that all loads share: a load adds its new rows
+and rewrites only months in which it changes rows.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class DailyWarehouse:
     def _runs(self, raw_dir: str, load: dict, now: str, before: tuple | None) -> tuple[SilverRun, GoldRun]:
         silver, gold = before or (None, None)
         silver = SilverRun(self.spark, raw_dir, now=now, previous=silver, batches=load["batches"],
-                           root=load.get("silver", f"{load['root']}/silver"))
+                           root=load.get("silver", f"{load['root']}/silver"), files=f"{self.ledger.root}/silver")
         return silver, GoldRun(silver, now=now, previous=gold, root=f"{load['root']}/gold", facts=f"{self.ledger.root}/facts")
 
     def current(self, raw_dir: str) -> tuple[SilverRun, GoldRun] | None:

@@ -20,7 +20,7 @@ from tidewater.functions.hashing import row_hash
 from tidewater.operators.keys import number_new_keys
 from tidewater.operators.merge import INSERT, UPDATE, append_new, merge_on_columns, merge_on_hash
 from tidewater.plans.silver import DEFAULT_NOW, SilverRun, ts
-from tidewater.plans.store import Warehouse, run_in_waves, step_lock
+from tidewater.plans.store import MONTH, Warehouse, by_month, run_in_waves, step_lock
 from tidewater.session import broadcast_if_small
 
 AUDIT_COLUMNS = ["created_date", "created_by", "modified_date", "modified_by"]
@@ -113,7 +113,6 @@ DEPENDS = {
 }
 
 POSITION_GRAIN = ["portfolio_key", "entity_key", "security_key", "as_of_date", "transaction_type"]
-MONTH = "as_of_month"
 AMOUNTS = ["transaction_amount_portfolio", "transaction_amount_local", "transaction_amount_usd"]
 FACT_PARENTS = [
     ("portfolio_enterprise_key", "portfolio_dimension", "portfolio_enterprise_key", "portfolio_key"),
@@ -337,11 +336,6 @@ def transaction_rows(resolved: DataFrame) -> DataFrame:
         *AMOUNTS, "base_fx_rate", "quantity", "order_id", "order_date", "order_status")
 
 
-def by_month(fact: DataFrame) -> DataFrame:
-    """Add the month of ``as_of_date``, by which large facts are partitioned."""
-    return fact.withColumn(MONTH, F.date_format("as_of_date", "yyyy-MM"))
-
-
 def position_key(*cols) -> F.Column:
     """Identifier of a position grain, stable across rebuilds."""
     return row_hash(*cols)

@@ -24,11 +24,13 @@ from tidewater.operators.rules import (
     QUARANTINE_COLUMNS, Rule, failed_rules, merge_quarantine, quarantine_rows,
 )
 from tidewater.plans import silver_specs as specs
-from tidewater.plans.store import Warehouse, run_in_waves, step_lock
+from tidewater.plans.store import MONTH, Warehouse, by_month, run_in_waves, step_lock
 from tidewater.session import broadcast_if_small
 from tidewater.sources.raw import RAW_FEEDS, data_version, read_table
 
 DEFAULT_NOW = "2026-01-01 00:00:00"
+# Tables that grow with time, and the date by whose month a lasting warehouse stores them.
+MONTHLY = {"position_transaction": "as_of_date", "ws_online_pricing": "price_date"}
 MATCH_COLUMNS = ["_wso_match_status", "_wso_match_key", "_wso_match_confidence"]
 
 
@@ -119,7 +121,9 @@ class SilverRun:
     ``ingested_before`` restricts the raw rows to those landed earlier.
     ``batches`` restricts them to the given batch ids. ``root`` places the run
     in a folder of its own instead of one named by its inputs; its merges then
-    keep track of when each key was last seen and ignore older versions.
+    keep track of when each key was last seen and ignore older versions. With
+    ``files``, a folder that all loads share, tables that grow with time lie
+    there by month, and a load writes only the months whose rows it changes.
     Tables are built on demand in dependency order and written once; a run
     with the same inputs and parameters reuses them.
     """
@@ -127,7 +131,8 @@ class SilverRun:
     def __init__(self, spark: SparkSession, raw_root: str, now: str = DEFAULT_NOW,
                  ingested_before: str | None = None, previous: "SilverRun | None" = None,
                  label: str = "silver", parents_from: "SilverRun | None" = None,
-                 batches: list[str] | None = None, root: str | None = None):
+                 batches: list[str] | None = None, root: str | None = None,
+                 files: str | None = None):
         self.spark = spark
         self.raw_root = raw_root.rstrip("/")
         self.now = now
@@ -136,6 +141,7 @@ class SilverRun:
         self.parents_from = parents_from
         self.batches = batches
         self.tracks_age = root is not None
+        self.files = files
         self.wh = Warehouse(spark, root) if root else Warehouse.for_run(
             spark, label, data_version(spark, self.raw_root, RAW_FEEDS), now, ingested_before,
             previous.wh.root if previous else None,
@@ -205,18 +211,7 @@ class SilverRun:
             StorageLevel.MEMORY_AND_DISK)
         try:
             new_rows = silver_rows(spec, staged, parents, self.now)
-            target = self._previous(f"silver/{spec.step}")
-            if self.tracks_age:
-                merged = merge_newer(target, new_rows.withColumn(
-                    "_last_seen_at", F.col("_source_modified_at")), spec.keys)
-            else:
-                merged = merge_on_hash(target, new_rows, spec.keys)
-            merge_obs = Observation(f"merge_{spec.step}_{uuid.uuid4().hex[:6]}")
-            merged = merged.observe(
-                merge_obs, *[F.count_if(F.col("_action") == a).alias(a)
-                             for a in (INSERT, UPDATE, UNCHANGED, IGNORED)],
-                F.count(F.lit(1)).alias("rows_total"))
-            self.wh.write(merged.drop("_action"), f"silver/{spec.step}")
+            merged = self._merge(spec, new_rows)
 
             stage_obs = Observation(f"stage_{spec.step}_{uuid.uuid4().hex[:6]}")
             observed = staged.observe(
@@ -229,12 +224,44 @@ class SilverRun:
                           f"quarantine/{spec.step}")
         finally:
             staged.unpersist()
-        m, s = merge_obs.get, stage_obs.get
-        return {"target_table": spec.table, "rows_read": s["rows_read"],
-                "rows_inserted": m[INSERT], "rows_updated": m[UPDATE],
-                "rows_unchanged": m[UNCHANGED], "rows_ignored": m[IGNORED],
-                "records_quarantined": s["records_quarantined"],
-                "rule_failures": s["rule_failures"], "rows_total": m["rows_total"]}
+        return {"target_table": spec.table, **stage_obs.get, **merged}
+
+    def _merge(self, spec: specs.ConformSpec, new_rows: DataFrame) -> dict:
+        """Merge conformed rows into the previous state of their table; returns the counts."""
+        name, target = f"silver/{spec.step}", self._previous(f"silver/{spec.step}")
+        if self.tracks_age:
+            new_rows = new_rows.withColumn("_last_seen_at", F.col("_source_modified_at"))
+        if self.files is None or spec.step not in MONTHLY:
+            merged = merge_newer(target, new_rows, spec.keys) if self.tracks_age else merge_on_hash(target, new_rows, spec.keys)
+            return self._counted(merged, lambda df: self.wh.write(df, name))
+        months, kept = None, 0
+        if target is not None:
+            new_rows = self.wh.write(new_rows, f"work/{spec.step}")
+            kept = self.previous.ensure(spec.step)["rows_total"]
+            if new_rows.isEmpty():
+                self.wh.adopt(name, self.previous.wh)
+                return {**dict.fromkeys(("rows_inserted", "rows_updated", "rows_unchanged", "rows_ignored"), 0), "rows_total": kept}
+            months = self._months_of_keys(spec, new_rows, target)
+            target = target.filter(F.col(MONTH).isin(*months))
+            kept -= target.count()
+        counts = self._counted(merge_newer(target, new_rows, spec.keys), lambda df: self.wh.grow(
+            by_month(df, MONTHLY[spec.step]), name, f"{self.files}/{spec.step}", [MONTH], self.previous and self.previous.wh, months))
+        return {**counts, "rows_total": counts["rows_total"] + kept}
+
+    def _counted(self, merged: DataFrame, write) -> dict:
+        obs = Observation(f"merge_{uuid.uuid4().hex[:6]}")
+        write(merged.observe(obs, *[F.count_if(F.col("_action") == a).alias(f"rows_{name}") for a, name in (
+            (INSERT, "inserted"), (UPDATE, "updated"), (UNCHANGED, "unchanged"), (IGNORED, "ignored"))],
+            F.count(F.lit(1)).alias("rows_total")).drop("_action"))
+        return obs.get
+
+    def _months_of_keys(self, spec: specs.ConformSpec, new_rows: DataFrame, target: DataFrame) -> list[str]:
+        """The months whose rows a merge can change: those that hold a key of the new rows.
+
+        New keys change no month's rows; they are added to it.
+        """
+        keys = broadcast_if_small(self.spark, new_rows.select(*spec.keys), new_rows.count())
+        return [r[0] for r in target.join(keys, spec.keys, "left_semi").select(MONTH).distinct().collect()]
 
     def _previous(self, name: str) -> DataFrame | None:
         if self.previous is None:

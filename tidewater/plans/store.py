@@ -29,9 +29,17 @@ from tidewater.sources.raw import SCHEMAS
 # Raised when stored tables change their meaning, so that older ones are not reused.
 LAYOUT = 1
 
+# The column by which large tables are partitioned.
+MONTH = "as_of_month"
+
 _LOCK = threading.RLock()
 
 
+def by_month(df: DataFrame, day: str = "as_of_date") -> DataFrame:
+    """Add the month of a date column, by which large tables are partitioned."""
+    return df.withColumn(MONTH, F.date_format(day, "yyyy-MM"))
+
+
 class Warehouse:
     """Tables of one warehouse state, kept under ``root``."""
 
