@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.clean import blank_to_null, strict_date, strict_decimal
 from tidewater.functions.hashing import row_hash
 from tidewater.operators import match
+from tidewater.operators.periods import periods_above
 from tidewater.plans import silver_specs as specs
 from tidewater.plans import views
 from tidewater.plans.retention import retention_label
@@ -220,15 +221,29 @@ def _valid_on(as_of: str) -> Column:
     return (F.col("effective_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") > d))
 
 
+# Rule, silver table, owner and owned key of the stakes that must not exceed one in sum.
+STAKE_SUMS = [
+    ("BRIDGE_PE_OWNERSHIP_SUM", "portfolio_entity_ownership", "portfolio_enterprise_key", "entity_enterprise_key"),
+    ("BRIDGE_EA_OWNERSHIP_SUM", "entity_asset_ownership", "entity_enterprise_key", "asset_enterprise_key")]
+
+
+def over_allocated_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every period in which the stakes of an owner, or in an owned record, sum to more than one."""
+    parts = []
+    for rule, step, owner, owned in STAKE_SUMS:
+        for side, key in (("owner", owner), ("owned", owned)):
+            stakes = silver_run(spark, raw_dir).table(step).withColumnRenamed(key, "group_key")
+            parts.append(periods_above(stakes, ["group_key"], "effective_date", "end_date", "ownership_pct", 1).select(
+                F.lit(rule).alias("rule_code"), F.lit(side).alias("side"), "group_key", "period_start", "period_end",
+                F.col("peak_weight").cast("decimal(15,4)").alias("peak_pct"), F.col("peak_rows").alias("peak_stakes")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def ownership_sum_check(spark: SparkSession, raw_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Owners and owned records whose stakes valid on ``as_of`` sum to more than one."""
     sr = silver_run(spark, raw_dir)
     parts = []
-    for rule, step, owner, owned in [
-            ("BRIDGE_PE_OWNERSHIP_SUM", "portfolio_entity_ownership", "portfolio_enterprise_key",
-             "entity_enterprise_key"),
-            ("BRIDGE_EA_OWNERSHIP_SUM", "entity_asset_ownership", "entity_enterprise_key",
-             "asset_enterprise_key")]:
+    for rule, step, owner, owned in STAKE_SUMS:
         stakes = sr.table(step).filter(_valid_on(as_of))
         for side, key in (("owner", owner), ("owned", owned)):
             parts.append(stakes.groupBy(F.col(key).alias("group_key"))
