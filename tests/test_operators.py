@@ -92,15 +92,25 @@ def test_strict_match_counts_distinct_candidates_exactly(spark):
             for i in range(60)]
     sdf = spark.createDataFrame(secs, "key string, bank_loan_id string, cusip string, isin string, "
                                       "ticker string, security_type string")
-    got = {r.key: r.candidate_count for r in cascade_match_strict(sdf, market, "key").collect()}
+    got = {r.key: r for r in cascade_match_strict(sdf, market, "key").collect()}
     mrows = market.collect()
+    assert len(got) == len(secs)
     for key, loan, cusip, isin, ticker, typ in secs:
-        cands = {m.wso_security_id for m in mrows
-                 if (loan is not None and m.bank_loan_id == loan)
-                 or (cusip is not None and m.cusip == cusip)
-                 or (isin is not None and m.isin == isin)
-                 or (ticker is not None and m.ticker == ticker and m.security_type == typ)}
-        assert got[key] == len(cands), key
+        tiers = [("BANK_LOAN_ID", lambda m: loan is not None and m.bank_loan_id == loan),
+                 ("CUSIP", lambda m: cusip is not None and m.cusip == cusip),
+                 ("ISIN", lambda m: isin is not None and m.isin == isin),
+                 ("TICKER_TYPE", lambda m: ticker is not None and m.ticker == ticker and m.security_type == typ)]
+        hits = [(label, m) for label, same in tiers for m in mrows if same(m)]
+        found = {m.wso_security_id: m for _, m in hits}
+        row, own = got[key], (loan, cusip, isin, ticker)
+        assert row.candidate_count == len(found), key
+        assert row._wso_match_status == ("UNMATCHED", "MATCHED", "AMBIGUOUS")[min(len(found), 2)]
+        assert row._wso_match_key == (hits[0][0] if hits else None)
+        assert row._wso_match_confidence == ("EXACT" if len(found) == 1 else None)
+        if len(found) == 1:
+            (m,) = found.values()
+            own = tuple(b if b is not None else a for a, b in zip(own, (m.bank_loan_id, m.cusip, m.isin, m.ticker)))
+        assert (row.bank_loan_id, row.cusip, row.isin, row.ticker, row.security_type) == (*own, typ)
 
 
 def _events(spark):

@@ -7,7 +7,6 @@ out into one row per candidate: each security joins at most one row per tier.
 
 from __future__ import annotations
 
-from itertools import combinations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -87,56 +86,45 @@ def cascade_match(left: DataFrame, ref: DataFrame, ref_id: str = "wso_security_i
             .drop(*drop))
 
 
+def _shared_identifiers(tiers) -> Column:
+    """For every set of tiers a struct of its number and the row's values for it; NULL if one is missing."""
+    sets = []
+    for number in range(1, 1 << len(tiers)):
+        cols = list(dict.fromkeys(c for i, tier in enumerate(tiers) if number >> i & 1 for c in tier[1]))
+        sets.append(F.when(_all_present(cols), F.struct(F.lit(number).alias("tiers"), F.array(*cols).alias("values"))))
+    return F.array(*sets)
+
+
 def cascade_match_strict(left: DataFrame, ref: DataFrame, key: str,
                          ref_id: str = "wso_security_id", tiers=SECURITY_TIERS) -> DataFrame:
     """Strict matching: several distinct candidates on any identifier is AMBIGUOUS.
 
-    The number of distinct candidates over all tiers is computed exactly by
-    inclusion and exclusion over the tiers: for every set of tiers, the
-    market rows agreeing on all of them are counted per combined value.
-    No security is ever paired with its individual candidates.
+    ``key`` tells the rows of ``left`` apart. Every record is listed once for
+    each set of tiers whose identifiers it has, and market records are counted
+    per listed value. One join with these counts gives the number of distinct
+    candidates by inclusion and exclusion, so no security is ever paired with
+    its individual candidates, however many share an identifier.
     """
-    out = left
-    tags = [t[0] for t in tiers]
-    cols_of = {t[0]: t[1] for t in tiers}
-    count_terms = []
-    for size in range(1, len(tiers) + 1):
-        for subset in combinations(tags, size):
-            cols = list(dict.fromkeys(c for tag in subset for c in cols_of[tag]))
-            name = "_x_" + "_".join(subset)
-            grouped = (ref.filter(_all_present(cols))
-                       .groupBy(*[F.col(c).alias(f"{name}_{c}") for c in cols])
-                       .agg(F.count_distinct(ref_id).alias(name),
-                            F.min(F.struct(F.col(ref_id).alias("id"),
-                                           *[F.col(c) for c in IDENTIFIERS])).alias(name + "_b")))
-            cond = reduce(lambda a, b: a & b, [out[c] == grouped[f"{name}_{c}"] for c in cols])
-            out = out.join(grouped, cond, "left").drop(*[f"{name}_{c}" for c in cols])
-            if size > 1:
-                out = out.drop(name + "_b")
-            sign = 1 if size % 2 else -1
-            count_terms.append(F.coalesce(F.col(name), F.lit(0)) * F.lit(sign))
-    n = reduce(lambda a, b: a + b, count_terms).cast("bigint")
-    first_key = None
-    best = None
-    for tag, _, label, _ in tiers:
-        hit = F.col(f"_x_{tag}").isNotNull()
-        first_key = F.when(hit, F.lit(label)) if first_key is None else first_key.when(hit, F.lit(label))
-        best = F.when(hit, F.col(f"_x_{tag}_b")) if best is None else best.when(hit, F.col(f"_x_{tag}_b"))
-    out = (out.withColumn("candidate_count", n)
-           .withColumn("_wso_match_status",
-                       F.when(F.col("candidate_count") == 1, F.lit("MATCHED"))
-                       .when(F.col("candidate_count") > 1, F.lit("AMBIGUOUS"))
-                       .otherwise(F.lit("UNMATCHED")))
-           .withColumn("_wso_match_key", F.when(F.col("candidate_count") > 0, first_key))
-           .withColumn("_wso_match_confidence",
-                       F.when(F.col("candidate_count") == 1, F.lit("EXACT"))
-                       .otherwise(F.lit(None).cast("string")))
-           .withColumn("_best", best))
-    single = F.col("candidate_count") == 1
-    for c in IDENTIFIERS:
-        out = out.withColumn(c, F.when(single, F.coalesce(F.col("_best")[c], F.col(c)))
-                             .otherwise(F.col(c)))
-    return out.drop(*[c for c in out.columns if c.startswith("_x_")], "_best")
+    counts = (ref.select(ref_id, *IDENTIFIERS, F.explode(_shared_identifiers(tiers)).alias("_shared"))
+              .filter("_shared is not null").groupBy("_shared")
+              .agg(F.count_distinct(ref_id).alias("_n"),
+                   F.min(F.struct(F.col(ref_id).alias("id"), *IDENTIFIERS)).alias("_lowest")))
+    listed = (left.select(key, F.struct(*left.columns).alias("_row"), F.posexplode(_shared_identifiers(tiers)).alias("_at", "_shared"))
+              .filter("_at = 0 or _shared is not null"))                  # the first one keeps rows without identifiers
+    number = F.col("_shared.tiers")
+    sign = F.when(F.bit_count(number) % 2 == 1, 1).otherwise(-1)
+    single_tier = F.when((F.bit_count(number) == 1) & F.col("_n").isNotNull(), F.struct(number.alias("tier"), "_lowest"))
+    found = (listed.join(counts, "_shared", "left").groupBy(key)
+             .agg(F.any_value("_row").alias("_row"), F.coalesce(F.sum(sign * F.col("_n")), F.lit(0)).alias("candidate_count"),
+                  F.min(single_tier).alias("_best")))
+    one, some = F.col("candidate_count") == 1, F.col("candidate_count") > 0
+    label = F.element_at(F.create_map(*[F.lit(v) for i, tier in enumerate(tiers) for v in (1 << i, tier[2])]), F.col("_best.tier"))
+    own = [F.when(one, F.coalesce(F.col(f"_best._lowest.{c}"), F.col(f"_row.{c}"))).otherwise(F.col(f"_row.{c}")).alias(c)
+           if c in IDENTIFIERS else F.col(f"_row.{c}") for c in left.columns]
+    return found.select(
+        *own, "candidate_count",
+        F.when(one, "MATCHED").when(some, "AMBIGUOUS").otherwise("UNMATCHED").alias("_wso_match_status"),
+        F.when(some, label).alias("_wso_match_key"), F.when(one, "EXACT").alias("_wso_match_confidence"))
 
 
 def identifier_ambiguity(ref: DataFrame, ref_id: str = "wso_security_id",
