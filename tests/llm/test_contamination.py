@@ -37,3 +37,14 @@ def test_passages_with_one_changed_word_are_found_wherever_it_stands(spark):
             want.append([n] if 5 * (n - 4 - lost) >= 4 * (n - 4) else [])
     got = find_benchmark_items(odd.documents(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [r.benchmark_items for r in got] == want
+
+
+def test_weights_do_not_depend_on_the_size_of_blocks(spark):
+    # Made-up items that share most of their words, so that only the whole benchmark tells what is common.
+    common = [f"c{i}" for i in range(18)]
+    items = [(n, " ".join(common + [f"own{n}x{i}" for i in range(12)])) for n in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [" ".join(t.split()[7:]) for _, t in items] + [" ".join(t.split()[:20]) for _, t in items]
+    whole, split = ([r.benchmark_items for r in find_benchmark_items(odd.documents(spark, texts), benchmark, items_at_once=n).orderBy("doc_id").collect()]
+                    for n in (1000, 7))
+    assert whole == split == [[n] for n in range(40)] + [[]] * 40
