@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from tidewater.functions.clean import blank_to_null
 from tidewater.functions.finance import internal_rate
 from tidewater.operators.asof import latest_on, running_sum_on
+from tidewater.operators.lots import first_in_first_out
 from tidewater.operators.match import IDENTIFIERS, cascade_match
 from tidewater.plans.runs import gold_run, silver_run
 from tidewater.plans.silver import SilverRun
+from tidewater.plans.store import Warehouse
 from tidewater.session import broadcast_if_small
 
 PRICES = "gold/security_price_fact"
+OPEN_LOTS, REALIZED_GAINS = "gold/open_lots", "gold/realized_gain_fact"
 
 
 def month_ends(first: date, last: date) -> list[date]:
@@ -78,6 +81,30 @@ def mark_to_market(spark: SparkSession, raw_dir: str, first: date = date(2024, 1
     return value_holdings(silver.table("position_transaction"), wh.read(PRICES), month_ends(first, last))
 
 
+# ------------------------------------------------------------------------ gains
+def realized_gains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What every sale gained over the purchases it came from, first in, first out.
+
+    Cancelled trades and those without a quantity or USD amount don't count. A
+    sale beyond the holding gains on the covered part only. The lots that are still
+    open are written as a gold table beside the gains.
+    """
+    wh = gold_run(spark, raw_dir).wh
+    if not wh.has_table(REALIZED_GAINS):
+        holding = ["portfolio_enterprise_key", "security_enterprise_key"]
+        trades = silver_run(spark, raw_dir).table("position_transaction").filter(
+            "transaction_type in ('BUY', 'SELL') and transaction_status != 'CANCELLED' and quantity > 0 and transaction_amount_usd is not null")
+        sales, lots = first_in_first_out(trades.select(
+            *holding, F.col("stm_transaction_id").alias("id"), F.col("as_of_date").alias("day"), F.col("transaction_type").alias("kind"),
+            "quantity", F.col("transaction_amount_usd").alias("amount")), holding, Warehouse.scratch(spark, "lots").write)
+        names = [F.col("id").alias("stm_transaction_id"), *holding, F.col("day").alias("as_of_date"), "quantity"]
+        proceeds = -F.col("amount").cast("double") * F.col("matched").cast("double") / F.col("quantity").cast("double")
+        wh.write(lots.select(*names, F.col("left").alias("quantity_left"), F.col("cost").alias("cost_usd")), OPEN_LOTS)
+        wh.write(sales.select(*names, F.col("matched").alias("matched_quantity"), (proceeds + 0.0).alias("proceeds_usd"),
+                              F.col("cost").alias("cost_usd"), (proceeds - F.col("cost")).alias("gain_usd")), REALIZED_GAINS)
+    return wh.read(REALIZED_GAINS)
+
+
 # ------------------------------------------------------------------------ funds
 def fund_returns(transactions: DataFrame, portfolios: DataFrame, as_of: date,
                  portfolio_rows: int | None = None) -> DataFrame:
