@@ -9,6 +9,7 @@ sum of all earlier shards' lengths.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -72,6 +73,10 @@ class Encoder:
         self._add([parts[i] for i in common], ids, counts)
 
     def _learn(self, parts: list[str]) -> None:
+        for low in range(0, len(parts), 2048):                # few at a time, so that their memory is used again
+            self._learn_some(parts[low:low + 2048])
+
+    def _learn_some(self, parts: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
         self._add(parts, np.fromiter(chain.from_iterable(encoded), self.width, counts.sum()), counts)
@@ -95,6 +100,15 @@ class Encoder:
 
         NULL counts as the empty text. The last offset is the number of ids.
         """
+        collects = gc.isenabled()
+        gc.disable()                                          # the many lists made here hold no cycles to look for
+        try:
+            return self._encode(texts, end)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         parts: list[str | None] = []
         last = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
