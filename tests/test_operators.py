@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.dedup import dedup_latest
+from tidewater.operators.dedup import dedup_latest, latest_where_repeated
 from tidewater.operators.keys import number_new_keys
 from tidewater.operators.match import cascade_match, cascade_match_strict
 from tidewater.operators.merge import merge_on_hash
@@ -26,6 +26,25 @@ def test_dedup_latest_keeps_newest_and_all_null_keys(spark):
     assert out == {("k1", "new"), ("k2", "tie-high"), (None, "n1"), (None, "n2")}
 
 
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    day = T(2025, 1, 1)
+    once = [(f"k{i}", i % 3, day, f"r{i}", "once") for i in range(50)]
+    again = [("k1", 7, day, "a1", "old"), ("k1", 7, T(2025, 1, 2), "a0", "new"), ("k2", 7, day, "a2", "low"), ("k2", 7, day, "a3", "high")]
+    no_key = [(None, 1, day, "n1", "none"), (None, 1, day, "n2", "none"), ("k1", None, day, "n3", "none"), ("k1", None, day, "n4", "none")]
+    schema = "k string, n int, _ingested_at timestamp_ntz, _record_id string, v string"
+    df = spark.createDataFrame(once + again + no_key, schema)
+    latest, cached = latest_where_repeated(df, ["k", "n"])
+    expected = sorted(map(str, dedup_latest(df, ["k", "n"]).collect()))
+    assert sorted(map(str, latest.collect())) == expected and len(expected) == 56
+    assert cached[-1].count() == 2                          # the other 54 rows were not shuffled
+    spark.conf.set("tidewater.broadcast.maxBytes", "1")     # too many repeated keys to broadcast
+    try:
+        assert sorted(map(str, latest_where_repeated(df, ["k", "n"])[0].collect())) == expected
+    finally:
+        spark.conf.unset("tidewater.broadcast.maxBytes")
+    assert latest_where_repeated(spark.createDataFrame(once, schema), ["k", "n"])[1] == []
+
+
 def test_rules_count_null_as_failure_and_respect_guards(spark):
     df = spark.createDataFrame([(None, 1), ("a", None), ("a", 5)], "k string, n int")
     rules = [Rule("POSITIVE", F.col("n") <= 0, "n must be positive", F.col("k").isNotNull()),
