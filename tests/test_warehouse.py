@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import jobs, reports
+from tidewater.plans import jobs, reports, silver
 from tidewater.plans import silver_specs as specs
 from tidewater.plans.gold import GOLD_STEPS, GoldRun
 from tidewater.plans.runs import silver_run
@@ -136,3 +136,17 @@ def test_full_load_logs_its_steps(spark, data_dir):
         assert log[f"gold.{name}"].rows_read == silver[f"silver.{source}"].rows_inserted
         assert log[f"gold.{name}"].start_time >= log[f"silver.{source}"].end_time
     assert log["gold.position_team_bridge"].start_time >= log["gold.position_fact"].end_time
+
+
+def test_rows_are_cleaned_once_before_they_are_split(spark, tmp_path):
+    rows = [("r1", "ENT-IT-1", "One", "2024-01-01"), ("r2", "ENT-IT-2", "Two", "soon")]
+    raw = spark.createDataFrame(rows, "_record_id string, investment_team_id string, team_name string, start_date string")
+    path = str(tmp_path / "raw")
+    (raw.selectExpr("*", "'investment_team' as _record_type", "'b' as _batch_id", "timestamp_ntz '2024-01-02 00:00:00' as _ingested_at",
+                    "cast(null as string) as team_short_name", "cast(null as string) as stop_date").write.parquet(path))
+    spec = specs.SPECS["investment_team"]()
+    staged, counts = silver.counted(silver.check(spec, silver.clean(spec, spark.read.parquet(path)), {}))
+    loaded = silver.silver_rows(spec, staged, {}, silver.DEFAULT_NOW)
+    assert loaded._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2      # one for each of the two dates
+    assert [r[0] for r in loaded.collect()] == ["IT-1"]
+    assert counts.get == {"rows_read": 2, "records_quarantined": 1, "rule_failures": 1}
