@@ -21,7 +21,7 @@ from tidewater.operators.keys import number_new_keys
 from tidewater.operators.merge import INSERT, UPDATE, append_new, merge_on_columns, merge_on_hash
 from tidewater.plans.silver import DEFAULT_NOW, SilverRun, ts
 from tidewater.plans.store import MONTH, Warehouse, by_month, run_in_waves, step_lock
-from tidewater.session import broadcast_if_small
+from tidewater.session import broadcast_if_small, fits_broadcast
 
 AUDIT_COLUMNS = ["created_date", "created_by", "modified_date", "modified_by"]
 ALLOCATION_TOLERANCE = 0.001
@@ -279,29 +279,43 @@ class GoldRun:
         incoming = transaction_rows(resolved).select(
             "*", ts(self.now).alias("created_date"), F.lit(self.actor).alias("created_by"))
         if self.facts:
-            return {**self._add_transactions(incoming), "rows_unresolved": unresolved}
+            rows = self._rows(dims)
+            in_place = self.silver.files is not None and all(
+                fits_broadcast(self.spark, dims[d].select(ek, sk), rows[d]) for _, d, ek, sk in FACT_PARENTS)
+            return {**self._add_transactions(incoming, in_place), "rows_unresolved": unresolved}
         merged = append_new(self._previous("position_transactions_fact"), incoming,
                             ["position_transaction_fact_key"])
         metrics = self._write_merge(merged, "position_transactions_fact")
         metrics["rows_unresolved"] = unresolved
         return metrics
 
-    def _add_transactions(self, incoming: DataFrame) -> dict:
-        """Write only transactions whose id is not yet in the fact, partitioned by month."""
-        name, total = "position_transactions_fact", 0
+    def _add_transactions(self, incoming: DataFrame, in_place: bool) -> dict:
+        """Write only transactions whose id is not yet in the fact, partitioned by month.
+
+        Ids alone are compared, and rows move only where the new ids are too many to
+        broadcast. ``in_place`` tells that the incoming rows lie by month as they are read.
+        """
+        name, key, total = "position_transactions_fact", "position_transaction_fact_key", 0
         if self.previous:
             total = self.previous.ensure(name)["rows_total"]
-            incoming = incoming.join(self.previous.table(name).select("position_transaction_fact_key"),
-                                     "position_transaction_fact_key", "left_anti")
+            held = self.previous.table(name).select(key)
+            ids = self.wh.write(incoming.select(key).join(held, key, "left_anti"), f"work/{name}_ids")
+            if fits_broadcast(self.spark, ids, number := ids.count()):
+                incoming = incoming.join(broadcast_if_small(self.spark, ids, number), key, "left_semi")
+            else:
+                incoming, in_place = incoming.join(held, key, "left_anti"), False
         obs = Observation(f"fact_{uuid.uuid4().hex[:6]}")
-        self.wh.grow(by_month(incoming).observe(obs, F.count(F.lit(1)).alias("n")), f"gold/{name}",
-                     f"{self.facts}/{name}", [MONTH], self.previous.wh if self.previous else None)
+        rows = by_month(incoming).observe(obs, F.count(F.lit(1)).alias("n"))
+        self.wh.grow(None if in_place else rows, f"gold/{name}", f"{self.facts}/{name}", [MONTH],
+                     self.previous.wh if self.previous else None, placed=rows if in_place else None)
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_total": total + obs.get["n"]}
 
-    def _write_rebuilt(self, rows: DataFrame, step: str) -> DataFrame:
+    def _write_rebuilt(self, rows: DataFrame, step: str, in_place: bool = False, derived: dict | None = None) -> DataFrame:
         """Write a rebuilt table, by month where the run keeps its facts by month."""
         if self.facts:
-            return self.wh.grow(by_month(rows), f"gold/{step}", f"{self.facts}/{step}", [MONTH])
+            rows = by_month(rows)
+            return self.wh.grow(None if in_place else rows, f"gold/{step}", f"{self.facts}/{step}", [MONTH],
+                                placed=rows if in_place else None, derived=derived)
         return self.wh.write(rows, f"gold/{step}")
 
     def _position_fact(self) -> dict:
@@ -309,16 +323,18 @@ class GoldRun:
         rebuilt = position_rows(fact)
         obs = Observation(f"pos_{uuid.uuid4().hex[:6]}")
         rebuilt = rebuilt.observe(obs, F.count(F.lit(1)).alias("n"))
-        self._write_rebuilt(rebuilt, "position_fact")
+        self._write_rebuilt(rebuilt, "position_fact", derived=position_derived())
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
                 "rows_total": obs.get["n"]}
 
     def _position_team_bridge(self) -> dict:
-        bridge = team_bridge_rows(self.table("position_fact"), self.table("security_dimension"),
-                                  self.ensure("security_dimension").get("rows_total"))
+        securities, number = self.table("security_dimension"), self.ensure("security_dimension").get("rows_total")
+        bridge = team_bridge_rows(self.table("position_fact"), securities, number)
         obs = Observation(f"ptb_{uuid.uuid4().hex[:6]}")
-        written = self._write_rebuilt(bridge.observe(obs, F.count(F.lit(1)).alias("n")), "position_team_bridge")
-        off = allocation_check(written, ["position_fact_key"], "allocation_pct",
+        written = self._write_rebuilt(bridge.observe(obs, F.count(F.lit(1)).alias("n")), "position_team_bridge",
+                                      in_place=fits_broadcast(self.spark, teams_of(securities), number))
+        packed = written.select(F.unhex("position_fact_key").alias("position_fact_key"), "allocation_pct")
+        off = allocation_check(packed, ["position_fact_key"], "allocation_pct",
                                ALLOCATION_TOLERANCE).count()
         return {"rows_inserted": obs.get["n"], "rows_updated": 0, "rows_unresolved": 0,
                 "rows_total": obs.get["n"], "allocation_warnings": off}
@@ -341,6 +357,11 @@ def position_key(*cols) -> F.Column:
     return row_hash(*cols)
 
 
+def position_derived() -> dict[str, F.Column]:
+    """The columns of a position that follow from its grain."""
+    return {"position_fact_key": position_key(*POSITION_GRAIN)}
+
+
 def position_rows(fact: DataFrame) -> DataFrame:
     """Daily flows: amounts summed per position grain (NULL when all are NULL)."""
     return (fact.groupBy(*POSITION_GRAIN)
@@ -349,12 +370,14 @@ def position_rows(fact: DataFrame) -> DataFrame:
                     F.lit("DAILY_SUMMARY").alias("position_type"), *AMOUNTS))
 
 
+def teams_of(securities: DataFrame) -> DataFrame:
+    return securities.select("security_key", "investment_team_key")
+
+
 def team_bridge_rows(positions: DataFrame, securities: DataFrame,
                      security_rows: int | None = None) -> DataFrame:
     """Each position allocated wholly to its security's team."""
-    teams = broadcast_if_small(positions.sparkSession,
-                               securities.select("security_key", "investment_team_key"),
-                               security_rows)
+    teams = broadcast_if_small(positions.sparkSession, teams_of(securities), security_rows)
     return (positions.join(teams, "security_key")
             .select(*POSITION_GRAIN, "position_fact_key", "investment_team_key",
                     F.lit(1).cast("decimal(5,4)").alias("allocation_pct")))

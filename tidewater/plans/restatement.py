@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.hashing import row_hash
 from tidewater.plans import gold as g
-from tidewater.session import broadcast_if_small
+from tidewater.plans.store import Warehouse
+from tidewater.session import broadcast_if_small, fits_broadcast
 
 FACT, KEY = "position_transactions_fact", "position_transaction_fact_key"
 CORRECTIONS = "restatement/corrections"
@@ -25,16 +26,20 @@ def _current_rows(gold: g.GoldRun) -> DataFrame:
     return g.with_parents(gold.silver.table("position_transaction"), g.FACT_PARENTS, dims, gold._rows(dims))
 
 
-def corrections(gold: g.GoldRun) -> DataFrame:
+def corrections(gold: g.GoldRun, wh: Warehouse) -> DataFrame:
     """Fact rows as they should be, where they differ from what the fact holds, and their month in the fact.
 
-    The fact takes part in the join with its key and a hash of its values only.
+    Only keys and half of each row's hash, packed to 16 bytes, are joined to find the
+    keys that differ. These are written to ``wh`` and pick the whole rows.
     """
     now = g.transaction_rows(_current_rows(gold).filter("_resolved"))
-    held = gold.table(FACT).select(KEY, "created_date", "created_by", F.col(g.MONTH).alias("_month_before"),
-                                   row_hash(*now.columns).alias("_held"))
-    return (now.withColumn("_now", row_hash(*now.columns)).join(held, KEY)
-            .filter(F.col("_now") != F.col("_held")).drop("_now", "_held"))
+    packed = F.unhex(F.substring(row_hash(*now.columns), 1, 32))
+    held = gold.table(FACT)
+    differ = wh.write(now.select(KEY, packed.alias("_now")).join(held.select(KEY, packed.alias("_held")), KEY)
+                      .filter(F.col("_now") != F.col("_held")).select(KEY), "restatement/keys")
+    keys = broadcast_if_small(gold.spark, differ, differ.count())
+    held = held.select(KEY, "created_date", "created_by", F.col(g.MONTH).alias("_month_before"))
+    return now.join(keys, KEY, "left_semi").join(held.join(keys, KEY, "left_semi"), KEY)
 
 
 def unresolved_corrections(gold: g.GoldRun) -> DataFrame:
@@ -58,7 +63,7 @@ def restate(before: g.GoldRun, after: g.GoldRun) -> DataFrame | None:
     """
     wh, spark = after.wh, after.spark
     if not wh.has_table(CORRECTIONS):
-        wh.write(corrections(before), CORRECTIONS)
+        wh.write(corrections(before, wh), CORRECTIONS)
     changed = wh.read(CORRECTIONS)
     counts = (g.by_month(changed).groupBy(g.MONTH, "_month_before").count()).collect()     # at most one row a pair of months
     if not counts:
@@ -66,10 +71,11 @@ def restate(before: g.GoldRun, after: g.GoldRun) -> DataFrame | None:
     months = {r[0] for r in counts} | {r[1] for r in counts}
     touched = F.col(g.MONTH).isin(*months)
 
-    def replace(step: str, rows: DataFrame) -> None:
+    def replace(step: str, rows: DataFrame | None, placed: DataFrame | None = None, derived: dict | None = None) -> None:
         if wh.step_done(step) is None:
             earlier = before.ensure(step)["rows_total"] - before.table(step).filter(touched).count()
-            written = wh.grow(g.by_month(rows), f"gold/{step}", f"{after.facts}/{step}", [g.MONTH], before.wh, months)
+            written = wh.grow(rows and g.by_month(rows), f"gold/{step}", f"{after.facts}/{step}", [g.MONTH], before.wh, months,
+                              placed=placed and g.by_month(placed), derived=derived)
             wh.mark_done(step, {**before.ensure(step), "rows_total": earlier + written.filter(touched).count()})
 
     for step in g.GOLD_STEPS:
@@ -77,13 +83,20 @@ def restate(before: g.GoldRun, after: g.GoldRun) -> DataFrame | None:
             wh.adopt(f"gold/{step}", before.wh)
             wh.mark_done(step, before.ensure(step))
     old = before.table(FACT)
-    keys = broadcast_if_small(spark, changed.select(KEY), sum(r[2] for r in counts))
-    replace(FACT, old.filter(touched).join(keys, KEY, "left_anti").drop(g.MONTH)
-            .unionByName(changed.drop("_month_before")))
-    replace("position_fact", g.position_rows(after.table(FACT).filter(touched)))
-    replace("position_team_bridge", g.team_bridge_rows(
-        after.table("position_fact").filter(touched).drop(g.MONTH), after.table("security_dimension"),
-        after.ensure("security_dimension").get("rows_total")))
+    keys, number = changed.select(KEY), sum(r[2] for r in counts)
+    stay = old.filter(touched).join(broadcast_if_small(spark, keys, number), KEY, "left_anti").drop(g.MONTH)
+    corrected = changed.drop("_month_before")
+    if fits_broadcast(spark, keys, number):
+        replace(FACT, corrected, placed=stay)
+    else:
+        replace(FACT, stay.unionByName(corrected))
+    replace("position_fact", g.position_rows(after.table(FACT).filter(touched)), derived=g.position_derived())
+    securities, number = after.table("security_dimension"), after.ensure("security_dimension").get("rows_total")
+    bridge = g.team_bridge_rows(after.table("position_fact").filter(touched).drop(g.MONTH), securities, number)
+    if fits_broadcast(spark, g.teams_of(securities), number):
+        replace("position_team_bridge", None, placed=bridge)
+    else:
+        replace("position_team_bridge", bridge)
 
     corrected = g.by_month(changed).groupBy(g.MONTH).agg(F.count(F.lit(1)).alias("corrected_count"))
     usd_after = monthly_usd(after.table(FACT).filter(touched), "usd_after")
