@@ -37,3 +37,15 @@ def test_a_landing_that_stopped_halfway_leaves_nothing(spark, tmp_path):
     assert not wh.has_table("raw/entity_raw")
     wh.put_json = commit
     assert land_feed(spark, str(tmp_path), "entity_raw", NOW, wh) == 1 and landed_table(wh, "entity_raw").count() == 1
+
+
+def test_files_of_landed_batches_are_not_opened_again(spark, tmp_path):
+    put(tmp_path, "001", "a.jsonl", [json.dumps({"_record_type": "entity", "entity_id": "1"})])
+    wh = Warehouse.scratch(spark, "landing-test")
+    assert land_feed(spark, str(tmp_path), "entity_raw", NOW, wh) == 1
+    (tmp_path / "_batch_id=001" / "b.jsonl.gz").write_text("deliberately not a gzip file, so that reading it fails")
+    put(tmp_path, "002", "c.jsonl", [json.dumps({"_record_type": "entity", "entity_id": "2"})])
+    (tmp_path / "_batch_id=003").mkdir()
+    (tmp_path / "_batch_id=003" / "empty.jsonl").touch()
+    assert [land_feed(spark, str(tmp_path), "entity_raw", NOW, wh) for _ in range(2)] == [1, 0]
+    assert {r[0] for r in landed_table(wh, "entity_raw").select("entity_id").collect()} == {"1", "2"}

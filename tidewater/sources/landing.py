@@ -18,6 +18,8 @@ from tidewater.plans.store import Warehouse
 from tidewater.sources.raw import LANDING_COLUMNS, SCHEMAS
 
 CORRUPT = "_corrupt_record"
+# What Spark tells about files without opening them; it reads ``content`` only on request.
+FILES = "path string, modificationTime timestamp, length long, content binary, _batch_id string"
 
 
 def business_columns(feed: str) -> list[str]:
@@ -32,10 +34,19 @@ def read_feed_files(spark: SparkSession, source_dir: str, feed: str) -> DataFram
     return files.withColumn("_source_file", F.col("_metadata.file_name"))
 
 
+def delivered_batches(spark: SparkSession, source_dir: str) -> set[str]:
+    """The batches that have files with content, told by the folders' listing alone."""
+    files = spark.read.format("binaryFile").schema(FILES).load(source_dir)
+    return {r[0] for r in files.filter("length > 0").select("_batch_id").distinct().collect()}
+
+
 def land_feed(spark: SparkSession, source_dir: str, feed: str, now: str, wh: Warehouse) -> int:
-    """Append the files' new batches to the raw table; returns the number of new batches."""
+    """Append the files' new batches to the raw table; returns the number of new batches.
+
+    Files already lie by batch, so their lines are read once and written where they are read.
+    """
     name, files = f"raw/{feed}", read_feed_files(spark, source_dir, feed)
-    batches = {r[0] for r in files.select("_batch_id").distinct().collect()}
+    batches = delivered_batches(spark, source_dir)
     if wh.has_table(name):
         batches -= {r[0] for r in wh.read(name).select("_batch_id").distinct().collect()}
     if not batches:
@@ -46,7 +57,7 @@ def land_feed(spark: SparkSession, source_dir: str, feed: str, now: str, wh: War
         record_id.alias("_record_id"), "_batch_id", F.lit(now).cast("timestamp_ntz").alias("_ingested_at"),
         "_source_file", *business_columns(feed), CORRUPT)
     parts = ["_batch_id", *(["_record_type"] if "_record_type" in rows.columns else [])]
-    wh.grow(rows, name, wh.path(f"{name}-files"), parts, wh)
+    wh.grow(None, name, wh.path(f"{name}-files"), parts, wh, placed=rows)
     return len(batches)
 
 
