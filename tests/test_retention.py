@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tidewater.functions.hashing import row_hash
 from tidewater.plans import retention
 from tidewater.plans.retention import Maintenance, maintain, maintained_tables, policies_not_applied, retention_maintenance
 from tidewater.plans.store import Warehouse
@@ -79,3 +80,11 @@ def test_all_tables_with_a_policy_are_maintained(spark, data_dir):
         want.add((name, policy.policy_id, labels.total(), labels["keep"], labels["archive"], labels["purge"]))
     assert set(map(tuple, retention_maintenance(spark, raw).collect())) == want and len(want) == len(in_force) > 5
     assert retention.retention_maintenance(spark, raw).count() == len(want)
+
+
+def test_columns_that_follow_from_others_are_kept(spark):
+    wh, rows = Warehouse.scratch(spark, "retention"), made_up_rows(spark).withColumn("digest", row_hash("id", "as_of_date"))
+    maintain(wh, policies(spark, 500, 650), {"t": (rows, "as_of_date")}, "2025-12-31",
+             {"t": {"digest": row_hash("id", "as_of_date")}})
+    kept = Maintenance(wh).live("t").unionByName(Maintenance(wh).archive("t"))
+    assert kept.columns == rows.columns and kept.count() > 0 and kept.exceptAll(rows).isEmpty()

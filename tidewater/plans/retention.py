@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.hashing import row_hash
+from tidewater.plans.gold import position_derived
 from tidewater.plans.quality import LANDING_TABLES
 from tidewater.plans.runs import gold_run, silver_run
+from tidewater.plans.silver_specs import SPECS
 from tidewater.plans.store import Warehouse, locked, run_in_waves
 from tidewater.sources.raw import data_version, read_table
 
@@ -52,11 +55,13 @@ class Maintenance:
         """The rows that all runs have moved to the table's archive."""
         return self.wh.read(table).filter(F.col(SLICE).startswith(ARCHIVE)).drop(SLICE)
 
-    def run(self, table: str, given: DataFrame, dated_by: str, policy, as_of: str) -> tuple:
+    def run(self, table: str, given: DataFrame, dated_by: str, policy, as_of: str,
+            derived: dict[str, Column] | None = None) -> tuple:
         """Apply a policy to a table: the state of earlier runs or, in the first run, the ``given`` rows.
 
         Rows age by the column ``dated_by``; rows without a date are kept. Returns
         the counts of an outcome row. Months without rows to move keep their files.
+        The columns of ``derived`` follow from others, so that rows move without them.
         """
         known = self.wh.has_table(table)
         rows = self.wh.read(table).filter(F.col(SLICE).startswith(KEEP)) if known else given
@@ -70,11 +75,17 @@ class Maintenance:
                 rows = rows.filter(F.col(SLICE).isin(*[f"{KEEP}-{m}" for m in moving])).drop(SLICE)
             written = rows.withColumn(SLICE, F.concat_ws("-", label, month)).filter(~F.col(SLICE).startswith(PURGE))
             self.wh.grow(written, table, self.wh.path(f"files/{table}"), [SLICE], self.wh if known else None,
-                         {f"{KEEP}-{m}" for m in moving} if known else None)
+                         {f"{KEEP}-{m}" for m in moving} if known else None, derived=derived)
         total = {what: sum(n for (_, w), n in counts.items() if w == what) for what in (KEEP, ARCHIVE, PURGE)}
         return (table, policy.policy_id, sum(total.values()), total[KEEP], total[ARCHIVE], total[PURGE])
 
 
+def derived_columns() -> dict[str, dict[str, Column]]:
+    """The columns of maintained tables that follow from their other columns."""
+    hashes = {f"silver.{step}": {"_row_hash": row_hash(*SPECS[step]().business)} for step in ("position_transaction", "ws_online_pricing")}
+    return {**hashes, "gold.position_fact": position_derived()}
+
+
 def maintained_tables(spark: SparkSession, raw_dir: str) -> dict[str, tuple[DataFrame, str]]:
     """The tables that maintenance knows, each with the column its rows age by."""
     silver, gold = silver_run(spark, raw_dir), gold_run(spark, raw_dir)
@@ -85,10 +96,12 @@ def maintained_tables(spark: SparkSession, raw_dir: str) -> dict[str, tuple[Data
             "gold.position_transactions_fact": (gold.table("position_transactions_fact"), "as_of_date")}
 
 
-def maintain(wh: Warehouse, policies: DataFrame, tables: dict[str, tuple[DataFrame, str]], as_of: str) -> DataFrame:
+def maintain(wh: Warehouse, policies: DataFrame, tables: dict[str, tuple[DataFrame, str]], as_of: str,
+             derived: dict[str, dict[str, Column]] | None = None) -> DataFrame:
     """Apply the policies in force to all tables that have one, and list what became of their rows."""
     in_force = {p.target_table: p for p in policies_in_force(policies).filter(F.col("target_table").isin(*tables)).collect()}
-    done = run_in_waves(sorted(in_force), {}, lambda name: Maintenance(wh).run(name, *tables[name], in_force[name], as_of))
+    done = run_in_waves(sorted(in_force), {}, lambda name: Maintenance(wh).run(
+        name, *tables[name], in_force[name], as_of, (derived or {}).get(name)))
     return wh.spark.createDataFrame(done, OUTCOME)
 
 
@@ -107,5 +120,5 @@ def retention_maintenance(spark: SparkSession, raw_dir: str, as_of: str = "2025-
         if not wh.has_table("outcome"):
             policies, tables = read_table(spark, raw_dir, "retention_policies"), maintained_tables(spark, raw_dir)
             wh.write(policies_not_applied(policies, tables), "not_applied")
-            wh.write(maintain(wh, policies, tables, as_of), "outcome")
+            wh.write(maintain(wh, policies, tables, as_of, derived_columns()), "outcome")
         return wh.read("outcome")
